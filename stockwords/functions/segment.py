@@ -26,7 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 # Dictionaries up to this many words use the regular-expression evaluator.
-REGEX_WORD_LIMIT = 1000
+# The JVM regex engine tries the alternatives one by one at each position, so
+# its cost grows with the dictionary; measured on 160,000 headlines it is
+# already nine times slower than the UDF with 1,000 words.
+REGEX_WORD_LIMIT = 64
 
 
 def forward_longest_match(words: Iterable[str]) -> Callable[[str | None], list[str]]:

@@ -41,7 +41,7 @@ from stockwords.sources.tables import read_table
 
 
 def _news(spark, folder):
-    return read_table(spark, folder, "news_raw")
+    return spread(read_table(spark, folder, "news_raw"))
 
 
 def _lexicon(spark, folder):
@@ -473,6 +473,5 @@ def written_index_report_style(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingested_records(spark: SparkSession, folder: str) -> DataFrame:
     """Land news_raw as typed records once each, with a quarantine, and return the records."""
-    root = scratch_path(spark, "ingest")
-    records, _ = ingest_news(_news(spark, folder), f"{root}/records", f"{root}/quarantine")
+    records, _ = ingest_news(_news(spark, folder), scratch_path(spark, "ingest"))
     return records

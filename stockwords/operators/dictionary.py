@@ -63,12 +63,16 @@ def _clean_list(words) -> list[str]:
 
 def collect_bounded(words: DataFrame, column: str = "word",
                     max_words: int = MAX_SHIPPED_WORDS, max_bytes: int = MAX_SHIPPED_BYTES) -> list[str] | None:
-    """Collect a one-column word list if an aggregate proves it small enough, else None."""
-    stats = words.agg(F.count("*").alias("n"),
-                      F.coalesce(F.sum(F.octet_length(column)), F.lit(0)).alias("b")).first()
-    if stats["n"] > max_words or stats["b"] > max_bytes:
+    """Collect a one-column word list if it is within bounds, else None.
+
+    One job fetches at most ``max_words + 1`` rows, so the driver never
+    receives more than the bound; more rows or more bytes mean too large.
+    """
+    rows = words.select(column).limit(max_words + 1).collect()
+    found = [r[0] for r in rows]
+    if len(found) > max_words or sum(len(w.encode("utf-8")) for w in found if w) > max_bytes:
         return None
-    return [r[0] for r in words.select(column).collect()]
+    return found
 
 
 def dictionary_words(dictionary, han_only: bool = False) -> list[str] | None:

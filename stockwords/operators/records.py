@@ -76,11 +76,13 @@ def drop_invalid_keys(postings: DataFrame, word: str = "word", stock: str = "sto
     return postings.where(valid_stock(stock) & ~F.col(word).contains(","))
 
 
-def dedup_news_lines(news: DataFrame, keys: tuple[str, ...] = ("file", "offset")) -> DataFrame:
+def dedup_news_lines(news: DataFrame) -> DataFrame:
     """One row per (file, offset): re-delivered copies of a line are taken once.
 
-    Rows sharing file and offset are copies, so any of them serves.  The
-    de-duplication is an aggregation, so map-side partial aggregation drops
-    copies before the shuffle even when one line is copied very many times.
+    Rows sharing file and offset are copies, equal in every column, so a
+    distinct over all columns keeps exactly one row per (file, offset).  It
+    is a hash aggregation without aggregate functions: map-side partial
+    aggregation drops copies before the shuffle even when one line is copied
+    very many times, and no sort is needed.
     """
-    return news.dropDuplicates(list(keys))
+    return news.distinct()

@@ -23,19 +23,23 @@ def segment(df: DataFrame, text: str, dictionary, out: str = "tokens",
     words = dictionary_words(dictionary, han_only=han_only)
     if words is None:
         return segment_by_join(df, text, dictionary, out)
-    return spread(df).withColumn(out, segment_column(F.col(text), words, method))
+    return df.withColumn(out, segment_column(F.col(text), words, method))
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin repartition input that has fewer partitions than task slots.
 
-    Segmentation is CPU-bound per line; a small input read from one file or
-    row group would otherwise run in one task.  Large inputs already have
-    many partitions and pass through unchanged, without a shuffle.
+    Cleaning and segmentation are CPU-bound per line; a small input read
+    from one file or row group would otherwise run in one task.  Large
+    inputs already have many partitions and pass through unchanged, without
+    a shuffle.  Apply it to a scan: asking a plan that already shuffles for
+    its partition count would run that shuffle early.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        # Hash partitioning on all columns is deterministic on retry without
+        # the sort a round-robin repartition needs for that.
+        return df.repartition(slots, *df.columns)
     return df
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwords.operators.index import build_index, sort_index
 from stockwords.plans.tokens import title_postings
+from stockwords.operators.tokens import spread
 from stockwords.sources.news_text import read_news_lines
 from stockwords.sources.text_formats import write_index
 
@@ -32,6 +33,6 @@ def inverted_index(news: DataFrame, dictionary, stop_words, value: str = "value"
 def run_inverted_index(spark: SparkSession, input_path: str, output_path: str,
                        dictionary, stop_words, style: str = "tab", single_file: bool = False) -> DataFrame:
     """The second program as a job: read news text, build the index and write its lines."""
-    index = inverted_index(read_news_lines(spark, input_path), dictionary, stop_words)
+    index = inverted_index(spread(read_news_lines(spark, input_path)), dictionary, stop_words)
     write_index(index, output_path, style=style, single_file=single_file)
     return index

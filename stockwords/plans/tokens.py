@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockwords.functions.text import keep_han
 from stockwords.operators.dictionary import stop_word_list
 from stockwords.operators.records import drop_invalid_keys, parse_news, valid_stock
-from stockwords.operators.tokens import segment, spread, without_stop_words
+from stockwords.operators.tokens import segment, without_stop_words
 
 
 def line_tokens(news: DataFrame, dictionary, stop_words=None, value: str = "value",
@@ -23,7 +23,7 @@ def line_tokens(news: DataFrame, dictionary, stop_words=None, value: str = "valu
 
     Stop words are removed when a stop list is given.
     """
-    cleaned = spread(news).select(*keep, keep_han(value).alias("_han"))
+    cleaned = news.select(*keep, keep_han(value).alias("_han"))
     seg = segment(cleaned, "_han", dictionary, out="tokens", method=method, han_only=True)
     if stop_words is not None:
         seg = seg.withColumn("tokens", without_stop_words(F.col("tokens"), stop_word_list(stop_words)))
@@ -39,7 +39,7 @@ def title_tokens(news: DataFrame, dictionary, stop_words=None, value: str = "val
     reading of the word ranking that counts titles only.  ``valid_only``
     keeps only records whose stock can key the index.
     """
-    recs = parse_news(spread(news), value=value).select(*keep, "stock", "title", "url")
+    recs = parse_news(news, value=value).select(*keep, "stock", "title", "url")
     if valid_only:
         recs = recs.where(valid_stock("stock"))
     if han_titles:
@@ -65,7 +65,7 @@ def title_postings(news: DataFrame, dictionary, stop_words, value: str = "value"
     work is spent on titles the index cannot key; the word check of
     drop_invalid_keys follows the explode.
     """
-    recs = parse_news(spread(news), value=value).where(valid_stock("stock"))
+    recs = parse_news(news, value=value).where(valid_stock("stock"))
     seg = segment(recs.select(*keep, "stock", "title", "url"), "title", dictionary, method=method)
     seg = seg.withColumn("tokens", without_stop_words(F.col("tokens"), stop_word_list(stop_words)))
     posts = seg.select(*keep, F.posexplode("tokens").alias("pos", "word"), "stock", "url")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockwords.operators.counts import check_k, count_words, min_frequency, rank_by_frequency
 from stockwords.plans.tokens import line_words, title_tokens
+from stockwords.operators.tokens import spread
 from stockwords.sources.news_text import read_news_lines
 from stockwords.sources.text_formats import load_counts, save_counts, write_word_counts
 
@@ -54,7 +55,7 @@ def run_word_frequency(spark: SparkSession, input_path: str, output_path: str, k
     Returns the ranking as a DataFrame.
     """
     k = check_k(k)
-    lines = read_news_lines(spark, input_path)
+    lines = spread(read_news_lines(spark, input_path))
     counts = word_counts(lines, dictionary, stop_words, scope)
     if counts_path:
         save_counts(counts, counts_path)
