@@ -1,0 +1,54 @@
+"""Versioned result tables maintained by streaming jobs.
+
+A streaming job that keeps a keyed result table writes one complete version
+per micro-batch, ``<table>/version-<batch id>``, merging the batch's updated
+keys into the previous version.  Writing a version is idempotent: a batch
+re-run after a failure rewrites the same version from the same inputs.  The
+current table is the newest version whose write completed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stockwords.sources.storage import exists, list_dirs
+
+_PREFIX = "version-"
+
+
+def version_path(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/{_PREFIX}{batch_id:012d}"
+
+
+def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """Path of the newest completed version, optionally older than batch ``before``."""
+    found = None
+    for name in list_dirs(spark, table):
+        if not name.startswith(_PREFIX):
+            continue
+        batch = int(name[len(_PREFIX):])
+        if before is not None and batch >= before:
+            continue
+        path = f"{table.rstrip('/')}/{name}"
+        if exists(spark, path + "/_SUCCESS"):
+            found = path
+    return found
+
+
+def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The current table, or an empty one with ``schema`` before the first version."""
+    path = latest_version(spark, table)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def upsert_version(updates: DataFrame, table: str, batch_id: int, keys: list[str], schema: str) -> None:
+    """Write version ``batch_id``: the previous version with ``updates`` replacing rows by key."""
+    spark = updates.sparkSession
+    prev_path = latest_version(spark, table, before=batch_id)
+    current = updates.select(*[c.split()[0] for c in schema.split(",")])
+    if prev_path is not None:
+        prev = spark.read.schema(schema).parquet(prev_path)
+        current = prev.join(updates.select(*keys), keys, "left_anti").unionByName(current)
+    current.write.mode("overwrite").parquet(version_path(table, batch_id))
