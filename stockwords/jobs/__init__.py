@@ -475,3 +475,9 @@ def ingested_records(spark: SparkSession, folder: str) -> DataFrame:
     """Land news_raw as typed records once each, with a quarantine, and return the records."""
     records, _ = ingest_news(_news(spark, folder), scratch_path(spark, "ingest"))
     return records
+
+
+def ingested_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Land news_raw once each and return the quarantined lines: file, offset, value, reason."""
+    _, quarantine = ingest_news(_news(spark, folder), scratch_path(spark, "ingest"))
+    return quarantine

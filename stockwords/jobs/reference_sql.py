@@ -303,3 +303,10 @@ INGESTED_RECORDS_SQL = f"""WITH
 lines AS (SELECT file, "offset", received_at, value, {_fields(_CLEAN_LINE)} AS f FROM (SELECT DISTINCT * FROM news_raw))
 SELECT file, "offset", received_at, f[1] AS stock, f[-2] AS title, f[-1] AS url FROM lines
 WHERE len(f) IN (5, 6) AND f[1] <> '' AND NOT contains(f[1], ',')"""
+
+INGESTED_QUARANTINE_SQL = f"""WITH
+lines AS (SELECT file, "offset", value, {_fields(_CLEAN_LINE)} AS f FROM (SELECT DISTINCT * FROM news_raw))
+SELECT file, "offset", value, CASE WHEN len(f) NOT IN (5, 6) THEN 'fields' ELSE 'stock' END AS reason FROM lines
+WHERE len(f) NOT IN (5, 6) OR f[1] = '' OR contains(f[1], ',')"""
+
+SNAPSHOT_REJECTS_COUNT_SQL = f"WITH {_SNAPSHOT.strip()} SELECT value FROM sok WHERE NOT ok"

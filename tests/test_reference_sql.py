@@ -64,9 +64,15 @@ CASES = [
     (jobs.written_index, Q.WRITTEN_INDEX_SQL, False),
     (jobs.written_index_report_style, Q.WRITTEN_INDEX_REPORT_STYLE_SQL, False),
     (jobs.ingested_records, Q.INGESTED_RECORDS_SQL, False),
+    (jobs.ingested_quarantine, Q.INGESTED_QUARANTINE_SQL, False),
 ]
 
 
+def test_snapshot_rejects_keep_their_text(spark, duck):
+    got = sorted(r.value for r in jobs.snapshot_rejects(spark, data_dir("sf0.01")).collect())
+    assert got == sorted(r[0] for r in duck.execute(Q.SNAPSHOT_REJECTS_COUNT_SQL).fetchall())
+
+
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, duck, job, sql, ordered):
     got = spark_rows(job(spark, data_dir("sf0.01")))
