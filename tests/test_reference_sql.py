@@ -68,6 +68,25 @@ CASES = [
 ]
 
 
+ODD_CASES = [c for c in CASES if c[0].__name__ in {
+    "news_records", "ranked_words", "headline_index", "top_words_per_stock", "compacted_snapshot",
+    "snapshot_checks", "ingested_records", "ingested_quarantine", "late_news", "stop_word_usage"}]
+
+
+@pytest.mark.parametrize("job,sql,ordered", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, job, sql, ordered):
+    import duckdb
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ["news_raw", "lexicon", "stop_words", "index_snapshot", "saved_counts"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir('odd')}/{t}.parquet'")
+    got = spark_rows(job(spark, data_dir("odd")))
+    want = duck_rows(con, sql)
+    assert same_multiset(got, want), diff(got, want)
+    if ordered:
+        assert got == want
+
+
 def test_snapshot_rejects_keep_their_text(spark, duck):
     got = sorted(r.value for r in jobs.snapshot_rejects(spark, data_dir("sf0.01")).collect())
     assert got == sorted(r[0] for r in duck.execute(Q.SNAPSHOT_REJECTS_COUNT_SQL).fetchall())
