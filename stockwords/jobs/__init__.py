@@ -29,7 +29,7 @@ from stockwords.operators.dictionary import (
     single_char_words,
     stop_word_list,
 )
-from stockwords.operators.records import dedup_news_lines, drop_invalid_keys, parse_news, valid_stock
+from stockwords.operators.records import dedup_news_lines, drop_invalid_keys, parse_news
 from stockwords.operators.tokens import explode_tokens, spread
 from stockwords.plans.ingest import ingest_news
 from stockwords.plans.inverted_index import index_postings, inverted_index
@@ -144,9 +144,23 @@ def ranked_words_deduplicated(spark: SparkSession, folder: str, k: int = 100) ->
 
 
 def ranked_title_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    """The ranking over record titles only: word, freq."""
-    return word_frequency(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder), k,
-                          scope="title")
+    """The ranking over record titles only, also written as 'freq<TAB>word' lines: word, freq."""
+    ranked = word_frequency(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder), k,
+                            scope="title")
+    return _saved_ranking(spark, ranked, "title_ranking")
+
+
+def _saved_ranking(spark, ranked: DataFrame, name: str) -> DataFrame:
+    """Save a (word, freq) ranking, write its text lines, and return it from the saved copy.
+
+    Saving first means the text and the returned rows come from one
+    evaluation of the plan.
+    """
+    root = scratch_path(spark, name)
+    T.save_counts(ranked, root + "/table")
+    saved = C.rank_by_frequency(T.load_counts(spark, root + "/table"))
+    T.write_word_counts(saved, root + "/text")
+    return saved
 
 
 def counts_in_ranking_order(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
@@ -366,8 +380,11 @@ def merged_saved_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ranked_saved_counts(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    """Saved rows with freq of at least k, unmerged, in ranking order: word, freq."""
-    return C.rank_by_frequency(C.min_frequency(read_table(spark, folder, "saved_counts"), k))
+    """Saved rows with freq of at least k, unmerged, in ranking order, also written as text: word, freq."""
+    ranked = C.rank_by_frequency(C.min_frequency(read_table(spark, folder, "saved_counts"), k))
+    path = scratch_path(spark, "saved_ranking")
+    T.write_word_counts(ranked, path)
+    return ranked
 
 
 def new_frequent_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
@@ -378,10 +395,19 @@ def new_frequent_words(spark: SparkSession, folder: str, k: int = 100) -> DataFr
 
 
 def counts_with_saved(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    """New counts added to saved counts, thresholded and ranked: word, freq."""
+    """New counts added to saved counts, thresholded and ranked: word, freq.
+
+    The merged totals are saved before the threshold for the next run, and
+    the ranking is written as text from that saved table.
+    """
+    k = C.check_k(k)
     saved = read_table(spark, folder, "saved_counts").select("word", "freq")
     total = C.merge_counts(saved.unionByName(_line_counts(spark, folder))).select("word", "freq")
-    return C.rank_by_frequency(C.min_frequency(total, k))
+    root = scratch_path(spark, "merged_counts")
+    T.save_counts(total, root + "/totals")
+    ranked = C.rank_by_frequency(C.min_frequency(T.load_counts(spark, root + "/totals"), k))
+    T.write_word_counts(ranked, root + "/text")
+    return ranked
 
 
 def saved_counts_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,11 +434,18 @@ def snapshot_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compacted_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """One entry per (word, stock) of the snapshot: word, stock, freq, urls."""
-    entries = snapshot_entries(spark, folder)
-    return (entries.groupBy("word", "stock")
-            .agg(F.sum("freq").cast("bigint").alias("freq"),
-                 F.array_sort(F.flatten(F.collect_list("urls"))).alias("urls")))
+    """One entry per (word, stock) of the snapshot: word, stock, freq, urls.
+
+    Rejected lines are written to a quarantine and the compacted index to a
+    table, replacing earlier output; the rows are returned from that table.
+    """
+    parsed = _snapshot(spark, folder)
+    compacted = I.merge_index(T.accepted(parsed, ["word", "stock", "freq", "urls"]),
+                              spark.createDataFrame([], "word string, stock string, freq bigint, urls array<string>"))
+    root = scratch_path(spark, "compacted_index")
+    T.quarantined(parsed).write.mode("overwrite").parquet(root + "/quarantine")
+    compacted.write.mode("overwrite").parquet(root + "/index")
+    return spark.read.parquet(root + "/index").select("word", "stock", "freq", "urls")
 
 
 def snapshot_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,14 +471,33 @@ def snapshot_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sorted_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted snapshot lines, unmerged, in index order: word, freq, stock, urls."""
-    return I.sort_index(snapshot_entries(spark, folder))
+    """Accepted snapshot lines, unmerged, in index order: word, freq, stock, urls.
+
+    Rejected lines go to a quarantine and the ordered entries are written as
+    index text lines.
+    """
+    parsed = _snapshot(spark, folder)
+    ordered = I.sort_index(T.accepted(parsed, ["word", "freq", "stock", "urls"]))
+    root = scratch_path(spark, "sorted_snapshot")
+    T.quarantined(parsed).write.mode("overwrite").parquet(root + "/quarantine")
+    T.write_index(ordered, root + "/text")
+    return ordered
 
 
 def merged_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot index with the postings of the news lines folded in: word, stock, freq, urls."""
+    """The snapshot index with the postings of the news lines folded in: word, stock, freq, urls.
+
+    An upsert by (word, stock) written as a new table from the old entries and
+    the new lines, so rerunning the same merge writes the same table.
+    Snapshot lines that do not parse go to a quarantine.
+    """
+    parsed = _snapshot(spark, folder)
     new = I.build_index(_postings(spark, folder))
-    return I.merge_index(snapshot_entries(spark, folder), new).select("word", "stock", "freq", "urls")
+    merged = I.merge_index(T.accepted(parsed, ["word", "stock", "freq", "urls"]), new)
+    root = scratch_path(spark, "merged_index")
+    T.quarantined(parsed).write.mode("overwrite").parquet(root + "/quarantine")
+    merged.write.mode("overwrite").parquet(root + "/index")
+    return spark.read.parquet(root + "/index").select("word", "stock", "freq", "urls")
 
 
 # Writers -------------------------------------------------------------------------

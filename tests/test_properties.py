@@ -4,7 +4,6 @@ import random
 import re
 import uuid
 
-import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
