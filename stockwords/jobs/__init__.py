@@ -198,8 +198,7 @@ def stop_word_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens each stop word removes from the cleaned lines: word, hits (0 when unused)."""
     stops = stop_word_list(_stops(spark, folder))
     toks = line_tokens(_news(spark, folder), _lexicon(spark, folder), None)
-    stop_array = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
-    hits = (toks.select(F.explode(F.filter("tokens", lambda t: F.array_contains(stop_array, t))).alias("word"))
+    hits = (toks.select(F.explode(F.filter("tokens", lambda t: t.isin(stops))).alias("word"))
             .groupBy("word").agg(F.count("*").alias("hits")))
     return (clean_stop_words(_stops(spark, folder)).join(hits, "word", "left")
             .select("word", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")))
@@ -213,11 +212,10 @@ def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     one of the dictionary's single-character words.
     """
     singles = single_char_words(_lexicon(spark, folder))
-    single_array = F.array(*[F.lit(w) for w in singles]) if singles else F.array().cast("array<string>")
     toks = line_tokens(_news(spark, folder), _lexicon(spark, folder), None)
 
     def is_dict(t):
-        return (F.length(t) > 1) | F.array_contains(single_array, t)
+        return (F.length(t) > 1) | t.isin(singles)
 
     per_line = toks.select(
         F.aggregate("tokens", F.lit(0).cast("bigint"), lambda acc, t: acc + F.length(t)).alias("chars"),
@@ -236,12 +234,11 @@ def unknown_runs(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     k = C.check_k(k)
     singles = single_char_words(_lexicon(spark, folder))
     stops = stop_word_list(_stops(spark, folder))
-    known = F.array(*[F.lit(w) for w in sorted(set(singles) | set(stops))]) if (singles or stops) \
-        else F.array().cast("array<string>")
+    known = sorted(set(singles) | set(stops))
     toks = line_tokens(_news(spark, folder), _lexicon(spark, folder), None)
     # Known tokens become a separator; unknown single characters stay, so the
     # pieces between separators are the maximal runs.
-    marked = F.array_join(F.transform("tokens", lambda t: F.when((F.length(t) == 1) & ~F.array_contains(known, t), t)
+    marked = F.array_join(F.transform("tokens", lambda t: F.when((F.length(t) == 1) & ~t.isin(known), t)
                                       .otherwise(F.lit("|"))), "")
     runs = toks.select(F.explode(F.split(marked, "\\|", -1)).alias("run")).where(F.length("run") >= 2)
     return runs.groupBy("run").agg(F.count("*").alias("freq")).where(F.col("freq") >= k)

@@ -57,8 +57,8 @@ def without_stop_words(tokens: Column, stops: list[str]) -> Column:
     """Column form of remove_stop_words for an already cleaned stop list."""
     if not stops:
         return tokens
-    stop_array = F.array(*[F.lit(w) for w in stops])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop_array, t))
+    # isin over more than a handful of literals is planned as a hash-set lookup.
+    return F.filter(tokens, lambda t: ~t.isin(stops))
 
 
 def explode_tokens(df: DataFrame, tokens: str = "tokens", keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
