@@ -41,7 +41,7 @@ from stockwords.sources.tables import read_table
 
 
 def _news(spark, folder):
-    return spread(read_table(spark, folder, "news_raw"))
+    return spread(read_table(spark, folder, "news_raw"), ("file", "offset"))
 
 
 def _lexicon(spark, folder):
@@ -446,8 +446,12 @@ def compacted_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Five consistency counts of the snapshot: check, rows."""
+    """Five consistency counts of the snapshot: check, rows.
+
+    The rejected lines are written to a quarantine with their text.
+    """
     parsed = _snapshot(spark, folder)
+    T.quarantined(parsed).write.mode("overwrite").parquet(scratch_path(spark, "snapshot_quarantine"))
     ok = F.col("reject").isNull()
 
     def one(cond):

@@ -26,20 +26,22 @@ def segment(df: DataFrame, text: str, dictionary, out: str = "tokens",
     return df.withColumn(out, segment_column(F.col(text), words, method))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Round-robin repartition input that has fewer partitions than task slots.
 
     Cleaning and segmentation are CPU-bound per line; a small input read
     from one file or row group would otherwise run in one task.  Large
     inputs already have many partitions and pass through unchanged, without
     a shuffle.  Apply it to a scan: asking a plan that already shuffles for
-    its partition count would run that shuffle early.
+    its partition count would run that shuffle early.  ``keys`` (default:
+    all columns) are hashed to place rows; naming a few lets later column
+    pruning drop the others from the scan.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         # Hash partitioning on all columns is deterministic on retry without
         # the sort a round-robin repartition needs for that.
-        return df.repartition(slots, *df.columns)
+        return df.repartition(slots, *(list(keys) or df.columns))
     return df
 
 
