@@ -131,10 +131,29 @@ def read_word_counts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
 
 
 def save_counts(counts: DataFrame, path: str, format: str = "parquet") -> None:
-    """Save a (word, freq) table for reuse by later jobs, replacing an earlier copy."""
-    counts.select(F.col("word").cast("string"), F.col("freq").cast("bigint")).write.mode("overwrite").format(format).save(path)
+    """Save a (word, freq) table for reuse by later jobs.
+
+    ``format`` is any DataFrame format ('parquet', 'orc', 'json', ...), which
+    replaces an earlier copy at ``path``, or 'sequencefile' for a Hadoop
+    SequenceFile of (Text word, IntWritable count), the exchange format of
+    MapReduce word counts; that writer refuses an existing path and counts of
+    2^31 or more.
+    """
+    typed = counts.select(F.col("word").cast("string"), F.col("freq").cast("bigint"))
+    if format == "sequencefile":
+        too_big = F.col("freq") >= 2 ** 31
+        checked = typed.select("word", F.when(too_big, F.raise_error(F.lit("count too large for IntWritable")))
+                               .otherwise(F.col("freq").cast("int")).alias("freq"))
+        checked.rdd.map(lambda r: (r[0], r[1])).saveAsNewAPIHadoopFile(
+            path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+            keyClass="org.apache.hadoop.io.Text", valueClass="org.apache.hadoop.io.IntWritable")
+        return
+    typed.write.mode("overwrite").format(format).save(path)
 
 
 def load_counts(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """Load a table written by ``save_counts``."""
+    """Load a table written by ``save_counts``, or a (Text, IntWritable or LongWritable) SequenceFile."""
+    if format == "sequencefile":
+        pairs = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text")
+        return spark.createDataFrame(pairs, "word string, freq bigint")
     return spark.read.format(format).load(path).select("word", F.col("freq").cast("bigint"))

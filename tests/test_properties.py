@@ -17,8 +17,10 @@ from stockwords.plans.inverted_index import inverted_index
 from stockwords.plans.word_frequency import word_counts, word_frequency
 from stockwords.sources.storage import scratch_path
 from stockwords.sources.text_formats import (
+    load_counts,
     read_index,
     read_word_counts,
+    save_counts,
     write_index,
     write_word_counts,
 )
@@ -193,3 +195,14 @@ def test_news_dates(spark):
     df = spark.createDataFrame([(k,) for k in cases], "date_text string")
     got = {r.date_text: (str(r.d) if r.d else None) for r in df.select("date_text", news_date().alias("d")).collect()}
     assert got == cases
+
+
+def test_counts_save_and_load_in_each_format(spark):
+    rows = [("公告", 3), ("公告", 3), ("业绩", 2**31 - 1)]
+    df = spark.createDataFrame(rows, "word string, freq bigint")
+    for fmt in ("parquet", "orc", "json", "sequencefile"):
+        path = scratch_path(spark, "saved-" + fmt + "-" + uuid.uuid4().hex)
+        save_counts(df, path, fmt)
+        if fmt != "sequencefile":
+            save_counts(df, path, fmt)
+        assert sorted(map(tuple, load_counts(spark, path, fmt).collect())) == sorted(rows)
