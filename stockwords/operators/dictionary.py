@@ -62,12 +62,15 @@ def _clean_list(words) -> list[str]:
 
 
 def collect_bounded(words: DataFrame, column: str = "word",
-                    max_words: int = MAX_SHIPPED_WORDS, max_bytes: int = MAX_SHIPPED_BYTES) -> list[str] | None:
+                    max_words: int | None = None, max_bytes: int | None = None) -> list[str] | None:
     """Collect a one-column word list if it is within bounds, else None.
 
     One job fetches at most ``max_words + 1`` rows, so the driver never
     receives more than the bound; more rows or more bytes mean too large.
+    The bounds default to MAX_SHIPPED_WORDS and MAX_SHIPPED_BYTES.
     """
+    max_words = MAX_SHIPPED_WORDS if max_words is None else max_words
+    max_bytes = MAX_SHIPPED_BYTES if max_bytes is None else max_bytes
     rows = words.select(column).limit(max_words + 1).collect()
     found = [r[0] for r in rows]
     if len(found) > max_words or sum(len(w.encode("utf-8")) for w in found if w) > max_bytes:

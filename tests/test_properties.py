@@ -206,3 +206,16 @@ def test_counts_save_and_load_in_each_format(spark):
         if fmt != "sequencefile":
             save_counts(df, path, fmt)
         assert sorted(map(tuple, load_counts(spark, path, fmt).collect())) == sorted(rows)
+
+
+def test_oversized_dictionary_falls_back_to_joins(spark, monkeypatch):
+    import stockwords.operators.dictionary as D
+    from stockwords.operators.tokens import segment
+    words = random_words(40, 15)
+    rows = random_texts(200, 16)
+    df = spark.createDataFrame(rows, "text string")
+    dictionary = spark.createDataFrame([(w,) for w in words], "word string")
+    monkeypatch.setattr(D, "MAX_SHIPPED_WORDS", 5)
+    assert D.dictionary_words(dictionary) is None
+    got = sorted((r.text, tuple(r.tokens)) for r in segment(df, "text", dictionary).collect())
+    assert got == sorted((t, tuple(reference_tokens(t, words))) for (t,) in rows)
