@@ -184,6 +184,22 @@ def word_counts_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return word_counts(news, _lexicon(spark, folder), _stops(spark, folder), by=("day",)).select("day", "word", "freq")
 
 
+def word_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """When each kept word first arrived: word, first_day (UTC), days (with it), freq."""
+    daily = word_counts_per_day(spark, folder)
+    return daily.groupBy("word").agg(F.min("day").alias("first_day"),
+                                     F.count("*").alias("days"),
+                                     F.sum("freq").cast("bigint").alias("freq"))
+
+
+def stock_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline records and distinct articles per usable stock and UTC arrival day."""
+    recs = parse_news(_news(spark, folder).select("received_at", "value"))
+    recs = recs.where((F.col("stock") != "") & ~F.col("stock").contains(","))
+    return (recs.groupBy("stock", utc_date("received_at").alias("day"))
+            .agg(F.count("*").alias("records"), F.countDistinct("url").alias("urls")))
+
+
 def word_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Counted words by length: length, words, occurrences."""
     return C.word_length_profile(_line_counts(spark, folder))

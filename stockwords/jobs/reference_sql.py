@@ -310,3 +310,12 @@ SELECT file, "offset", value, CASE WHEN len(f) NOT IN (5, 6) THEN 'fields' ELSE
 WHERE len(f) NOT IN (5, 6) OR f[1] = '' OR contains(f[1], ',')"""
 
 SNAPSHOT_REJECTS_COUNT_SQL = f"WITH {_SNAPSHOT.strip()} SELECT value FROM sok WHERE NOT ok"
+
+WORD_FIRST_SEEN_SQL = _LINE_WORDS + """
+SELECT word, min(CAST(timezone('UTC', received_at) AS DATE)) AS first_day,
+       count(DISTINCT CAST(timezone('UTC', received_at) AS DATE)) AS days, count(*) AS freq
+FROM words GROUP BY word"""
+
+STOCK_DAILY_VOLUME_SQL = f"""WITH {_FIELDS.strip()}
+SELECT stock, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS records, count(DISTINCT url) AS urls
+FROM recs WHERE stock <> '' AND NOT contains(stock, ',') GROUP BY stock, day"""

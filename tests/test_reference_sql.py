@@ -65,6 +65,8 @@ CASES = [
     (jobs.written_index_report_style, Q.WRITTEN_INDEX_REPORT_STYLE_SQL, False),
     (jobs.ingested_records, Q.INGESTED_RECORDS_SQL, False),
     (jobs.ingested_quarantine, Q.INGESTED_QUARANTINE_SQL, False),
+    (jobs.word_first_seen, Q.WORD_FIRST_SEEN_SQL, False),
+    (jobs.stock_daily_volume, Q.STOCK_DAILY_VOLUME_SQL, False),
 ]
 
 
