@@ -26,23 +26,39 @@ def segment(df: DataFrame, text: str, dictionary, out: str = "tokens",
     return df.withColumn(out, segment_column(F.col(text), words, method))
 
 
+# Compressed input bytes that justify one more task when spreading a small input.
+SPREAD_BYTES_PER_TASK = 128 * 1024
+
+
 def spread(df: DataFrame, keys: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Round-robin repartition input that has fewer partitions than task slots.
+    """Hash-repartition a small scan over the task slots.
 
     Cleaning and segmentation are CPU-bound per line; a small input read
-    from one file or row group would otherwise run in one task.  Large
-    inputs already have many partitions and pass through unchanged, without
-    a shuffle.  Apply it to a scan: asking a plan that already shuffles for
-    its partition count would run that shuffle early.  ``keys`` (default:
-    all columns) are hashed to place rows; naming a few lets later column
+    from one file or row group would otherwise run in one task.  A scan with
+    fewer partitions than task slots is spread over at most one task per
+    SPREAD_BYTES_PER_TASK of its files, so a small input on a large cluster
+    does not become thousands of tiny tasks.  Large inputs already have many
+    partitions and pass through unchanged, without a shuffle.  Apply it to a
+    scan: asking a plan that already shuffles for its partition count would
+    run that shuffle early.  ``keys`` (default: all columns) are hashed to
+    place rows, which is deterministic on retry; naming a few lets column
     pruning drop the others from the scan.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        # Hash partitioning on all columns is deterministic on retry without
-        # the sort a round-robin repartition needs for that.
-        return df.repartition(slots, *(list(keys) or df.columns))
-    return df
+    current = df.rdd.getNumPartitions()
+    if current >= slots:
+        return df
+    size = sum(_file_size(df.sparkSession, f) for f in df.inputFiles())
+    target = min(slots, max(1, -(-size // SPREAD_BYTES_PER_TASK)))
+    if target <= current:
+        return df
+    return df.repartition(target, *(list(keys) or df.columns))
+
+
+def _file_size(spark, path: str) -> int:
+    from stockwords.sources.storage import hadoop_fs
+    fs, p = hadoop_fs(spark, path)
+    return int(fs.getFileStatus(p).getLen())
 
 
 def remove_stop_words(df: DataFrame, stop_words, tokens: str = "tokens", out: str | None = None) -> DataFrame:
