@@ -104,10 +104,11 @@ def segment_udf(words: Iterable[str]):
     def _segment(texts: pd.Series) -> pd.Series:
         return pd.Series([tokenize(t) for t in texts], dtype=object)
 
-    # Marked nondeterministic only so that the optimizer never copies the call
-    # (for instance into a filter inferred from a later explode); the result
-    # depends on the text alone.
-    return F.pandas_udf(_segment, ArrayType(StringType())).asNondeterministic()
+    # Deterministic, so identical plans share their shuffles.  Token lists are
+    # exploded with explode_outer plus a null filter, because the optimizer
+    # would push a filter inferred from a plain explode below this call and
+    # evaluate it twice.
+    return F.pandas_udf(_segment, ArrayType(StringType()))
 
 
 def segment_column(col: Column | str, words: list[str], method: str = "auto") -> Column:

@@ -36,7 +36,7 @@ from stockwords.plans.inverted_index import index_postings, inverted_index
 from stockwords.plans.tokens import line_tokens, line_words, title_tokens
 from stockwords.plans.word_frequency import word_counts, word_frequency
 from stockwords.sources import text_formats as T
-from stockwords.sources.storage import scratch_path
+from stockwords.sources.storage import ensure_checkpoint_dir, scratch_path
 from stockwords.sources.tables import read_table
 
 
@@ -56,6 +56,17 @@ def _line_counts(spark, folder, by=()):
     return word_counts(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder), by=by)
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    The rankings read their counts twice (once for the rank levels, once to
+    join the ranks back); plans with the segmentation UDF cannot share a
+    shuffle, so the counts are computed once and read back instead.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _postings(spark, folder, keep=()):
     return index_postings(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder), keep=keep)
 
@@ -170,7 +181,7 @@ def counts_in_ranking_order(spark: SparkSession, folder: str, k: int = 100) -> D
 
 def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k most frequent words with rank, ties kept: word, freq, rank."""
-    return C.top_k_words(_line_counts(spark, folder), k)
+    return C.top_k_words(_materialized(_line_counts(spark, folder)), k)
 
 
 def word_counts_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +225,8 @@ def stop_word_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens each stop word removes from the cleaned lines: word, hits (0 when unused)."""
     stops = stop_word_list(_stops(spark, folder))
     toks = line_tokens(_news(spark, folder), _lexicon(spark, folder), None)
-    hits = (toks.select(F.explode(F.filter("tokens", lambda t: t.isin(stops))).alias("word"))
+    hits = (toks.select(F.explode_outer(F.filter("tokens", lambda t: t.isin(stops))).alias("word"))
+            .where(F.col("word").isNotNull())
             .groupBy("word").agg(F.count("*").alias("hits")))
     return (clean_stop_words(_stops(spark, folder)).join(hits, "word", "left")
             .select("word", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")))
@@ -256,7 +268,7 @@ def unknown_runs(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     # pieces between separators are the maximal runs.
     marked = F.array_join(F.transform("tokens", lambda t: F.when((F.length(t) == 1) & ~t.isin(known), t)
                                       .otherwise(F.lit("|"))), "")
-    runs = toks.select(F.explode(F.split(marked, "\\|", -1)).alias("run")).where(F.length("run") >= 2)
+    runs = toks.select(F.explode_outer(F.split(marked, "\\|", -1)).alias("run")).where(F.length("run") >= 2)
     return runs.groupBy("run").agg(F.count("*").alias("freq")).where(F.col("freq") >= k)
 
 
@@ -289,19 +301,19 @@ def long_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_stocks_per_word(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Per word, the stocks using it most, ties kept: word, stock, freq, rank."""
-    return C.top_ranked(I.count_by_stock(_postings(spark, folder)), n, by=("word",)).select(
+    return C.top_ranked(_materialized(I.count_by_stock(_postings(spark, folder))), n, by=("word",)).select(
         "word", "stock", "freq", "rank")
 
 
 def top_words_per_stock(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Per stock, the words it uses most, ties kept: stock, word, freq, rank."""
-    return C.top_ranked(I.count_by_stock(_postings(spark, folder)), n, by=("stock",)).select(
+    return C.top_ranked(_materialized(I.count_by_stock(_postings(spark, folder))), n, by=("stock",)).select(
         "stock", "word", "freq", "rank")
 
 
 def largest_index_entries(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The n largest (word, stock) entries, ties kept: word, stock, freq, rank."""
-    return (C.top_ranked(I.count_by_stock(_postings(spark, folder)), n)
+    return (C.top_ranked(_materialized(I.count_by_stock(_postings(spark, folder))), n)
             .select("word", "stock", "freq", "rank").orderBy("rank", "word", "stock"))
 
 

@@ -80,8 +80,13 @@ def without_stop_words(tokens: Column, stops: list[str]) -> Column:
 
 
 def explode_tokens(df: DataFrame, tokens: str = "tokens", keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """One row per token occurrence: the ``keep`` columns, ``pos`` (0-based) and ``word``."""
-    return df.select(*keep, F.posexplode(tokens).alias("pos", "word"))
+    """One row per token occurrence: the ``keep`` columns, ``pos`` (0-based) and ``word``.
+
+    explode_outer with a null filter, rather than explode, keeps the optimizer
+    from inferring a non-empty filter and pushing it below the segmentation.
+    """
+    return (df.select(*keep, F.posexplode_outer(tokens).alias("pos", "word"))
+            .where(F.col("word").isNotNull()))
 
 
 def segment_by_join(df: DataFrame, text: str, dictionary: DataFrame, out: str = "tokens") -> DataFrame:

@@ -54,7 +54,8 @@ def line_words(news: DataFrame, dictionary, stop_words, value: str = "value",
                keep: tuple[str, ...] | list[str] = (), method: str = "auto") -> DataFrame:
     """One row per kept token of every line: ``keep`` columns and ``word``."""
     toks = line_tokens(news, dictionary, stop_words, value, keep, method)
-    return toks.select(*keep, F.explode("tokens").alias("word"))
+    return (toks.select(*keep, F.explode_outer("tokens").alias("word"))
+            .where(F.col("word").isNotNull()))
 
 
 def title_postings(news: DataFrame, dictionary, stop_words, value: str = "value",
@@ -68,5 +69,6 @@ def title_postings(news: DataFrame, dictionary, stop_words, value: str = "value"
     recs = parse_news(news, value=value).where(valid_stock("stock"))
     seg = segment(recs.select(*keep, "stock", "title", "url"), "title", dictionary, method=method)
     seg = seg.withColumn("tokens", without_stop_words(F.col("tokens"), stop_word_list(stop_words)))
-    posts = seg.select(*keep, F.posexplode("tokens").alias("pos", "word"), "stock", "url")
+    posts = (seg.select(*keep, F.posexplode_outer("tokens").alias("pos", "word"), "stock", "url")
+             .where(F.col("word").isNotNull()))
     return drop_invalid_keys(posts)

@@ -31,7 +31,8 @@ def word_counts(news: DataFrame, dictionary, stop_words, scope: str = "line",
         words = line_words(news, dictionary, stop_words, value=value, keep=by)
     elif scope == "title":
         toks = title_tokens(news, dictionary, stop_words, value=value, keep=by, han_titles=True)
-        words = toks.select(*by, F.explode("tokens").alias("word"))
+        words = (toks.select(*by, F.explode_outer("tokens").alias("word"))
+                 .where(F.col("word").isNotNull()))
     else:
         raise ValueError(f"scope must be 'line' or 'title', got {scope!r}")
     return count_words(words, by=by)
