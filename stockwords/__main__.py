@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--dictionary", required=True)
         p.add_argument("--stop-words", required=True)
         p.add_argument("--single-file", action="store_true")
+        p.add_argument("--splittable", action="store_true",
+                       help="split large UTF-8 files across tasks (drops a leading byte-order mark)")
         p.add_argument("input")
         p.add_argument("output")
     args = parser.parse_args(argv)
@@ -48,10 +50,11 @@ def main(argv: list[str] | None = None) -> None:
     stop_words = read_word_list(spark, args.stop_words)
     if args.command == "word-frequency":
         run_word_frequency(spark, args.input, args.output, args.k, dictionary, stop_words,
-                           counts_path=args.counts, scope=args.scope, single_file=args.single_file)
+                           counts_path=args.counts, scope=args.scope, single_file=args.single_file,
+                           splittable=args.splittable)
     else:
         run_inverted_index(spark, args.input, args.output, dictionary, stop_words,
-                           style=args.style, single_file=args.single_file)
+                           style=args.style, single_file=args.single_file, splittable=args.splittable)
 
 
 if __name__ == "__main__":

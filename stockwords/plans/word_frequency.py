@@ -47,7 +47,8 @@ def word_frequency(news: DataFrame, dictionary, stop_words, k: int = 100,
 
 def run_word_frequency(spark: SparkSession, input_path: str, output_path: str, k: int,
                        dictionary, stop_words, counts_path: str | None = None,
-                       scope: str = "line", single_file: bool = False) -> DataFrame:
+                       scope: str = "line", single_file: bool = False,
+                       splittable: bool = False) -> DataFrame:
     """The first program as a job: read news text, rank the words and write ``freq<TAB>word`` lines.
 
     The unsorted counts are saved at ``counts_path`` (when given) for reuse,
@@ -56,7 +57,7 @@ def run_word_frequency(spark: SparkSession, input_path: str, output_path: str, k
     Returns the ranking as a DataFrame.
     """
     k = check_k(k)
-    lines = spread(read_news_lines(spark, input_path))
+    lines = spread(read_news_lines(spark, input_path, splittable=splittable))
     counts = word_counts(lines, dictionary, stop_words, scope)
     if counts_path:
         save_counts(counts, counts_path)
