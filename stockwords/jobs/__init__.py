@@ -26,6 +26,7 @@ from stockwords.operators import sketches as S
 from stockwords.operators.dictionary import (
     clean_stop_words,
     lexicon_clean,
+    lexicon_cleaning_report,
     single_char_words,
     stop_word_list,
 )
@@ -100,7 +101,6 @@ def clean_lexicon(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What cleaning did to the raw dictionary: raw, word, action, rows."""
-    from stockwords.operators.dictionary import lexicon_cleaning_report
     return lexicon_cleaning_report(_lexicon(spark, folder))
 
 

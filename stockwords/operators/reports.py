@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwords.functions.text import normalize_delimiters, split_fields, utc_date
-from stockwords.operators.records import news_fields, valid_stock
+from stockwords.operators.records import news_fields, parse_news, valid_stock
 
 
 def duplicate_lines_report(news: DataFrame) -> DataFrame:
@@ -74,7 +74,6 @@ def url_cleaning_report(news: DataFrame) -> DataFrame:
     normalization but before noise stripping, with a final CR removed; a row
     appears when the record's URL differs from it.
     """
-    from stockwords.operators.records import parse_news
     raw = split_fields(F.regexp_replace(normalize_delimiters("value"), "\r\\z", ""))
     recs = parse_news(news.select("value", raw.alias("_raw_fields"))).where(valid_stock("stock"))
     recs = recs.withColumn("raw_url", F.element_at("_raw_fields", -1))
