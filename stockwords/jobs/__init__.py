@@ -211,6 +211,13 @@ def stock_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count("*").alias("records"), F.countDistinct("url").alias("urls")))
 
 
+def word_trend_by_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily title word counts per usable stock: stock, day (UTC arrival), word, freq."""
+    posts = _postings(spark, folder, keep=("received_at",))
+    return (posts.groupBy("stock", utc_date("received_at").alias("day"), "word")
+            .agg(F.count("*").alias("freq")))
+
+
 def word_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Counted words by length: length, words, occurrences."""
     return C.word_length_profile(_line_counts(spark, folder))

@@ -75,12 +75,12 @@ words AS (SELECT * FROM line_words WHERE word NOT IN (SELECT w FROM stops_ok))""
 
 # Title scope: parsed records with their kept tokens (stop words removed) and postings.
 _TITLE_TOKENS = f"""WITH {_DICT}, {_FIELDS},
-texts AS (SELECT row_number() OVER () AS id, file, "offset", stock, url, title AS h FROM recs),
+texts AS (SELECT row_number() OVER () AS id, file, "offset", received_at, stock, url, title AS h FROM recs),
 {_segment('texts')},
-rec_tokens AS (SELECT x.file, x."offset", x.stock, x.url, s.toks AS all_toks,
+rec_tokens AS (SELECT x.file, x."offset", x.received_at, x.stock, x.url, s.toks AS all_toks,
                       list_filter(s.toks, lambda t: NOT list_contains(l.sl, t)) AS toks
                FROM texts x JOIN seg s ON x.id = s.id, stop_list l),
-postings_all AS (SELECT file, "offset", stock, url, unnest(toks) AS word,
+postings_all AS (SELECT file, "offset", received_at, stock, url, unnest(toks) AS word,
                         unnest(range(len(toks)))::INTEGER AS pos FROM rec_tokens),
 postings AS (SELECT * FROM postings_all WHERE stock <> '' AND NOT contains(stock, ',') AND NOT contains(word, ','))"""
 
@@ -319,3 +319,7 @@ FROM words GROUP BY word"""
 STOCK_DAILY_VOLUME_SQL = f"""WITH {_FIELDS.strip()}
 SELECT stock, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS records, count(DISTINCT url) AS urls
 FROM recs WHERE stock <> '' AND NOT contains(stock, ',') GROUP BY stock, day"""
+
+WORD_TREND_BY_STOCK_SQL = _TITLE_TOKENS + """
+SELECT stock, CAST(timezone('UTC', received_at) AS DATE) AS day, word, count(*) AS freq
+FROM postings GROUP BY stock, day, word"""

@@ -67,6 +67,7 @@ CASES = [
     (jobs.ingested_quarantine, Q.INGESTED_QUARANTINE_SQL, False),
     (jobs.word_first_seen, Q.WORD_FIRST_SEEN_SQL, False),
     (jobs.stock_daily_volume, Q.STOCK_DAILY_VOLUME_SQL, False),
+    (jobs.word_trend_by_stock, Q.WORD_TREND_BY_STOCK_SQL, False),
 ]
 
 
