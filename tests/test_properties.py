@@ -219,3 +219,59 @@ def test_oversized_dictionary_falls_back_to_joins(spark, monkeypatch):
     assert D.dictionary_words(dictionary) is None
     got = sorted((r.text, tuple(r.tokens)) for r in segment(df, "text", dictionary).collect())
     assert got == sorted((t, tuple(reference_tokens(t, words))) for (t,) in rows)
+
+
+def _part_lines(path):
+    import os
+    local = path[len("file:"):] if path.startswith("file:") else path
+    out = []
+    for name in sorted(f for f in os.listdir(local) if f.startswith("part-")):
+        with open(os.path.join(local, name), encoding="utf-8", newline="") as fh:
+            text = fh.read()
+        assert text == "" or text.endswith("\n")
+        out.extend(text.split("\n")[:-1])
+    return out
+
+
+def test_written_files_in_name_order_are_globally_ordered(spark):
+    rnd = random.Random(17)
+    rows = [(f"w{i:04d}", rnd.randint(1, 50)) for i in range(3000)]
+    ranked = spark.createDataFrame(rows, "word string, freq bigint").repartition(6)
+    from stockwords.operators.counts import rank_by_frequency
+    path = scratch_path(spark, "ordered-" + uuid.uuid4().hex)
+    write_word_counts(rank_by_frequency(ranked), path)
+    want = [f"{f}\t{w}" for w, f in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    assert _part_lines(path) == want
+    index_rows = [(f"词{i % 40}", f"sh{i % 7}", rnd.randint(1, 9), [f"http://n.example/{i}"]) for i in range(500)]
+    index_rows = list({(r[0], r[1]): r for r in index_rows}.values())
+    from stockwords.operators.index import sort_index
+    idx = spark.createDataFrame(index_rows, "word string, stock string, freq bigint, urls array<string>").repartition(5)
+    path2 = scratch_path(spark, "ordered-index-" + uuid.uuid4().hex)
+    write_index(sort_index(idx), path2)
+    ordered = sorted(index_rows, key=lambda r: (r[1], ))
+    ordered = sorted(ordered, key=lambda r: -r[2])
+    ordered = sorted(ordered, key=lambda r: r[0], reverse=True)
+    assert _part_lines(path2) == [f"{w} {f}\t{s},{u[0]} " for w, s, f, u in ordered]
+
+
+def reference_fields(line):
+    clean = re.sub(r"[^a-zA-Z0-9一-龥 -/:]", "", line.replace("\t", "  "))
+    return java_like_split(clean)
+
+
+def test_parse_news_matches_python_parser(spark):
+    from stockwords.operators.records import news_fields, parse_news
+    rnd = random.Random(18)
+    pieces = ["sh600001", "sz2,", "", " ", "2017-09-01", "09:30", "公告★", "a_b?id=4", "http://n.example/x"]
+    lines = []
+    for _ in range(800):
+        n = rnd.randint(0, 8)
+        seps = [rnd.choice(["  ", "\t", "   ", "    ", " "]) for _ in range(n)]
+        line = "".join(rnd.choice(pieces) + s for s in seps)
+        lines.append((line,))
+    df = spark.createDataFrame(lines, "value string")
+    got = sorted((r.value, r.f) for r in df.select("value", news_fields("value").alias("f")).collect())
+    assert got == sorted((v, reference_fields(v)) for (v,) in lines)
+    recs = sorted((r.stock, r.title, r.url) for r in parse_news(df).collect())
+    want = sorted((f[0], f[-2], f[-1]) for f in (reference_fields(v) for (v,) in lines) if len(f) in (5, 6))
+    assert recs == want
