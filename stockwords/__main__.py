@@ -1,4 +1,4 @@
-"""Command line: the two programs as Spark jobs.
+"""Command line: the word ranking and the headline index as Spark jobs.
 
     python -m stockwords word-frequency --k 50 --dictionary D --stop-words S IN OUT [--counts C]
     python -m stockwords inverted-index --dictionary D --stop-words S IN OUT [--style bracket]

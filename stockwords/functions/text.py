@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # The basic CJK Unified Ideographs block the jobs treat as "Han": U+4E00..U+9FA5.
 HAN_CLASS = "\\u4e00-\\u9fa5"
 
-# Characters the index program keeps before splitting a line into fields:
+# Characters the index job keeps before splitting a line into fields:
 # ASCII letters and digits, the range U+0020..U+002F (space and !"#$%&'()*+,-./),
 # the colon, and the Han block.  Everything else is deleted.  The deletion runs
 # in two passes that together delete exactly that complement: a regex removes
@@ -54,7 +54,7 @@ def normalize_delimiters(col: Column | str) -> Column:
 
 
 def strip_noise(col: Column | str) -> Column:
-    """Delete characters the index program does not keep.
+    """Delete characters the index job does not keep.
 
     Kept: ASCII letters and digits, U+0020..U+002F, ':' and the Han block.
     Note that '?', '=', '_', '~' and full-width punctuation are deleted, so a

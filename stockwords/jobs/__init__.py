@@ -144,7 +144,7 @@ def words_at_least(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
 
 
 def ranked_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    """The first program: words seen at least k times, most frequent first: word, freq."""
+    """The word ranking: words seen at least k times, most frequent first: word, freq."""
     return word_frequency(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder), k)
 
 
@@ -175,7 +175,7 @@ def _saved_ranking(spark, ranked: DataFrame, name: str) -> DataFrame:
 
 
 def counts_in_ranking_order(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    """Counts of at least k as the first program prints them: freq, word."""
+    """Counts of at least k in the ranking's printed layout: freq, word."""
     return C.sort_by_frequency(C.min_frequency(_line_counts(spark, folder), k))
 
 
@@ -292,7 +292,7 @@ def word_stock_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headline_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The second program: word, freq, stock, urls in index order."""
+    """The headline index: word, freq, stock, urls in index order."""
     return inverted_index(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder))
 
 
@@ -553,7 +553,7 @@ def written_index(spark: SparkSession, folder: str, style: str = "tab") -> DataF
 
 
 def written_index_report_style(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the index in the report's bracket layout and read it back: line."""
+    """Write the index in the bracket layout 'word， freq， stock，[url0, url1]' and read it back: line."""
     return written_index(spark, folder, style="bracket")
 
 

@@ -49,7 +49,7 @@ def run_word_frequency(spark: SparkSession, input_path: str, output_path: str, k
                        dictionary, stop_words, counts_path: str | None = None,
                        scope: str = "line", single_file: bool = False,
                        splittable: bool = False) -> DataFrame:
-    """The first program as a job: read news text, rank the words and write ``freq<TAB>word`` lines.
+    """The word ranking as a job: read news text, rank the words and write ``freq<TAB>word`` lines.
 
     The unsorted counts are saved at ``counts_path`` (when given) for reuse,
     and the ranking is read from that saved table, so the segmentation runs

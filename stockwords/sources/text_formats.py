@@ -1,4 +1,4 @@
-"""The two programs' text formats: word counts and index lines.
+"""Text formats of the word ranking and the headline index.
 
 Word counts are written as ``freq<TAB>word``; index entries as
 ``word freq<TAB>stock,url url `` (every URL followed by one space), or in
@@ -29,7 +29,7 @@ def word_count_line(freq: Column | str = "freq", word: Column | str = "word") ->
 
 
 def index_line(style: str = "tab") -> Column:
-    """One index entry as text; ``style`` is 'tab' (the program's) or 'bracket' (the report's)."""
+    """One index entry as text; ``style`` is 'tab' (the default layout) or 'bracket'."""
     word, freq, stock, urls = F.col("word"), F.col("freq").cast("string"), F.col("stock"), F.col("urls")
     if style == "tab":
         listed = F.array_join(F.transform(urls, lambda u: F.concat(u, F.lit(" "))), "")
