@@ -275,3 +275,16 @@ def test_parse_news_matches_python_parser(spark):
     recs = sorted((r.stock, r.title, r.url) for r in parse_news(df).collect())
     want = sorted((f[0], f[-2], f[-1]) for f in (reference_fields(v) for (v,) in lines) if len(f) in (5, 6))
     assert recs == want
+
+
+def test_lexicon_cleaning_report_lists_what_changed(spark):
+    from stockwords.operators.dictionary import lexicon_cleaning_report
+    raw = ["股份", " 股份", "股份\r", "公司", "", "　", "IPO", "IPO"]
+    df = spark.createDataFrame([(w,) for w in raw], "word string")
+    def key(row):
+        return tuple("" if x is None else str(x) for x in row)
+
+    got = sorted(((r.raw, r.word, r.action, r.rows) for r in lexicon_cleaning_report(df).collect()), key=key)
+    assert got == sorted([(" 股份", "股份", "trimmed", 1), ("股份\r", "股份", "trimmed", 1),
+                          ("", "", "dropped", 1), ("　", "", "dropped", 1),
+                          (None, "股份", "repeat", 2), (None, "IPO", "repeat", 1)], key=key)
