@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwords.llm import packing, sentencepiece_codec, simhash
+from stockwords.llm import language_id, line_dedup, packing, sentencepiece_codec, simhash, warc
 from stockwords.llm.tokens import token_bytes
+from stockwords.sources.storage import scratch_path
 from stockwords.sources.tables import read_table
 
 
@@ -31,16 +32,52 @@ def sentencepiece_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(sentencepiece_codec.decode("ids", model), 256).alias("decoded_sha256"))
 
 
-def packed_documents(spark: SparkSession, folder: str, capacity: int = 2048) -> DataFrame:
-    """Pack every document into token sequences: one row per piece with its place."""
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id", token_bytes("text", vocabulary("byte_bpe_50k.tiktoken")).alias("tokens"))
-    pieces = packing.cut_pieces(docs, capacity=capacity)
+def packed(docs: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Pack ``docs`` (doc_id, text) into token sequences: one row per piece with its place."""
+    tokens = docs.select("doc_id", token_bytes("text", vocabulary("byte_bpe_50k.tiktoken")).alias("tokens"))
+    pieces = packing.cut_pieces(tokens, capacity=capacity)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")),
                         capacity)
 
 
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces and their places in as few 2048-token sequences as found."""
+    return packed(read_table(spark, folder, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint (hexadecimal) and near-duplicate component."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumn("fingerprint", simhash.as_hex("fingerprint"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept for testing classifiers and never learned from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from the two thirds not held out."""
+    docs = read_table(spark, folder, "documents")
+    filters = language_id.fit(docs.where(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"), filters.predict("text").alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without runs of lines that repeat earlier ones: doc_id, text, removed_lines."""
+    return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives to ``output`` and list the records read back.
+
+    Without ``output`` the archives go to a new folder in the shared folder.
+    """
+    output = output or scratch_path(spark, "warc")
+    spark.dataSource.register(warc.WarcSource)
+    warc.records(read_table(spark, folder, "pages")).write.format("warc").mode("append").save(output)
+    page = lambda urn: F.regexp_extract(urn, r"(-?\d+)$", 1).try_cast("long")
+    return spark.read.format("warc").load(output).select(
+        page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page(F.col("refers_to")).alias("refers_to"))
