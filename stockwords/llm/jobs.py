@@ -11,8 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwords.llm import language_id, line_dedup, packing, sentencepiece_codec, simhash, warc
-from stockwords.llm.tokens import token_bytes
+from stockwords.llm import (
+    language_id,
+    licences,
+    line_dedup,
+    packing,
+    sentencepiece_codec,
+    simhash,
+    sketches,
+    token_shards,
+    vector_search,
+    warc,
+)
+from stockwords.llm.tokens import token_bytes, token_count
 from stockwords.sources.storage import scratch_path
 from stockwords.sources.tables import read_table
 
@@ -81,3 +92,29 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     return spark.read.format("warc").load(output).select(
         page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page(F.col("refers_to")).alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one: query_id, rank, vec_id, score."""
+    return vector_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and an edited form of it, and compare them with each other and the next."""
+    return sketches.compare_with_next(read_table(spark, folder, "documents"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names: doc_id, licences, sentences, unmatched."""
+    return licences.scan(read_table(spark, folder, "documents"))
+
+
+def training_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write all documents as token shards in training order and list the rows read back.
+
+    Without ``output`` the shards go to a new folder in the shared folder.
+    """
+    output = output or scratch_path(spark, "token-shards")
+    token_shards.write_shards(read_table(spark, folder, "documents"), output, vocabulary("byte_bpe_50k.tiktoken"))
+    return spark.read.format("token_shards").load(output).select(
+        "row", "shard", token_count("tokens").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))

@@ -18,14 +18,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwords.llm.components import connected_components
+from stockwords.llm.shingles import shingle_hashes
 from stockwords.sources.storage import ensure_checkpoint_dir
 
-HASH = partial(xxhash.xxh64_intdigest, seed=42)
 BATCH = 1 << 16
 
 
@@ -37,17 +36,9 @@ def majority(hashes: np.ndarray) -> int:
 
 
 def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
-    """Fingerprint of one text; zero if it has no word.
-
-    Words are runs of bytes other than ASCII white space, with A-Z in lower
-    case.  A text of fewer words than a shingle is one shingle.
-    """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return 0
-    n = max(1, len(words) - shingle_words + 1)
-    shingles = map(b" ".join, zip(*(words[i:i + n] for i in range(min(shingle_words, len(words))))))
-    return majority(np.fromiter(map(HASH, shingles), np.uint64, n))
+    """Fingerprint of one text; zero if it has no word."""
+    hashes = shingle_hashes(text, shingle_words)
+    return majority(hashes) if len(hashes) else 0
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
