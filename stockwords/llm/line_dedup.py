@@ -29,6 +29,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwords.sources.storage import ensure_checkpoint_dir
+
 MIN_WORDS = 8
 NEIGHBOUR = pa.struct([("line", pa.int32()), ("hash", pa.int64())])
 FINGERPRINT = {"hash": pa.int64(), "line": pa.int32(), "before": pa.list_(NEIGHBOUR), "after": pa.list_(NEIGHBOUR)}
@@ -84,11 +86,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             columns = list(zip(*(row for rows in found for row in rows))) or [()] * len(FINGERPRINT)
             yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns, FINGERPRINT.values())], ["_id", *FINGERPRINT])
 
+    ensure_checkpoint_dir(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
     lines = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInArrow(
         select, f"_id {id_type}, {FINGERPRINT_SQL}")
+    # Checkpointed, so that the join reads it through a shuffle of its own and can split a frequent line's rows.
     first = (lines.groupBy("hash").agg(F.min(F.struct("_id", "line", "before", "after")).alias("first"),
-                                       F.count("*").alias("n")).where("n > 1").drop("n"))
+                                       F.count("*").alias("n")).where("n > 1").drop("n").checkpoint())
     later = lines.join(first, "hash").where(~F.struct("_id", "line").eqNullSafe(F.struct("first._id", "first.line")))
     later = later.select("*", F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after"))
     removed = F.concat(F.array("line"), _equal_lines("before", "first_before"), _equal_lines("after", "first_after"))
