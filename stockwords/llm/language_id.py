@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -106,19 +106,19 @@ class LanguageFilters:
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
         docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageFilters:
-    """Learn filters from at most ``docs_per_language`` documents per language.
+    """Learn filters from about ``docs_per_language`` documents per language.
 
-    The sample is spread by a hash of the text.  Rows without a language are
-    left out; of more than 64 languages the most frequent are kept.  Counting
-    and filter positions are distributed; the driver receives one mask for each
-    position that is set, at most ``SLOTS``.
+    Each row's hash decides whether it is in the sample, so sampling moves no
+    data.  Rows without a language are left out; of more than 64 languages the
+    most frequent are kept.  Counting and filter positions are distributed; the
+    driver receives one mask for each position that is set, at most ``SLOTS``.
     """
-    known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null")
+    known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
+                            F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30)).alias("draw")).where("lang is not null")
     counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     languages = sorted(row["lang"] for row in counts)
-    order = Window.partitionBy("lang").orderBy("spread")
-    sample = (known.where(F.col("lang").isin(languages)).withColumn("spread", F.xxhash64("text"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language))
+    shares = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], docs_per_language / row["count"])))
+    sample = known.where(F.col("draw") < F.try_element_at(shares, "lang") * (1 << 30)) if counts else known
 
     def distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
