@@ -39,8 +39,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--dictionary", required=True)
         p.add_argument("--stop-words", required=True)
         p.add_argument("--single-file", action="store_true")
-        p.add_argument("--splittable", action="store_true",
-                       help="split large UTF-8 files across tasks (drops a leading byte-order mark)")
+        p.add_argument("--partitions", type=int, help="spread a small input over this many tasks")
         p.add_argument("input")
         p.add_argument("output")
     args = parser.parse_args(argv)
@@ -51,10 +50,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "word-frequency":
         run_word_frequency(spark, args.input, args.output, args.k, dictionary, stop_words,
                            counts_path=args.counts, scope=args.scope, single_file=args.single_file,
-                           splittable=args.splittable)
+                           partitions=args.partitions)
     else:
         run_inverted_index(spark, args.input, args.output, dictionary, stop_words,
-                           style=args.style, single_file=args.single_file, splittable=args.splittable)
+                           style=args.style, single_file=args.single_file, partitions=args.partitions)
 
 
 if __name__ == "__main__":

@@ -8,12 +8,9 @@ Rules, scanning left to right:
 3. else, at a U+4E00..U+9FA5 character, take it alone;
 4. else skip one character.
 
-Two equivalent evaluators are offered.  A small dictionary becomes one regular
-expression, an alternation of the words longest first followed by rules 2 and
-3, evaluated by ``regexp_extract_all`` inside the JVM.  A larger dictionary is
-shipped once to the Python workers inside an Arrow-batched pandas UDF that
-walks each text with a first-character index, which costs time linear in the
-text length whatever the dictionary size.
+The dictionary is shipped once to the Python workers inside an Arrow-batched
+pandas UDF that walks each text with a first-character index, which costs time
+linear in the text length whatever the dictionary size.
 """
 
 from __future__ import annotations
@@ -25,16 +22,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-# Dictionaries up to this many words use the regular-expression evaluator.
-# The JVM regex engine tries the alternatives one by one at each position, so
-# its cost grows with the dictionary; measured on 160,000 headlines it is
-# already nine times slower than the UDF with 1,000 words.
-REGEX_WORD_LIMIT = 64
-
-
-def forward_longest_match(words: Iterable[str]) -> Callable[[str | None], list[str]]:
+def forward_longest_match(words: Iterable[str], stop_words: Iterable[str] = ()) -> Callable[[str | None], list[str]]:
     """Return a function that tokenizes one text by the four rules above.
 
+    Tokens equal to a stop word are left out.
+
     The returned function holds its own index and references no module
     globals, so it pickles by value and needs nothing but Python on workers.
     """
@@ -43,6 +35,7 @@ def forward_longest_match(words: Iterable[str]) -> Callable[[str | None], list[s
     for w in word_set:
         by_first.setdefault(w[0], []).append(len(w))
     lengths = {c: sorted(set(ls), reverse=True) for c, ls in by_first.items()}
+    stops = frozenset(stop_words)
     alnum = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
 
     def tokenize(text: str | None) -> list[str]:
@@ -74,32 +67,14 @@ def forward_longest_match(words: Iterable[str]) -> Callable[[str | None], list[s
                 i += 1
             else:
                 i += 1
-        return out
+        return [token for token in out if token not in stops] if stops else out
 
     return tokenize
 
 
-def _escape(word: str) -> str:
-    return "".join(ch if ch.isalnum() and ord(ch) < 0x80 or "一" <= ch <= "龥"
-                   else "\\x{%x}" % ord(ch) for ch in word)
-
-
-def segmentation_pattern(words: Iterable[str]) -> str:
-    """Java regular expression that yields the tokens as successive matches."""
-    ordered = sorted({w for w in words if w}, key=lambda w: (-len(w), w))
-    alternatives = [_escape(w) for w in ordered] + ["[A-Za-z0-9]+", "[\\u4e00-\\u9fa5]"]
-    return "(?:" + "|".join(alternatives) + ")"
-
-
-def segment_regex(col: Column, words: Iterable[str]) -> Column:
-    """Tokens of ``col`` as array<string>, evaluated by the JVM regex engine."""
-    return F.coalesce(F.regexp_extract_all(col, F.lit(segmentation_pattern(words)), 0),
-                      F.array().cast(ArrayType(StringType())))
-
-
-def segment_udf(words: Iterable[str]):
-    """Arrow-batched pandas UDF mapping a string column to its token arrays."""
-    tokenize = forward_longest_match(words)
+def segment_column(col: Column | str, words: Iterable[str], stop_words: Iterable[str] = ()) -> Column:
+    """Tokens of a text column as array<string>, stop words left out; null text gives an empty list."""
+    tokenize = forward_longest_match(words, stop_words)
 
     def _segment(texts: pd.Series) -> pd.Series:
         return pd.Series([tokenize(t) for t in texts], dtype=object)
@@ -108,20 +83,4 @@ def segment_udf(words: Iterable[str]):
     # exploded with explode_outer plus a null filter, because the optimizer
     # would push a filter inferred from a plain explode below this call and
     # evaluate it twice.
-    return F.pandas_udf(_segment, ArrayType(StringType()))
-
-
-def segment_column(col: Column | str, words: list[str], method: str = "auto") -> Column:
-    """Segment a text column against an in-memory word list.
-
-    ``method`` is 'regex', 'udf' or 'auto' (regex up to REGEX_WORD_LIMIT words).
-    A null text gives an empty token list.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    if method == "auto":
-        method = "regex" if len(words) <= REGEX_WORD_LIMIT else "udf"
-    if method == "regex":
-        return segment_regex(c, words)
-    if method == "udf":
-        return segment_udf(words)(c)
-    raise ValueError(f"unknown segmentation method {method!r}")
+    return F.pandas_udf(_segment, ArrayType(StringType()))(col)

@@ -14,13 +14,8 @@ HAN_CLASS = "\\u4e00-\\u9fa5"
 
 # Characters the index job keeps before splitting a line into fields:
 # ASCII letters and digits, the range U+0020..U+002F (space and !"#$%&'()*+,-./),
-# the colon, and the Han block.  Everything else is deleted.  The deletion runs
-# in two passes that together delete exactly that complement: a regex removes
-# everything outside the Han block and printable ASCII, then translate removes
-# the printable ASCII characters that are not kept.  This is about three times
-# faster than one regex with the full character class.
-_NOT_HAN_OR_PRINTABLE = "[^" + HAN_CLASS + "\\x20-\\x7e]+"
-_PRINTABLE_NOT_KEPT = ";<=>?@[\\]^_`{|}~"
+# the colon, and the Han block.  Everything else is deleted.
+_NOT_KEPT = "[^a-zA-Z0-9\\x20-\\x2f:" + HAN_CLASS + "]+"
 
 # A trailing run of an even number of spaces that starts after a non-space
 # character or at the start: exactly the separators that leave trailing empty
@@ -61,7 +56,7 @@ def strip_noise(col: Column | str) -> Column:
     URL such as 'a_b?id=4' becomes 'abid4'.  Apply after normalize_delimiters,
     because this deletes tabs.
     """
-    return F.translate(F.regexp_replace(_col(col), _NOT_HAN_OR_PRINTABLE, ""), _PRINTABLE_NOT_KEPT, "")
+    return F.regexp_replace(_col(col), _NOT_KEPT, "")
 
 
 def split_fields(col: Column | str) -> Column:

@@ -3,8 +3,9 @@
 Each function takes a SparkSession and a folder holding ``news_raw``,
 ``lexicon``, ``stop_words``, ``index_snapshot`` and ``saved_counts`` as
 Parquet (``<folder>/<name>.parquet``) and returns the job's result as a
-DataFrame.  Jobs that write files write them under the cluster's shared
-folder (``spark.checkpoint.dir``) and return what they wrote, read back.
+DataFrame.  Jobs that write files take an ``output`` folder; without one they
+write to a new folder under the cluster's shared one (``spark.checkpoint.dir``).
+The setting ``spark.stockwords.inputPartitions`` spreads small inputs over more tasks.
 
 news_raw: file, offset, received_at, value (one raw crawled line per row)
 lexicon: word, tag (the segmentation dictionary)
@@ -28,7 +29,6 @@ from stockwords.operators.dictionary import (
     lexicon_clean,
     lexicon_cleaning_report,
     single_char_words,
-    stop_word_list,
 )
 from stockwords.operators.records import dedup_news_lines, drop_invalid_keys, parse_news
 from stockwords.operators.tokens import explode_tokens, spread
@@ -37,12 +37,14 @@ from stockwords.plans.inverted_index import index_postings, inverted_index
 from stockwords.plans.tokens import line_tokens, line_words, title_tokens
 from stockwords.plans.word_frequency import word_counts, word_frequency
 from stockwords.sources import text_formats as T
-from stockwords.sources.storage import ensure_checkpoint_dir, scratch_path
+from stockwords.sources.increments import contributions, put
+from stockwords.sources.storage import scratch_path
 from stockwords.sources.tables import read_table
 
 
 def _news(spark, folder):
-    return spread(read_table(spark, folder, "news_raw"), ("file", "offset"))
+    partitions = spark.conf.get("spark.stockwords.inputPartitions", None)
+    return spread(read_table(spark, folder, "news_raw"), partitions and int(partitions), ("file", "offset"))
 
 
 def _lexicon(spark, folder):
@@ -57,17 +59,6 @@ def _line_counts(spark, folder, by=()):
     return word_counts(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder), by=by)
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
-
-    The rankings read their counts twice (once for the rank levels, once to
-    join the ranks back); plans with the segmentation UDF cannot share a
-    shuffle, so the counts are computed once and read back instead.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def _postings(spark, folder, keep=()):
     return index_postings(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder), keep=keep)
 
@@ -94,8 +85,9 @@ def news_records(spark: SparkSession, folder: str) -> DataFrame:
     return parse_news(_news(spark, folder).select("file", "offset", "value"))
 
 
-def clean_lexicon(spark: SparkSession, folder: str) -> DataFrame:
-    """The dictionary as segmentation uses it: word, tags."""
+def clean_lexicon(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The dictionary as segmentation uses it: word, tags; what cleaning changed goes to ``output``."""
+    lexicon_changes(spark, folder).write.mode("overwrite").parquet(output or scratch_path(spark, "lexicon_changes"))
     return lexicon_clean(_lexicon(spark, folder))
 
 
@@ -143,9 +135,17 @@ def words_at_least(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return C.min_frequency(_line_counts(spark, folder), k)
 
 
-def ranked_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    """The word ranking: words seen at least k times, most frequent first: word, freq."""
-    return word_frequency(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder), k)
+def ranked_words(spark: SparkSession, folder: str, k: int = 100, output: str | None = None) -> DataFrame:
+    """The word ranking: words seen at least k times, most frequent first: word, freq.
+
+    Writes all counts, unsorted, to ``<output>/counts`` for later runs and the
+    ranking as 'freq<TAB>word' lines to ``<output>/text``.
+    """
+    output = output or scratch_path(spark, "ranking")
+    T.save_counts(_line_counts(spark, folder), f"{output}/counts")
+    ranked = C.rank_by_frequency(C.min_frequency(T.load_counts(spark, f"{output}/counts"), k))
+    T.write_word_counts(ranked, f"{output}/text")
+    return ranked
 
 
 def ranked_words_deduplicated(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
@@ -154,20 +154,19 @@ def ranked_words_deduplicated(spark: SparkSession, folder: str, k: int = 100) ->
     return word_frequency(news, _lexicon(spark, folder), _stops(spark, folder), k)
 
 
-def ranked_title_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+def ranked_title_words(spark: SparkSession, folder: str, k: int = 100, output: str | None = None) -> DataFrame:
     """The ranking over record titles only, also written as 'freq<TAB>word' lines: word, freq."""
     ranked = word_frequency(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder), k,
                             scope="title")
-    return _saved_ranking(spark, ranked, "title_ranking")
+    return _saved_ranking(spark, ranked, output or scratch_path(spark, "title_ranking"))
 
 
-def _saved_ranking(spark, ranked: DataFrame, name: str) -> DataFrame:
+def _saved_ranking(spark, ranked: DataFrame, root: str) -> DataFrame:
     """Save a (word, freq) ranking, write its text lines, and return it from the saved copy.
 
     Saving first means the text and the returned rows come from one
     evaluation of the plan.
     """
-    root = scratch_path(spark, name)
     T.save_counts(ranked, root + "/table")
     saved = C.rank_by_frequency(T.load_counts(spark, root + "/table"))
     T.write_word_counts(saved, root + "/text")
@@ -181,7 +180,7 @@ def counts_in_ranking_order(spark: SparkSession, folder: str, k: int = 100) -> D
 
 def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k most frequent words with rank, ties kept: word, freq, rank."""
-    return C.top_k_words(_materialized(_line_counts(spark, folder)), k)
+    return C.top_k_words(_line_counts(spark, folder), k)
 
 
 def word_counts_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,11 +229,7 @@ def count_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_word_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens each stop word removes from the cleaned lines: word, hits (0 when unused)."""
-    stops = stop_word_list(_stops(spark, folder))
-    toks = line_tokens(_news(spark, folder), _lexicon(spark, folder), None)
-    hits = (toks.select(F.explode_outer(F.filter("tokens", lambda t: t.isin(stops))).alias("word"))
-            .where(F.col("word").isNotNull())
-            .groupBy("word").agg(F.count("*").alias("hits")))
+    hits = C.count_words(line_words(_news(spark, folder), _lexicon(spark, folder), None)).withColumnRenamed("freq", "hits")
     return (clean_stop_words(_stops(spark, folder)).join(hits, "word", "left")
             .select("word", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")))
 
@@ -268,7 +263,7 @@ def unknown_runs(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """Frequent maximal runs of unknown single characters, candidate new words: run, freq."""
     k = C.check_k(k)
     singles = single_char_words(_lexicon(spark, folder))
-    stops = stop_word_list(_stops(spark, folder))
+    stops = single_char_words(_stops(spark, folder))
     known = sorted(set(singles) | set(stops))
     toks = line_tokens(_news(spark, folder), _lexicon(spark, folder), None)
     # Known tokens become a separator; unknown single characters stay, so the
@@ -291,9 +286,17 @@ def word_stock_urls(spark: SparkSession, folder: str) -> DataFrame:
     return I.collect_urls(_postings(spark, folder))
 
 
-def headline_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The headline index: word, freq, stock, urls in index order."""
-    return inverted_index(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder))
+def headline_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The headline index: word, freq, stock, urls in index order.
+
+    Saved as a table in ``<output>/index`` and as text lines in ``<output>/text``.
+    """
+    output = output or scratch_path(spark, "index")
+    inverted_index(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder),
+                   ordered=False).write.mode("overwrite").parquet(f"{output}/index")
+    index = I.sort_index(spark.read.parquet(f"{output}/index"))
+    T.write_index(index, f"{output}/text")
+    return index
 
 
 def index_in_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,19 +311,19 @@ def long_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_stocks_per_word(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Per word, the stocks using it most, ties kept: word, stock, freq, rank."""
-    return C.top_ranked(_materialized(I.count_by_stock(_postings(spark, folder))), n, by=("word",)).select(
+    return C.top_ranked(I.count_by_stock(_postings(spark, folder)), n, by=("word",)).select(
         "word", "stock", "freq", "rank")
 
 
 def top_words_per_stock(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Per stock, the words it uses most, ties kept: stock, word, freq, rank."""
-    return C.top_ranked(_materialized(I.count_by_stock(_postings(spark, folder))), n, by=("stock",)).select(
+    return C.top_ranked(I.count_by_stock(_postings(spark, folder)), n, by=("stock",)).select(
         "stock", "word", "freq", "rank")
 
 
 def largest_index_entries(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The n largest (word, stock) entries, ties kept: word, stock, freq, rank."""
-    return (C.top_ranked(_materialized(I.count_by_stock(_postings(spark, folder))), n)
+    return (C.top_ranked(I.count_by_stock(_postings(spark, folder)), n)
             .select("word", "stock", "freq", "rank").orderBy("rank", "word", "stock"))
 
 
@@ -411,11 +414,10 @@ def merged_saved_counts(spark: SparkSession, folder: str) -> DataFrame:
     return C.merge_counts(read_table(spark, folder, "saved_counts"))
 
 
-def ranked_saved_counts(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+def ranked_saved_counts(spark: SparkSession, folder: str, k: int = 100, output: str | None = None) -> DataFrame:
     """Saved rows with freq of at least k, unmerged, in ranking order, also written as text: word, freq."""
     ranked = C.rank_by_frequency(C.min_frequency(read_table(spark, folder, "saved_counts"), k))
-    path = scratch_path(spark, "saved_ranking")
-    T.write_word_counts(ranked, path)
+    T.write_word_counts(ranked, output or scratch_path(spark, "saved_ranking"))
     return ranked
 
 
@@ -426,25 +428,25 @@ def new_frequent_words(spark: SparkSession, folder: str, k: int = 100) -> DataFr
     return C.rank_by_frequency(ranked.join(saved, "word", "left_anti"))
 
 
-def counts_with_saved(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+def counts_with_saved(spark: SparkSession, folder: str, k: int = 100, output: str | None = None) -> DataFrame:
     """New counts added to saved counts, thresholded and ranked: word, freq.
 
-    The merged totals are saved before the threshold for the next run, and
-    the ranking is written as text from that saved table.
+    The merged totals are saved before the threshold in ``<output>/totals``
+    for the next run, and the ranking is written to ``<output>/text``.
     """
     k = C.check_k(k)
     saved = read_table(spark, folder, "saved_counts").select("word", "freq")
     total = C.merge_counts(saved.unionByName(_line_counts(spark, folder))).select("word", "freq")
-    root = scratch_path(spark, "merged_counts")
+    root = output or scratch_path(spark, "merged_counts")
     T.save_counts(total, root + "/totals")
     ranked = C.rank_by_frequency(C.min_frequency(T.load_counts(spark, root + "/totals"), k))
     T.write_word_counts(ranked, root + "/text")
     return ranked
 
 
-def saved_counts_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+def saved_counts_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save the saved counts for reuse and load them back: word, freq."""
-    path = scratch_path(spark, "counts")
+    path = output or scratch_path(spark, "counts")
     T.save_counts(read_table(spark, folder, "saved_counts"), path)
     return T.load_counts(spark, path)
 
@@ -455,9 +457,11 @@ def _snapshot(spark, folder):
     return T.parse_index_lines(read_table(spark, folder, "index_snapshot"))
 
 
-def snapshot_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted index snapshot lines as word, freq, stock, urls."""
-    return T.accepted(_snapshot(spark, folder), ["word", "freq", "stock", "urls"])
+def snapshot_entries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Accepted index snapshot lines as word, freq, stock, urls; rejected ones go to ``output``."""
+    parsed = _snapshot(spark, folder)
+    T.quarantined(parsed).write.mode("overwrite").parquet(output or scratch_path(spark, "snapshot_quarantine"))
+    return T.accepted(parsed, ["word", "freq", "stock", "urls"])
 
 
 def snapshot_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -465,28 +469,27 @@ def snapshot_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return T.quarantined(_snapshot(spark, folder))
 
 
-def compacted_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def compacted_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One entry per (word, stock) of the snapshot: word, stock, freq, urls.
 
     Rejected lines are written to a quarantine and the compacted index to a
     table, replacing earlier output; the rows are returned from that table.
     """
     parsed = _snapshot(spark, folder)
-    compacted = I.merge_index(T.accepted(parsed, ["word", "stock", "freq", "urls"]),
-                              spark.createDataFrame([], "word string, stock string, freq bigint, urls array<string>"))
-    root = scratch_path(spark, "compacted_index")
+    compacted = I.merge_entries(T.accepted(parsed, ["word", "stock", "freq", "urls"]))
+    root = output or scratch_path(spark, "compacted_index")
     T.quarantined(parsed).write.mode("overwrite").parquet(root + "/quarantine")
     compacted.write.mode("overwrite").parquet(root + "/index")
     return spark.read.parquet(root + "/index").select("word", "stock", "freq", "urls")
 
 
-def snapshot_checks(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_checks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Five consistency counts of the snapshot: check, rows.
 
     The rejected lines are written to a quarantine with their text.
     """
     parsed = _snapshot(spark, folder)
-    T.quarantined(parsed).write.mode("overwrite").parquet(scratch_path(spark, "snapshot_quarantine"))
+    T.quarantined(parsed).write.mode("overwrite").parquet(output or scratch_path(spark, "snapshot_quarantine"))
     ok = F.col("reject").isNull()
 
     def one(cond):
@@ -506,7 +509,7 @@ def snapshot_checks(spark: SparkSession, folder: str) -> DataFrame:
     return stacked.unionByName(split)
 
 
-def sorted_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def sorted_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Accepted snapshot lines, unmerged, in index order: word, freq, stock, urls.
 
     Rejected lines go to a quarantine and the ordered entries are written as
@@ -514,41 +517,42 @@ def sorted_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """
     parsed = _snapshot(spark, folder)
     ordered = I.sort_index(T.accepted(parsed, ["word", "freq", "stock", "urls"]))
-    root = scratch_path(spark, "sorted_snapshot")
+    root = output or scratch_path(spark, "sorted_snapshot")
     T.quarantined(parsed).write.mode("overwrite").parquet(root + "/quarantine")
     T.write_index(ordered, root + "/text")
     return ordered
 
 
-def merged_index(spark: SparkSession, folder: str) -> DataFrame:
+def merged_index(spark: SparkSession, folder: str, output: str | None = None, run: str = "news") -> DataFrame:
     """The snapshot index with the postings of the news lines folded in: word, stock, freq, urls.
 
-    An upsert by (word, stock) written as a new table from the old entries and
-    the new lines, so rerunning the same merge writes the same table.
-    Snapshot lines that do not parse go to a quarantine.
+    The index table in ``<output>/index`` keeps each run's entries apart and adds
+    them up by (word, stock).  Merging the same ``run`` again replaces its entries,
+    which leaves the table unchanged.  Snapshot lines that do not parse go to
+    ``<output>/quarantine``.
     """
+    output = output or scratch_path(spark, "merged_index")
+    columns = ["word", "stock", "freq", "urls"]
     parsed = _snapshot(spark, folder)
-    new = I.build_index(_postings(spark, folder))
-    merged = I.merge_index(T.accepted(parsed, ["word", "stock", "freq", "urls"]), new)
-    root = scratch_path(spark, "merged_index")
-    T.quarantined(parsed).write.mode("overwrite").parquet(root + "/quarantine")
-    merged.write.mode("overwrite").parquet(root + "/index")
-    return spark.read.parquet(root + "/index").select("word", "stock", "freq", "urls")
+    T.quarantined(parsed).write.mode("overwrite").parquet(f"{output}/quarantine")
+    put(T.accepted(parsed, columns), f"{output}/index", "snapshot")
+    put(I.build_index(_postings(spark, folder)).select(*columns), f"{output}/index", run)
+    return I.merge_entries(contributions(spark, f"{output}/index", "word string, stock string, freq bigint, urls array<string>"))
 
 
 # Writers -------------------------------------------------------------------------
 
-def written_word_counts(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+def written_word_counts(spark: SparkSession, folder: str, k: int = 100, output: str | None = None) -> DataFrame:
     """Write the ranking as 'freq<TAB>word' text and read the lines back: line."""
-    path = scratch_path(spark, "word_counts")
-    T.write_word_counts(ranked_words(spark, folder, k), path)
-    return T.read_lines(spark, path).select(F.col("value").alias("line"))
+    output = output or scratch_path(spark, "word_counts")
+    ranked_words(spark, folder, k, output)
+    return T.read_lines(spark, f"{output}/text").select(F.col("value").alias("line"))
 
 
-def written_index(spark: SparkSession, folder: str, style: str = "tab") -> DataFrame:
+def written_index(spark: SparkSession, folder: str, style: str = "tab", output: str | None = None) -> DataFrame:
     """Write the index as text lines and read them back: line."""
-    path = scratch_path(spark, "index_" + style)
-    T.write_index(headline_index(spark, folder), path, style=style)
+    path = output or scratch_path(spark, "index_" + style)
+    T.write_index(inverted_index(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder)), path, style=style)
     return T.read_lines(spark, path).select(F.col("value").alias("line"))
 
 
@@ -559,13 +563,13 @@ def written_index_report_style(spark: SparkSession, folder: str) -> DataFrame:
 
 # Ingest -------------------------------------------------------------------------
 
-def ingested_records(spark: SparkSession, folder: str) -> DataFrame:
+def ingested_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Land news_raw as typed records once each, with a quarantine, and return the records."""
-    records, _ = ingest_news(_news(spark, folder), scratch_path(spark, "ingest"))
+    records, _ = ingest_news(_news(spark, folder), output or scratch_path(spark, "ingest"))
     return records
 
 
-def ingested_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def ingested_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Land news_raw once each and return the quarantined lines: file, offset, value, reason."""
-    _, quarantine = ingest_news(_news(spark, folder), scratch_path(spark, "ingest"))
+    _, quarantine = ingest_news(_news(spark, folder), output or scratch_path(spark, "ingest"))
     return quarantine

@@ -51,25 +51,13 @@ def top_ranked(df: DataFrame, n: int, value: str = "freq", by: tuple[str, ...] |
     """Rows whose rank within ``by`` groups is at most ``n``, ties at the cut kept.
 
     rank = 1 + the number of rows of the group with a strictly larger
-    ``value``.  The ranking runs on value levels, (group, value, rows with
-    that value), never on the rows themselves: a group has at most
-    sqrt(2 * its total) distinct levels, so a hot group does not load one
-    task with all its rows.  Levels of rank at most n are joined back to the
-    rows; for the ungrouped case only the top n levels are kept first, a
-    table of at most n rows that is broadcast.
+    ``value``.  Spark drops rows that cannot reach rank n before the shuffle
+    (for n up to spark.sql.optimizer.windowGroupLimitThreshold), so a hot group
+    sends each task's best rows only.
     """
     n = check_k(n, "n")
-    by = list(by)
-    levels = df.groupBy(*by, value).agg(F.count("*").alias("_rows"))
-    order = Window.orderBy(F.desc(value)) if not by else Window.partitionBy(*by).orderBy(F.desc(value))
-    if not by:
-        levels = levels.orderBy(F.desc(value)).limit(n)
-    above = F.coalesce(F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranked = (levels.withColumn("rank", (above + 1).cast("int"))
-              .where(F.col("rank") <= n).drop("_rows"))
-    if not by:
-        ranked = F.broadcast(ranked)
-    return df.join(ranked, [*by, value])
+    order = Window.partitionBy(*by).orderBy(F.desc(value))
+    return df.withColumn("rank", F.rank().over(order)).where(F.col("rank") <= n)
 
 
 def top_k_words(counts: DataFrame, k: int = 20) -> DataFrame:

@@ -1,9 +1,8 @@
 """Dictionary and stop-list preparation.
 
-Both lists are trimmed of white space of every kind and de-duplicated.  The
-segmenters need the word list on every executor, so it is collected only
-after an aggregate has proved its size is within bounds; a larger dictionary
-is left in a DataFrame and segmented by joins instead.
+Both lists are trimmed of white space of every kind and de-duplicated.  They are
+reference lists, not data: every executor needs them whole, so they are collected
+and shipped with the tasks that segment text.
 """
 
 from __future__ import annotations
@@ -13,11 +12,6 @@ from pyspark.sql import functions as F
 
 from stockwords.functions.text import trim_white_space
 
-# Bounds for collecting a word list to ship with the tasks.
-MAX_SHIPPED_WORDS = 2_000_000
-MAX_SHIPPED_BYTES = 64 * 1024 * 1024
-
-
 def lexicon_clean(lexicon: DataFrame, word: str = "word", tag: str | None = "tag") -> DataFrame:
     """One row per distinct trimmed dictionary word with its sorted distinct tags.
 
@@ -61,25 +55,8 @@ def _clean_list(words) -> list[str]:
     return sorted({w.strip() for w in words if w is not None and w.strip()})
 
 
-def collect_bounded(words: DataFrame, column: str = "word",
-                    max_words: int | None = None, max_bytes: int | None = None) -> list[str] | None:
-    """Collect a one-column word list if it is within bounds, else None.
-
-    One job fetches at most ``max_words + 1`` rows, so the driver never
-    receives more than the bound; more rows or more bytes mean too large.
-    The bounds default to MAX_SHIPPED_WORDS and MAX_SHIPPED_BYTES.
-    """
-    max_words = MAX_SHIPPED_WORDS if max_words is None else max_words
-    max_bytes = MAX_SHIPPED_BYTES if max_bytes is None else max_bytes
-    rows = words.select(column).limit(max_words + 1).collect()
-    found = [r[0] for r in rows]
-    if len(found) > max_words or sum(len(w.encode("utf-8")) for w in found if w) > max_bytes:
-        return None
-    return found
-
-
-def dictionary_words(dictionary, han_only: bool = False) -> list[str] | None:
-    """Clean dictionary as a sorted list, or None when it is too large to ship.
+def dictionary_words(dictionary, han_only: bool = False) -> list[str]:
+    """Clean dictionary as a sorted list.
 
     ``dictionary`` is a list of words or a DataFrame with a ``word`` column.
     ``han_only`` keeps only words made of U+4E00..U+9FA5 characters, the only
@@ -89,8 +66,7 @@ def dictionary_words(dictionary, han_only: bool = False) -> list[str] | None:
         df = lexicon_clean(dictionary, tag=None).select("word")
         if han_only:
             df = df.where(F.col("word").rlike("^[\\u4e00-\\u9fa5]+$"))
-        found = collect_bounded(df)
-        return None if found is None else sorted(found)
+        return sorted(row["word"] for row in df.collect())
     words = _clean_list(dictionary)
     if han_only:
         words = [w for w in words if all("一" <= ch <= "龥" for ch in w)]
@@ -98,12 +74,9 @@ def dictionary_words(dictionary, han_only: bool = False) -> list[str] | None:
 
 
 def stop_word_list(stop_words) -> list[str]:
-    """Clean stop list as a sorted list; raises if it is implausibly large."""
+    """Clean stop list as a sorted list."""
     if isinstance(stop_words, DataFrame):
-        found = collect_bounded(clean_stop_words(stop_words), max_words=100_000, max_bytes=4 * 1024 * 1024)
-        if found is None:
-            raise ValueError("stop list exceeds 100,000 words; split it or filter with a join")
-        return sorted(found)
+        return sorted(row["word"] for row in clean_stop_words(stop_words).collect())
     return _clean_list(stop_words)
 
 

@@ -43,9 +43,9 @@ def postings_long(postings: DataFrame) -> DataFrame:
 
 def word_stock_spread(postings: DataFrame) -> DataFrame:
     """Per word: number of stocks, total occurrences and distinct URLs."""
-    return postings.groupBy("word").agg(F.countDistinct("stock").alias("stocks"),
-                                        F.count("*").alias("freq"),
-                                        F.countDistinct("url").alias("urls"))
+    return postings_long(postings).groupBy("word").agg(F.countDistinct("stock").alias("stocks"),
+                                                       F.sum("occurrences").alias("freq"),
+                                                       F.countDistinct("url").alias("urls"))
 
 
 def _query_words(words) -> list[str]:
@@ -77,10 +77,8 @@ def index_and_search(postings: DataFrame, words) -> DataFrame:
             .select("stock", "url", "hits"))
 
 
-def merge_index(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert by (word, stock): freq summed, URL lists concatenated and sorted."""
-    cols = ["word", "stock", "freq", "urls"]
-    return (old.select(*cols).unionByName(new.select(*cols))
-            .groupBy("word", "stock")
+def merge_entries(entries: DataFrame) -> DataFrame:
+    """One entry per (word, stock): freq summed, URL lists concatenated and sorted."""
+    return (entries.groupBy("word", "stock")
             .agg(F.sum("freq").cast("bigint").alias("freq"),
                  F.array_sort(F.flatten(F.collect_list("urls"))).alias("urls")))

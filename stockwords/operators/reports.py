@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwords.functions.text import normalize_delimiters, split_fields, utc_date
+from stockwords.functions.text import (
+    normalize_delimiters,
+    split_fields,
+    strip_noise,
+    trim_white_space,
+    utc_date,
+)
 from stockwords.operators.records import news_fields, parse_news, valid_stock
 
 
@@ -70,12 +76,12 @@ def late_news_report(records: DataFrame, d: int = 3) -> DataFrame:
 def url_cleaning_report(news: DataFrame) -> DataFrame:
     """Indexed URLs that cleaning altered, with the raw URL: url, raw_url, records.
 
-    The raw URL is the last field of the line split at two spaces after tab
-    normalization but before noise stripping, with a final CR removed; a row
-    appears when the record's URL differs from it.
+    The raw URL is the last field of the raw line of which cleaning leaves
+    anything, so a trailing star or stray mark is not taken for it.  White
+    space around either URL is no difference.
     """
-    raw = split_fields(F.regexp_replace(normalize_delimiters("value"), "\r\\z", ""))
-    recs = parse_news(news.select("value", raw.alias("_raw_fields"))).where(valid_stock("stock"))
-    recs = recs.withColumn("raw_url", F.element_at("_raw_fields", -1))
-    return (recs.where(F.col("url") != F.col("raw_url"))
+    fields = F.filter(split_fields(normalize_delimiters("value")), lambda f: F.trim(strip_noise(f)) != "")
+    recs = parse_news(news.select("value", fields.alias("_raw_fields"))).where(valid_stock("stock"))
+    recs = recs.withColumn("raw_url", trim_white_space(F.try_element_at("_raw_fields", F.lit(-1))))
+    return (recs.where(F.trim("url") != F.col("raw_url"))
             .groupBy("url", "raw_url").agg(F.count("*").alias("records")))

@@ -64,9 +64,13 @@ def approx_top_words(words: DataFrame, theta: float = 0.002, epsilon: float = 0.
             .select("word", F.col("freq").cast("bigint")))
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per ``group`` (relative s.d. ``rsd``)."""
-    return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias("distinct_" + value + "s"))
+def approx_distinct_per_group(df: DataFrame, group: str, value: str, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct ``value`` per ``group`` from 2^``precision`` registers.
+
+    Small groups are counted almost exactly; large ones within about 1%.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, precision))
+    return df.groupBy(group).agg(estimate.cast("double").alias("distinct_" + value + "s"))
 
 
 def approx_quantiles(df: DataFrame, value: str, probabilities=(0.5, 0.9, 0.99, 0.999),

@@ -2,63 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from stockwords.functions.segment import segment_column
-from stockwords.operators.dictionary import dictionary_words, lexicon_clean, stop_word_list
-from stockwords.sources.storage import hadoop_fs
+from stockwords.operators.dictionary import dictionary_words, stop_word_list
 
 
-def segment(df: DataFrame, text: str, dictionary, out: str = "tokens",
-            method: str = "auto", han_only: bool = False) -> DataFrame:
-    """Add ``out`` = forward longest-match tokens of ``text`` (stop words still in).
+def segment(df: DataFrame, text: str, dictionary, out: str = "tokens", stop_words=None,
+            han_only: bool = False) -> DataFrame:
+    """Add ``out`` = forward longest-match tokens of ``text``, less the stop words if given.
 
-    ``dictionary`` is a word list or a DataFrame with a ``word`` column; it is
-    cleaned as lexicon_clean cleans.  A dictionary small enough to ship goes
-    with the tasks; a larger one is matched by joins (``segment_by_join``).
+    ``dictionary`` and ``stop_words`` are word lists or DataFrames with a
+    ``word`` column, cleaned as lexicon_clean cleans, and go with the tasks.
     ``han_only`` may be set when ``text`` holds only Han characters, to ship
     only the dictionary words that can match such text.
     """
     words = dictionary_words(dictionary, han_only=han_only)
-    if words is None:
-        return segment_by_join(df, text, dictionary, out)
-    return df.withColumn(out, segment_column(F.col(text), words, method))
+    stops = [] if stop_words is None else stop_word_list(stop_words)
+    return df.withColumn(out, segment_column(F.col(text), words, stops))
 
 
-# Compressed input bytes that justify one more task when spreading a small input.
-SPREAD_BYTES_PER_TASK = 128 * 1024
+def spread(df: DataFrame, partitions: int | None, keys: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """``df`` hashed by ``keys`` (default: all columns) into ``partitions``, or as it is without a number.
 
-
-def spread(df: DataFrame, keys: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Hash-repartition a small scan over the task slots.
-
-    Cleaning and segmentation are CPU-bound per line; a small input read
-    from one file or row group would otherwise run in one task.  A scan with
-    fewer partitions than task slots is spread over at most one task per
-    SPREAD_BYTES_PER_TASK of its files, so a small input on a large cluster
-    does not become thousands of tiny tasks.  Large inputs already have many
-    partitions and pass through unchanged, without a shuffle.  Apply it to a
-    scan: asking a plan that already shuffles for its partition count would
-    run that shuffle early.  ``keys`` (default: all columns) are hashed to
-    place rows, which is deterministic on retry; naming a few lets column
-    pruning drop the others from the scan.
+    Cleaning and segmentation are CPU-bound per line.  An input in one file or
+    row group is one task unless it is spread; a large input needs no spreading.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    if current >= slots:
-        return df
-    size = sum(_file_size(df.sparkSession, f) for f in df.inputFiles())
-    target = min(slots, max(1, -(-size // SPREAD_BYTES_PER_TASK)))
-    if target <= current:
-        return df
-    return df.repartition(target, *(list(keys) or df.columns))
-
-
-def _file_size(spark, path: str) -> int:
-    fs, p = hadoop_fs(spark, path)
-    return int(fs.getFileStatus(p).getLen())
+    return df.repartition(partitions, *(list(keys) or df.columns)) if partitions else df
 
 
 def remove_stop_words(df: DataFrame, stop_words, tokens: str = "tokens", out: str | None = None) -> DataFrame:
@@ -67,16 +39,12 @@ def remove_stop_words(df: DataFrame, stop_words, tokens: str = "tokens", out: st
     Only whole tokens match: a stop word inside a longer token does not
     remove it.  Unlike ``array_except`` this keeps repeated tokens.
     """
-    stops = stop_word_list(stop_words)
-    return df.withColumn(out or tokens, without_stop_words(F.col(tokens), stops))
+    stops = frozenset(stop_word_list(stop_words))
 
+    def kept(lists: pd.Series) -> pd.Series:
+        return pd.Series([None if x is None else [t for t in x if t not in stops] for x in lists], dtype=object)
 
-def without_stop_words(tokens: Column, stops: list[str]) -> Column:
-    """Column form of remove_stop_words for an already cleaned stop list."""
-    if not stops:
-        return tokens
-    # isin over more than a handful of literals is planned as a hash-set lookup.
-    return F.filter(tokens, lambda t: ~t.isin(stops))
+    return df.withColumn(out or tokens, F.pandas_udf(kept, "array<string>")(tokens))
 
 
 def explode_tokens(df: DataFrame, tokens: str = "tokens", keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
@@ -87,49 +55,3 @@ def explode_tokens(df: DataFrame, tokens: str = "tokens", keep: tuple[str, ...]
     """
     return (df.select(*keep, F.posexplode_outer(tokens).alias("pos", "word"))
             .where(F.col("word").isNotNull()))
-
-
-def segment_by_join(df: DataFrame, text: str, dictionary: DataFrame, out: str = "tokens") -> DataFrame:
-    """Forward longest match with the dictionary kept in a DataFrame.
-
-    Used when the dictionary is too large to ship with the tasks.  Each
-    distinct text is segmented once: every substring of up to the longest
-    word length is a match candidate, candidates are joined with the
-    dictionary (Spark chooses the join strategy from sizes), the longest match
-    per position is kept, and a left-to-right ``aggregate`` over positions
-    applies the four rules.  The tokens are joined back on the text.
-    """
-    words = lexicon_clean(dictionary, tag=None).select(F.col("word").alias("_cand"))
-    max_len = words.agg(F.max(F.length("_cand"))).first()[0] or 1
-    texts = df.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    n = F.length("_text")
-    starts = texts.select("_text", F.explode(F.sequence(F.lit(0), n - 1)).alias("_i")).where(n > 0)
-    cands = starts.select("_text", "_i", F.explode(F.sequence(F.lit(1), F.least(F.lit(max_len), n - F.col("_i")))).alias("_l"))
-    cands = cands.withColumn("_cand", F.substring(F.col("_text"), F.col("_i") + 1, F.col("_l")))
-    longest = (cands.join(words, "_cand", "left_semi")
-               .groupBy("_text", "_i").agg(F.max("_l").alias("_l")))
-    matches = longest.groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("_i", "_l"))).alias("_m"))
-    texts = texts.join(matches, "_text", "left")
-
-    def step(acc, i):
-        rest = F.substring(F.col("_text"), i + 1, F.length("_text"))
-        ch = F.substring(F.col("_text"), i + 1, 1)
-        dict_len = F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0))
-        run_len = F.length(F.regexp_extract(rest, "^[A-Za-z0-9]+", 0))
-        tok_len = (F.when(dict_len > 0, dict_len)
-                   .when(run_len > 0, run_len)
-                   .when(ch.rlike("^[\\u4e00-\\u9fa5]$"), F.lit(1))
-                   .otherwise(F.lit(0)))
-        token = F.substring(F.col("_text"), i + 1, tok_len)
-        advanced = F.struct((i + F.greatest(tok_len, F.lit(1))).alias("next"),
-                            F.when(tok_len > 0, F.concat(acc["toks"], F.array(token))).otherwise(acc["toks"]).alias("toks"))
-        return F.when(i < acc["next"], acc).otherwise(advanced)
-
-    empty = F.array().cast(ArrayType(StringType()))
-    start = F.struct(F.lit(0).alias("next"), empty.alias("toks"))
-    m_safe = F.coalesce(F.col("_m"), F.create_map().cast("map<int,int>"))
-    walked = (texts.withColumn("_m", m_safe)
-              .select("_text", F.aggregate(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), start, step)["toks"].alias(out)))
-    walked = walked.withColumn(out, F.when(F.length("_text") == 0, empty).otherwise(F.col(out)))
-    return (df.join(walked, df[text] == walked["_text"], "left").drop("_text")
-            .withColumn(out, F.coalesce(F.col(out), empty)))

@@ -32,8 +32,8 @@ def inverted_index(news: DataFrame, dictionary, stop_words, value: str = "value"
 
 def run_inverted_index(spark: SparkSession, input_path: str, output_path: str,
                        dictionary, stop_words, style: str = "tab", single_file: bool = False,
-                       splittable: bool = False) -> DataFrame:
+                       partitions: int | None = None) -> DataFrame:
     """The headline index as a job: read news text, build the index and write its lines."""
-    index = inverted_index(spread(read_news_lines(spark, input_path, splittable=splittable)), dictionary, stop_words)
+    index = inverted_index(spread(read_news_lines(spark, input_path), partitions), dictionary, stop_words)
     write_index(index, output_path, style=style, single_file=single_file)
     return index

@@ -12,27 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwords.functions.text import keep_han
-from stockwords.operators.dictionary import stop_word_list
 from stockwords.operators.records import drop_invalid_keys, parse_news, valid_stock
-from stockwords.operators.tokens import segment, without_stop_words
+from stockwords.operators.tokens import segment
 
 
 def line_tokens(news: DataFrame, dictionary, stop_words=None, value: str = "value",
-                keep: tuple[str, ...] | list[str] = (), method: str = "auto") -> DataFrame:
+                keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """``keep`` columns and ``tokens``: segmented keep_han text of each line.
 
     Stop words are removed when a stop list is given.
     """
     cleaned = news.select(*keep, keep_han(value).alias("_han"))
-    seg = segment(cleaned, "_han", dictionary, out="tokens", method=method, han_only=True)
-    if stop_words is not None:
-        seg = seg.withColumn("tokens", without_stop_words(F.col("tokens"), stop_word_list(stop_words)))
+    seg = segment(cleaned, "_han", dictionary, out="tokens", stop_words=stop_words, han_only=True)
     return seg.select(*keep, "tokens")
 
 
 def title_tokens(news: DataFrame, dictionary, stop_words=None, value: str = "value",
-                 keep: tuple[str, ...] | list[str] = (), han_titles: bool = False,
-                 method: str = "auto", valid_only: bool = False) -> DataFrame:
+                 keep: tuple[str, ...] | list[str] = (), han_titles: bool = False, valid_only: bool = False) -> DataFrame:
     """Records of ``news`` with ``tokens`` of their titles, plus stock, url and ``keep``.
 
     ``han_titles`` reduces the title to Han characters before segmenting, the
@@ -44,22 +40,20 @@ def title_tokens(news: DataFrame, dictionary, stop_words=None, value: str = "val
         recs = recs.where(valid_stock("stock"))
     if han_titles:
         recs = recs.withColumn("title", keep_han("title"))
-    seg = segment(recs, "title", dictionary, out="tokens", method=method, han_only=han_titles)
-    if stop_words is not None:
-        seg = seg.withColumn("tokens", without_stop_words(F.col("tokens"), stop_word_list(stop_words)))
+    seg = segment(recs, "title", dictionary, out="tokens", stop_words=stop_words, han_only=han_titles)
     return seg.select(*keep, "stock", "url", "tokens")
 
 
 def line_words(news: DataFrame, dictionary, stop_words, value: str = "value",
-               keep: tuple[str, ...] | list[str] = (), method: str = "auto") -> DataFrame:
+               keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """One row per kept token of every line: ``keep`` columns and ``word``."""
-    toks = line_tokens(news, dictionary, stop_words, value, keep, method)
+    toks = line_tokens(news, dictionary, stop_words, value, keep)
     return (toks.select(*keep, F.explode_outer("tokens").alias("word"))
             .where(F.col("word").isNotNull()))
 
 
 def title_postings(news: DataFrame, dictionary, stop_words, value: str = "value",
-                   keep: tuple[str, ...] | list[str] = (), method: str = "auto") -> DataFrame:
+                   keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Index postings: one (``keep``..., pos, word, stock, url) row per kept title token.
 
     Records with an unusable stock are dropped before segmentation, so no
@@ -67,8 +61,7 @@ def title_postings(news: DataFrame, dictionary, stop_words, value: str = "value"
     drop_invalid_keys follows the explode.
     """
     recs = parse_news(news, value=value).where(valid_stock("stock"))
-    seg = segment(recs.select(*keep, "stock", "title", "url"), "title", dictionary, method=method)
-    seg = seg.withColumn("tokens", without_stop_words(F.col("tokens"), stop_word_list(stop_words)))
+    seg = segment(recs.select(*keep, "stock", "title", "url"), "title", dictionary, stop_words=stop_words)
     posts = (seg.select(*keep, F.posexplode_outer("tokens").alias("pos", "word"), "stock", "url")
              .where(F.col("word").isNotNull()))
     return drop_invalid_keys(posts)

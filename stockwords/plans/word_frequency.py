@@ -48,16 +48,17 @@ def word_frequency(news: DataFrame, dictionary, stop_words, k: int = 100,
 def run_word_frequency(spark: SparkSession, input_path: str, output_path: str, k: int,
                        dictionary, stop_words, counts_path: str | None = None,
                        scope: str = "line", single_file: bool = False,
-                       splittable: bool = False) -> DataFrame:
+                       partitions: int | None = None) -> DataFrame:
     """The word ranking as a job: read news text, rank the words and write ``freq<TAB>word`` lines.
 
     The unsorted counts are saved at ``counts_path`` (when given) for reuse,
     and the ranking is read from that saved table, so the segmentation runs
-    once.  Only ``output_path`` and ``counts_path`` are written; errors raise.
+    once.  ``partitions``
+    spreads a small input over more tasks.  Only ``output_path`` and ``counts_path`` are written; errors raise.
     Returns the ranking as a DataFrame.
     """
     k = check_k(k)
-    lines = spread(read_news_lines(spark, input_path, splittable=splittable))
+    lines = spread(read_news_lines(spark, input_path), partitions)
     counts = word_counts(lines, dictionary, stop_words, scope)
     if counts_path:
         save_counts(counts, counts_path)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A count field: one to nineteen ASCII digits (the value must also fit a signed 64-bit integer).
-_COUNT = "^[0-9]{1,19}$"
+_COUNT = "^[0-9]{1,19}\\z"
 
 
 def _long_count(text: Column) -> Column:
@@ -40,24 +40,26 @@ def index_line(style: str = "tab") -> Column:
     raise ValueError(f"unknown index style {style!r}")
 
 
-def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a one-column string DataFrame as LF-terminated text, replacing ``path``.
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a one-column string DataFrame as LF-terminated text, replacing ``path``."""
+    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
 
-    With ``single_file`` the already ordered partitions are concatenated in
-    order into one file (``coalesce(1)`` keeps the sort parallel).
-    """
-    out = lines.coalesce(1) if single_file else lines
-    out.write.mode("overwrite").option("lineSep", "\n").text(path)
+
+def _one_file(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` in one partition, in ``order``: one task sorts and writes them all."""
+    return rows.coalesce(1).sortWithinPartitions(*order)
 
 
 def write_word_counts(ranked: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ranked (word, freq) rows as ``freq<TAB>word`` lines in their order."""
-    write_lines(ranked.select(word_count_line().alias("line")), path, single_file)
+    """Write ranked (word, freq) rows as ``freq<TAB>word`` lines in ranking order."""
+    rows = _one_file(ranked, F.desc("freq"), F.asc("word")) if single_file else ranked
+    write_lines(rows.select(word_count_line().alias("line")), path)
 
 
 def write_index(index: DataFrame, path: str, style: str = "tab", single_file: bool = False) -> None:
-    """Write ordered index rows as text lines in their order."""
-    write_lines(index.select(index_line(style).alias("line")), path, single_file)
+    """Write ordered index rows as text lines in index order."""
+    rows = _one_file(index, F.desc("word"), F.desc("freq"), F.asc("stock")) if single_file else index
+    write_lines(rows.select(index_line(style).alias("line")), path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -73,7 +75,7 @@ def parse_word_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     """
     parts = F.split(F.col(value), "\t", 2)
     count_text, word = F.get(parts, 0), F.get(parts, 1)
-    freq = F.when(count_text.rlike("^[0-9]+$"), count_text.try_cast("bigint"))
+    freq = F.when(count_text.rlike("^[0-9]+\\z"), count_text.try_cast("bigint"))
     reject = (F.when(F.size(parts) < 2, "no tab")
               .when(word == "", "empty word")
               .when(freq.isNull(), "bad count"))

@@ -53,10 +53,7 @@ def lines(spark):
     return spark.createDataFrame([(v,) for v in LINES] + [(None,)], "value string")
 
 
-@pytest.mark.parametrize("method", ["regex", "udf"])
-def test_ranking_k1(spark, lines, method, monkeypatch):
-    import stockwords.functions.segment as seg
-    monkeypatch.setattr(seg, "REGEX_WORD_LIMIT", 10_000 if method == "regex" else 0)
+def test_ranking_k1(spark, lines):
     got = [(r.freq, r.word) for r in word_frequency(lines, DICTIONARY, STOP_WORDS, k=1).collect()]
     assert got == RANKING_K1
 
@@ -79,10 +76,7 @@ def test_parser_keeps_nine_records(spark, lines):
     assert {r.stock for r in recs} >= {"", "sh6,004"}
 
 
-@pytest.mark.parametrize("method", ["regex", "udf"])
-def test_index_lines_in_order(spark, lines, method, monkeypatch):
-    import stockwords.functions.segment as seg
-    monkeypatch.setattr(seg, "REGEX_WORD_LIMIT", 10_000 if method == "regex" else 0)
+def test_index_lines_in_order(spark, lines):
     index = inverted_index(lines, DICTIONARY, STOP_WORDS)
     got = [r[0] for r in index.select(index_line().alias("line")).collect()]
     assert got == INDEX_LINES

@@ -7,12 +7,12 @@ import uuid
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from stockwords.functions.segment import forward_longest_match, segment_column
+from stockwords.functions.segment import forward_longest_match
 from stockwords.functions.text import keep_han, split_fields, trim_white_space
 from stockwords.operators.counts import top_ranked
 from stockwords.operators.dictionary import lexicon_clean
 from stockwords.operators.sketches import approx_quantiles, approx_top_words
-from stockwords.operators.tokens import segment_by_join
+from stockwords.operators.tokens import remove_stop_words, segment
 from stockwords.plans.inverted_index import inverted_index
 from stockwords.plans.word_frequency import word_counts, word_frequency
 from stockwords.sources.storage import scratch_path
@@ -52,17 +52,22 @@ def test_forward_longest_match_agrees_with_ordered_alternation():
         assert tokenize(text) == reference_tokens(text, words)
 
 
-def test_three_segmenters_agree(spark):
+def test_segmenting_a_column_matches_ordered_alternation(spark):
     words = random_words(40, 3)
     rows = random_texts(400, 4) + [("",), (None,)]
     df = spark.createDataFrame(rows, "text string")
-    by_regex = df.select("text", segment_column(F.col("text"), words, "regex").alias("t"))
-    by_udf = df.select("text", segment_column(F.col("text"), words, "udf").alias("t"))
     dictionary = spark.createDataFrame([(w,) for w in words], "word string")
-    by_join = segment_by_join(df, "text", dictionary, out="t")
+    got = segment(df, "text", dictionary, out="t")
     expected = sorted((r[0] or "", tuple(reference_tokens(r[0], words))) for r in rows)
-    for got in (by_regex, by_udf, by_join):
-        assert sorted((r.text or "", tuple(r.t)) for r in got.collect()) == expected
+    assert sorted((r.text or "", tuple(r.t)) for r in got.collect()) == expected
+
+
+def test_a_stop_list_of_150000_words(spark):
+    stops = spark.range(150_000).selectExpr("concat('w', id) AS word")
+    df = spark.createDataFrame([("w5 w149999 w150000 w5x",)], "text string")
+    row = segment(df, "text", ["公告"], stop_words=stops).first()
+    assert row.tokens == ["w150000", "w5x"]
+    assert remove_stop_words(segment(df, "text", ["公告"]), stops).first().tokens == ["w150000", "w5x"]
 
 
 def java_like_split(s):
@@ -208,19 +213,6 @@ def test_counts_save_and_load_in_each_format(spark):
         assert sorted(map(tuple, load_counts(spark, path, fmt).collect())) == sorted(rows)
 
 
-def test_oversized_dictionary_falls_back_to_joins(spark, monkeypatch):
-    import stockwords.operators.dictionary as D
-    from stockwords.operators.tokens import segment
-    words = random_words(40, 15)
-    rows = random_texts(200, 16)
-    df = spark.createDataFrame(rows, "text string")
-    dictionary = spark.createDataFrame([(w,) for w in words], "word string")
-    monkeypatch.setattr(D, "MAX_SHIPPED_WORDS", 5)
-    assert D.dictionary_words(dictionary) is None
-    got = sorted((r.text, tuple(r.tokens)) for r in segment(df, "text", dictionary).collect())
-    assert got == sorted((t, tuple(reference_tokens(t, words))) for (t,) in rows)
-
-
 def _part_lines(path):
     import os
     local = path[len("file:"):] if path.startswith("file:") else path
@@ -288,3 +280,27 @@ def test_lexicon_cleaning_report_lists_what_changed(spark):
     assert got == sorted([(" 股份", "股份", "trimmed", 1), ("股份\r", "股份", "trimmed", 1),
                           ("", "", "dropped", 1), ("　", "", "dropped", 1),
                           (None, "股份", "repeat", 2), (None, "IPO", "repeat", 1)], key=key)
+
+
+def test_single_file_is_in_ranking_order_from_many_partitions(spark):
+    rows = [(f"w{i:04d}", i * 7919 % 50) for i in range(3000)]
+    path = scratch_path(spark, "single-" + uuid.uuid4().hex)
+    write_word_counts(spark.createDataFrame(rows, "word string, freq bigint").repartition(7), path, single_file=True)
+    assert _part_lines(path) == [f"{f}\t{w}" for w, f in sorted(rows, key=lambda r: (-r[1], r[0]))]
+
+
+def test_counts_followed_by_a_line_end_are_rejected(spark):
+    from stockwords.sources.text_formats import parse_index_lines, parse_word_counts
+    index = spark.createDataFrame([("公告 12\r\tsh1,u ",), ("公告 12\n\tsh1,u ",), ("公告 12\tsh1,u ",)], "value string")
+    assert [r.reject for r in parse_index_lines(index).collect()] == ["bad count", "bad count", None]
+    counts = spark.createDataFrame([("12\r\t公告",), ("12\t公告",)], "value string")
+    assert [r.reject for r in parse_word_counts(counts).collect()] == ["bad count", None]
+
+
+def test_distinct_words_of_small_groups_are_close(spark):
+    from stockwords.operators.sketches import approx_distinct_per_group
+    rows = [(f"s{g}", f"w{g}-{i}") for g in range(2, 600) for i in range(2 + g % 19)] * 2
+    df = spark.createDataFrame(rows, "stock string, word string")
+    for r in approx_distinct_per_group(df, "stock", "word").collect():
+        exact = 2 + int(r.stock[1:]) % 19
+        assert abs(r.distinct_words - exact) <= 0.05 * exact

@@ -7,11 +7,15 @@ import datetime
 import os
 import uuid
 
+import pytest
+
+from stockwords.jobs import merged_index, ranked_words
 from stockwords.operators import reports as R
 from stockwords.operators.records import dedup_news_lines, parse_news
 from stockwords.plans.ingest import ingest_news
 from stockwords.sources.news_text import read_news_lines
 from stockwords.sources.storage import scratch_path
+from stockwords.streaming.jobs import ingested_table, run_news_ingest_stream
 
 T0 = datetime.datetime(2017, 9, 5, 1, 0, 0)
 ROWS = [
@@ -70,8 +74,9 @@ def test_read_news_lines_keeps_bom_and_drops_cr_before_lf(spark):
         fh.write("﻿第一\r\n\n中\r间\nlast".encode("utf-8"))
     with open(os.path.join(local, "b.txt"), "wb") as fh:
         fh.write("股份\n".encode("utf-8"))
-    got = sorted(r.value for r in read_news_lines(spark, folder).collect())
+    got = sorted(r.value for r in read_news_lines(spark, folder, keep_mark=True).collect())
     assert got == sorted(["﻿第一", "", "中\r间", "last", "股份"])
+    assert sorted(r.value for r in read_news_lines(spark, folder).collect()) == sorted(["第一", "", "中\r间", "last", "股份"])
     single = [r.value for r in read_news_lines(spark, folder + "/b.txt").collect()]
     assert single == ["股份"]
     gbk = os.path.join(local, "gbk")
@@ -79,3 +84,50 @@ def test_read_news_lines_keeps_bom_and_drops_cr_before_lf(spark):
     with open(os.path.join(gbk, "c.txt"), "wb") as fh:
         fh.write("高速公路\r\n涨停\n".encode("gbk"))
     assert [r.value for r in read_news_lines(spark, folder + "/gbk", encoding="gbk").collect()] == ["高速公路", "涨停"]
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "gbk"])
+def test_a_large_file_with_garbled_bytes_is_split_over_tasks(spark, tmp_path, encoding):
+    # The bad byte is put in for this test.
+    lines = [f"公告{i}".encode(encoding) for i in range(20_000)]
+    (tmp_path / "news.txt").write_bytes(b"\n".join([b"bad \xff byte", *lines]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        read = read_news_lines(spark, str(tmp_path / "news.txt"), encoding=encoding)
+        assert read.rdd.getNumPartitions() > 2
+        got = [r.value for r in read.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(got)[1:] == sorted(line.decode(encoding) for line in lines) and sorted(got)[0].startswith("bad ")
+    assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
+
+
+def test_url_cleaning_report_pairs_the_url_field(spark):
+    rows = ["sh1  2017-09-01  09:30  公告  http://n.example/a_b  ★", "sh1  2017-09-01  09:30  公告  http://n.example/c  ★",
+            "sh1  2017-09-01  09:30  公告   http://n.example/d"]
+    news = spark.createDataFrame([(v,) for v in rows], "value string")
+    assert [tuple(r) for r in R.url_cleaning_report(news).collect()] == [("http://n.example/ab", "http://n.example/a_b", 1)]
+
+
+def test_merging_the_same_lines_twice_leaves_the_index_unchanged(spark, tmp_path):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    once = sorted(map(tuple, merged_index(spark, folder, str(tmp_path)).collect()))
+    assert sorted(map(tuple, merged_index(spark, folder, str(tmp_path)).collect())) == once
+
+
+def test_ranking_files_are_where_the_caller_says(spark, tmp_path):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    ranked = [(r.word, r.freq) for r in ranked_words(spark, folder, 20, str(tmp_path)).collect()]
+    assert [r.value for r in spark.read.text(f"{tmp_path}/text").collect()] == [f"{f}\t{w}" for w, f in ranked]
+    assert spark.read.parquet(f"{tmp_path}/counts").count() > len(ranked) > 0
+
+
+def test_a_file_that_arrives_30_days_late_is_landed(spark, tmp_path):
+    source, output, checkpoint = (str(tmp_path / name) for name in ("source", "output", "checkpoint"))
+    line = "sh1  2017-09-01  09:30  公告  http://n.example/a"
+    for day in ("2017-10-01", "2017-09-01", "2017-09-01"):  # the last is a second delivery
+        rows = spark.createDataFrame([(day, 0, line)], "file string, offset bigint, value string")
+        rows.selectExpr("file", "offset", "timestamp(file) AS received_at", "value").write.mode("append").parquet(source)
+        run_news_ingest_stream(spark, source, output, checkpoint)
+    assert sorted(r.file for r in ingested_table(spark, output).collect()) == ["2017-09-01", "2017-10-01"]
