@@ -24,6 +24,7 @@ from stockwords.operators import counts as C
 from stockwords.operators import index as I
 from stockwords.operators import reports as R
 from stockwords.operators import sketches as S
+from stockwords.operators import vocabulary as V
 from stockwords.operators.dictionary import (
     clean_stop_words,
     lexicon_clean,
@@ -31,8 +32,10 @@ from stockwords.operators.dictionary import (
     single_char_words,
 )
 from stockwords.operators.records import dedup_news_lines, drop_invalid_keys, parse_news
-from stockwords.operators.tokens import explode_tokens, spread
-from stockwords.plans.ingest import ingest_news
+from stockwords.operators.search import search_headlines
+from stockwords.operators.stories import story_groups
+from stockwords.operators.tokens import explode_tokens, segment, spread
+from stockwords.plans.ingest import ingest_news, record_titles
 from stockwords.plans.inverted_index import index_postings, inverted_index
 from stockwords.plans.tokens import line_tokens, line_words, title_tokens
 from stockwords.plans.word_frequency import word_counts, word_frequency
@@ -351,6 +354,48 @@ def stock_volume(spark: SparkSession, folder: str) -> DataFrame:
                                      F.sum(F.size("tokens")).cast("bigint").alias("tokens"))
 
 
+# Headline analysis ---------------------------------------------------------------
+
+def _titles(spark, folder):
+    return record_titles(_news(spark, folder), _lexicon(spark, folder), _stops(spark, folder))
+
+
+def keywords_of_stocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stock's headline words, weighed by how few stocks use them: stock, word, freq, score."""
+    return V.stock_keywords(word_stock_counts(spark, folder))
+
+
+def similar_stocks(spark: SparkSession, folder: str, t: float = 0.3) -> DataFrame:
+    """Pairs of stocks whose headlines use similar words: stock_a, stock_b, similarity."""
+    return V.related_stocks(keywords_of_stocks(spark, folder), t)
+
+
+def associated_words(spark: SparkSession, folder: str, m: int = 10) -> DataFrame:
+    """Words that share at least m headlines: word_a, word_b, records, lift over chance."""
+    return V.word_associations(_titles(spark, folder), m)
+
+
+def bursts_of_words(spark: SparkSession, folder: str, m: int = 10, r: float = 3) -> DataFrame:
+    """Days on which a word is far more frequent than in the four weeks before: day, word, freq, expected."""
+    return V.word_bursts(word_counts_per_day(spark, folder), m, r)
+
+
+def headline_stories(spark: SparkSession, folder: str) -> DataFrame:
+    """The story of each record, reposts and small rewordings together: file, offset, stock, story_file, story_offset, records."""
+    return story_groups(_titles(spark, folder))
+
+
+def headline_search(spark: SparkSession, folder: str, query: str = "公司业绩预告净利润") -> DataFrame:
+    """Records whose title holds a word of the query, most relevant first: file, offset, stock, title, url, score."""
+    asked = segment(spark.createDataFrame([(query,)], "title string"), "title", _lexicon(spark, folder), stop_words=_stops(spark, folder))
+    return search_headlines(_titles(spark, folder).drop("received_at"), asked.first()["tokens"])
+
+
+def stock_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stock code with its company name and spellings: stock, name, spellings, records."""
+    return R.stock_directory(_news(spark, folder))
+
+
 # Reports -----------------------------------------------------------------------
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:

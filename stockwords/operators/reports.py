@@ -85,3 +85,22 @@ def url_cleaning_report(news: DataFrame) -> DataFrame:
     recs = recs.withColumn("raw_url", trim_white_space(F.try_element_at("_raw_fields", F.lit(-1))))
     return (recs.where(F.trim("url") != F.col("raw_url"))
             .groupBy("url", "raw_url").agg(F.count("*").alias("records")))
+
+
+def stock_directory(news: DataFrame) -> DataFrame:
+    """One row per stock code: stock, company name, spellings in use and number of lines.
+
+    The code is the first field without spaces and commas, in lower case.  The
+    name is the most frequent second field of 6-field lines; an empty one or one
+    with a digit is no name.  Lines are counted per spelling and name first.
+    """
+    fields = news.select(news_fields("value").alias("_f")).where(F.size("_f").isin(5, 6))
+    second = F.when(F.size("_f") == 6, F.trim(F.get("_f", F.lit(1))))
+    lines = fields.select(F.get("_f", F.lit(0)).alias("spelling"), F.when(~second.rlike("[0-9]") & (second != ""), second).alias("name"))
+    code = F.lower(F.regexp_replace("spelling", "[ ,]", ""))
+    named = (lines.groupBy("spelling", "name").agg(F.count("*").alias("n"))
+             .groupBy(code.alias("stock"), "name").agg(F.sum("n").alias("n"), F.collect_set("spelling").alias("spellings")))
+    best = F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("n")).alias("n"), "name")))
+    return (named.where("stock <> ''").groupBy("stock")
+            .agg(best["name"].alias("name"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("spellings")))).alias("spellings"),
+                 F.sum("n").cast("bigint").alias("records")))

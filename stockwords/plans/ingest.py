@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockwords.functions.text import split_trimmed
 from stockwords.operators.records import cleaned_line, dedup_news_lines, valid_stock
+from stockwords.operators.tokens import segment
 from stockwords.sources.storage import exists
 
 RECORD_COLUMNS = ["file", "offset", "received_at", "stock", "title", "url"]
@@ -54,6 +55,11 @@ def split_ingest(news: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, quarantine
 
 
+def record_titles(news: DataFrame, dictionary, stop_words) -> DataFrame:
+    """The records of the distinct lines of ``news`` with the kept ``tokens`` of their titles."""
+    return segment(split_ingest(news)[0], "title", dictionary, stop_words=stop_words)
+
+
 def ingest_news(news: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write records and quarantine in one pass and return both tables read back.
 
