@@ -10,6 +10,7 @@ finding and not also a finding for its first sentence.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -114,22 +115,29 @@ def sentence_ids(text: str | None) -> list[str]:
 PREFIXES = {" ".join(words[:n]) for words in map(str.split, IDS) for n in range(1, len(words) + 1)}
 
 
+def in_order(places: list[list[int]]) -> Iterator[list[int]]:
+    """Rising places, one from each of the sorted lists; no place is taken twice."""
+    later = [iter(column) for column in places[1:]]
+    for first in places[0]:
+        found = [first]
+        for column in later:
+            place = next((place for place in column if place > found[-1]), None)
+            if place is None:
+                return
+            found.append(place)
+        yield found
+
+
 def match_rules(ids: list[str]) -> tuple[list[str], list[str]]:
     """Licences found in a sequence of identifiers, and the identifiers no rule explains."""
-    left, licences = list(ids), []
+    free = {name: [i for i, other in enumerate(ids) if other == name] for name in set(ids)}
+    licences = set()
     for licence, wanted in RULES:
-        while True:
-            places, start = [], 0
-            for name in wanted:
-                if name not in left[start:]:
-                    break
-                start = left.index(name, start) + 1
-                places.append(start - 1)
-            if len(places) < len(wanted):
-                break
-            licences.append(licence)
-            left = [name for i, name in enumerate(left) if i not in places]
-    return sorted(set(licences)), left
+        taken = {place for found in in_order([free.get(name, []) for name in wanted]) for place in found}
+        if taken:
+            licences.add(licence)
+            free |= {name: [place for place in free[name] if place not in taken] for name in wanted}
+    return sorted(licences), [ids[i] for i in sorted(place for places in free.values() for place in places)]
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
