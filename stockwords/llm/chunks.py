@@ -5,7 +5,8 @@ start of a word need see each distinct word only once.  A Python worker keeps
 a table from chunk to ids, segments a chunk when it first meets it, and joins
 the ids of a text's chunks back in their order.  The table stops growing at a
 fixed size, by which time it holds the frequent chunks; rarer ones are then
-segmented on each sight.  Memory is bounded whatever the corpus' vocabulary.
+segmented on each sight, as are very long ones, such as a text without spaces.
+Memory is bounded whatever the corpus' vocabulary.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from array import array
 from collections.abc import Callable, Iterable
 
 
+LONGEST = 64  # characters of a chunk that is kept
+
+
 class ChunkIds(dict):
     """Packed 32-bit ids by chunk, filled on first use up to ``limit`` entries."""
 
@@ -23,7 +27,7 @@ class ChunkIds(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         ids = array("i", self.encode(chunk)).tobytes()
-        if len(self) < self.limit:
+        if len(self) < self.limit and len(chunk) <= LONGEST:
             self[chunk] = ids
         return ids
 

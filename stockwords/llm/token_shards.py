@@ -108,6 +108,8 @@ class ShardWriter(PartWriter):
         for batch in (b for part in ([first], batches) for b in part):
             for tokens in batch.column("tokens"):
                 ids = np.frombuffer(tokens.as_buffer(), "<u4")
+                if ids.max(initial=0) >= PADDING:
+                    raise ValueError(f"token id {ids.max()} does not fit into 16 bits")
                 n += len(ids)
                 yield ids.astype("<u2").tobytes()
         yield np.full(-n % self.row_ids, PADDING, "<u2").tobytes()
