@@ -48,6 +48,20 @@ def open_file(folder: str, path: str) -> pa.NativeFile:
     return fs.FileSystem.from_uri(folder)[0].open_input_file(path)
 
 
+class BlockReader:
+    """Small reads at rising offsets, served from one block of the file at a time."""
+
+    def __init__(self, file: pa.NativeFile, block: int = 4 << 20):
+        self.file, self.block = file, block
+        self.start, self.data = 0, b""
+
+    def read_at(self, n: int, start: int) -> bytes:
+        """Up to ``n`` bytes from ``start`` on; fewer only at the end of the file."""
+        if start < self.start or start + n > self.start + len(self.data):
+            self.start, self.data = start, self.file.read_at(max(n, self.block), start)
+        return self.data[start - self.start:start - self.start + n]
+
+
 class PartWriter(DataSourceArrowWriter):
     """Base of writers whose tasks write whole files.
 

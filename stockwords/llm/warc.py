@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
-from stockwords.llm.part_files import ByteRange, PartWriter, list_files, open_file
+from stockwords.llm.part_files import BlockReader, ByteRange, PartWriter, list_files, open_file
 
 SUFFIX = ".warc.gz"
 MAGIC = b"\x1f\x8b\x08"
-READ = 1 << 18
+READ = 1 << 14
 SPLIT_BYTES = 32 << 20
 BATCH_BYTES = 8 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -83,7 +83,7 @@ def parse(content: bytes) -> tuple:
             length, None if revisit else payload)
 
 
-def next_record(file: pa.NativeFile, start: int, end: int) -> int | None:
+def next_record(file: BlockReader, start: int, end: int) -> int | None:
     """Offset of the first record that starts in ``[start, end)``."""
     while start < end:
         data = file.read_at(READ, start)
@@ -103,7 +103,7 @@ def next_record(file: pa.NativeFile, start: int, end: int) -> int | None:
     return None
 
 
-def read_member(file: pa.NativeFile, start: int) -> tuple[bytes, int]:
+def read_member(file: BlockReader, start: int) -> tuple[bytes, int]:
     """Decoded gzip member at ``start`` and the offset behind it."""
     unpacker, out, at = zlib.decompressobj(31), [], start
     while not unpacker.eof:
@@ -127,8 +127,8 @@ class WarcReader(DataSourceReader):
     def read(self, partition: ByteRange) -> Iterator[pa.RecordBatch]:
         if not partition.path:
             return
-        with open_file(self.folder, partition.path) as file:
-            rows, size = [], 0
+        with open_file(self.folder, partition.path) as stored:
+            file, rows, size = BlockReader(stored), [], 0
             at = next_record(file, partition.start, partition.end)
             while at is not None:
                 content, behind = read_member(file, at)
