@@ -29,7 +29,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near-duplicates."""
+    """Keep the document of smallest id in each group of near-duplicates.
+
+    Ids tell documents apart: rows that repeat the kept id all stay, and so do
+    rows without an id that resemble no document with one.
+    """
     found = simhash.near_duplicates(docs)
     first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first"))
     return docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")

@@ -17,6 +17,7 @@ one at an earlier place, so one copy of everything stays.
 
 Lines are compared without surrounding white space.  Blank lines are neither
 compared nor deleted.  Runs with fewer words stay, as short lines recur by chance.
+A passage that repeats inside lines which differ around it is not found.
 """
 
 from __future__ import annotations
