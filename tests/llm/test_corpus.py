@@ -64,6 +64,37 @@ def test_licence_notices(text, expected):
     assert licences.match_rules(licences.sentence_ids(text))[0] == expected
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+   disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+ENDORSE = """3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote
+   products derived from this software without specific prior written permission."""
+FREE = "{} is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n" \
+       "the Free Software Foundation, either version {} of the License, or\n(at your option) any later version."
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("This project is licensed under the MIT License.", "MIT"),
+    ("This project is licensed under the MIT Licence - see the [LICENSE.md](LICENSE.md) file for details", "MIT"),
+    (BSD, "BSD-2-Clause"), (BSD + ENDORSE, "BSD-3-Clause"),
+    (BSD + "3. All advertising materials mentioning features or use of this software must display the following acknowledgement:\n"
+     "This product includes software.\n" + ENDORSE, "BSD-4-Clause"),
+    (FREE.format("This library", "Lesser General Public License", "2.1"), "LGPL-2.1-or-later"),
+    (FREE.format("Example", "Affero General Public License", "3"), "AGPL-3.0-or-later"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided\n"
+     "that the above copyright notice and this permission notice appear in all copies.", "ISC"),
+    ("This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+     "which is available at https://www.eclipse.org/legal/epl-2.0/", "EPL-2.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("// SPDX-License-Identifier: GPL-2.0\nint x;", "GPL-2.0-only"), ("Released under GPLv3+.", "GPL-3.0-or-later"),
+])
+def test_common_licences_and_wordings(text, expected):
+    assert licences.match_rules(licences.sentence_ids(text)) == ([expected], [])
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 150)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 8)
