@@ -16,7 +16,7 @@ from stockwords.llm.tokens import token_bytes, token_count
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 PIECES, RANKS = f"{FOLDER}/piece_bpe_32k.model", f"{FOLDER}/byte_bpe_50k.tiktoken"
 TEXTS = [None, "", " ", "  ", "a ", " a", "a  b", "one\n two \nthree", "\t", "a▁b▁", "▁", "é  　 x", "it's 'tis can't",
-         "😀 中文 \x00", "<|endoftext|> <s>", "word " * 3000, "same text", "same text"]
+         "😀 中文 \x00", "<|endoftext|> <s>", "a <|endoftext|> b", "word " * 3000, "same text", "same text"]
 
 
 @pytest.fixture
@@ -34,7 +34,6 @@ def test_sentencepiece_ids_and_decoding_equal_the_library(docs):
 
 def test_byte_level_ids_equal_the_tokenizers_library(docs):
     tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     for row in docs.select("doc_id", token_bytes("text", RANKS).alias("ids")).collect():
         expected = tokenizer.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids + [0]
         assert np.frombuffer(row.ids, "<u4").tolist() == expected
