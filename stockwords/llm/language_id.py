@@ -3,7 +3,7 @@
 One Bloom filter per language, stored bit-sliced: position p holds a mask with
 the bit of every language whose filter has p set.  Reading an n-gram's few
 positions and taking the AND of their masks gives all languages that have the
-n-gram at once.  A text's n-grams found per language are counted, the count
+n-gram at once; a mask has as many 64-bit words as the languages need.  A text's n-grams found per language are counted, the count
 expected from false positives is taken off, and the largest remaining share
 decides.
 
@@ -27,7 +27,6 @@ UNKNOWN = "und"
 N = 4
 SLOTS = 1 << 20
 PROBES = 3
-MAX_LANGUAGES = 64
 DOCS_PER_LANGUAGE = 2000
 MIN_SHARE = 0.01
 BLOCK = 1 << 20
@@ -63,26 +62,29 @@ def slots(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageFilters:
-    """``masks[p]`` has bit i set if the filter of ``languages[i]`` has position p set."""
+    """``masks[i // b, p]`` has bit i % b set if the filter of ``languages[i]`` has position p set; b is the width of a mask word."""
 
     languages: list[str]
     masks: np.ndarray
 
+    def counts(self, masks: np.ndarray) -> np.ndarray:
+        """Per language, how many of the masks have its bit."""
+        width = masks.dtype.itemsize * 8
+        return np.array([np.count_nonzero(masks[i // width] & masks.dtype.type(1 << i % width)) for i in range(len(self.languages))])
+
     def shares(self, text: str) -> np.ndarray:
         """Per language, the share of n-grams it has, corrected for false positives."""
         found, total = np.zeros(len(self.languages)), 0
         for hashes in grams(text):
             at = slots(hashes)
-            both = np.bitwise_and.reduce([self.masks[at[:, i]] for i in range(PROBES)])
-            found += [np.count_nonzero(both & self.masks.dtype.type(1 << i)) for i in range(len(self.languages))]
+            found += self.counts(np.bitwise_and.reduce([self.masks[:, at[:, i]] for i in range(PROBES)]))
             total += len(hashes)
         chance = self.false_positives()
         return np.clip((found / total - chance) / (1 - chance), 0, 1)
 
     def false_positives(self) -> np.ndarray:
         if not hasattr(self, "_chance"):
-            fill = [np.count_nonzero(self.masks & self.masks.dtype.type(1 << i)) / SLOTS for i in range(len(self.languages))]
-            self._chance = np.minimum(np.array(fill) ** PROBES, 0.999)
+            self._chance = np.minimum((self.counts(self.masks) / SLOTS) ** PROBES, 0.999)
         return self._chance
 
     def predict(self, text: Column | str) -> Column:
@@ -109,14 +111,15 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     """Learn filters from about ``docs_per_language`` documents per language.
 
     Each row's hash decides whether it is in the sample, so sampling moves no
-    data.  Rows without a language are left out; of more than 64 languages the
-    most frequent are kept.  Counting and filter positions are distributed; the
-    driver receives one mask for each position that is set, at most ``SLOTS``.
+    data.  Rows without a language are left out.  Counting and filter positions
+    are distributed; the driver receives one mask word for each position that is
+    set, at most ``SLOTS`` for every 64 languages.
     """
     known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                             F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30)).alias("draw")).where("lang is not null")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = known.groupBy("lang").count().collect()
     languages = sorted(row["lang"] for row in counts)
+    numbers = {lang: i for i, lang in enumerate(languages)}
     shares = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], docs_per_language / row["count"])))
     sample = known.where(F.col("draw") < F.try_element_at(shares, "lang") * (1 << 30)) if counts else known
 
@@ -124,21 +127,21 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 found = np.unique(np.concatenate([np.empty(0, np.uint64), *grams(text or "")]))
-                bit = np.full(len(found), languages.index(lang), np.int32)
+                bit = np.full(len(found), numbers[lang], np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(bit), pa.array(found.view(np.int64))], ["language", "gram"])
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = slots(batch.column("gram").to_numpy().view(np.uint64)).ravel()
-            mask = np.repeat(np.left_shift(1, batch.column("language").to_numpy().astype(np.int64)), PROBES)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(mask)], ["slot", "mask"])
+            word, bit = np.divmod(np.repeat(batch.column("language").to_numpy().astype(np.int64), PROBES), 64)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(word), pa.array(np.left_shift(1, bit))], ["slot", "word", "mask"])
 
     sampled = {row["lang"]: min(row["count"], docs_per_language) for row in counts}
     least = F.lit([MIN_SHARE * sampled[lang] for lang in languages] or [0.0])
     kept = (sample.select("lang", "text").mapInArrow(distinct_grams, "language int, gram long")
             .groupBy("language", "gram").count().where(F.col("count") >= F.get(least, F.col("language"))))
-    rows = kept.mapInArrow(positions, "slot long, mask long").groupBy("slot").agg(F.expr("bit_or(mask)").alias("mask")).toArrow()
-    masks = np.zeros(SLOTS, np.int64)
-    masks[rows.column("slot").to_numpy()] = rows.column("mask").to_numpy()
-    width = next(w for w in (8, 16, 32, 64) if len(languages) <= w)
+    rows = kept.mapInArrow(positions, "slot long, word long, mask long").groupBy("slot", "word").agg(F.expr("bit_or(mask)").alias("mask")).toArrow()
+    masks = np.zeros((max(1, -(-len(languages) // 64)), SLOTS), np.int64)
+    masks[rows.column("word").to_numpy(), rows.column("slot").to_numpy()] = rows.column("mask").to_numpy()
+    width = next((w for w in (8, 16, 32) if len(languages) <= w), 64)
     return LanguageFilters(languages, masks.view(np.uint64).astype(f"u{width // 8}"))

@@ -35,6 +35,13 @@ def test_languages_of_unseen_texts(spark):
     assert all(r.f.lang == r.expected and 0 <= r.f.score <= 1 for r in found)
 
 
+def test_more_languages_than_one_mask_word_holds(spark):
+    own = {f"l{i:03}": " ".join(chr(0x4E00 + 40 * i + j) * 3 for j in range(40)) for i in range(150)}
+    docs = spark.createDataFrame([(lang, text) for lang, text in own.items() for _ in range(2)], "lang string, text string")
+    found = docs.select("lang", language_id.fit(docs).predict("text")["lang"].alias("found")).collect()
+    assert {r.lang for r in found} == set(own) and all(r.lang == r.found for r in found)
+
+
 def test_without_labelled_rows_no_language_is_known(spark):
     filters = language_id.fit(spark.createDataFrame([], "lang string, text string"))
     assert spark.createDataFrame([("abc",)], "text string").select(filters.predict("text")["lang"]).first()[0] == "und"
