@@ -15,11 +15,22 @@ from stockwords.sources.storage import hadoop_fs, scratch_path
 from stockwords.sources.tables import read_table
 
 
+LEAST_LANGUAGE_SHARE = 0.05  # of a text's n-grams; random letters reach 0.03, real texts with much junk 0.4
+
+
 def drop_without_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in which a language is recognised; null or letterless texts go."""
+    """Keep documents in which a language is recognised; null or letterless texts go.
+
+    Texts with fewer letters than an n-gram are too short to judge and stay.  If
+    no document has a language label, all texts with letters stay.
+    """
     filters = language_id.fit(docs)
-    return docs.withColumn("_found", filters.predict("text")["lang"]).where(
-        F.col("_found") != language_id.UNKNOWN).drop("_found")
+    letters = F.regexp_count("text", F.lit(r"\p{L}"))
+    if not filters.languages:
+        return docs.where(letters > 0)
+    return docs.withColumn("_found", filters.predict("text")).where(
+        (F.col("_found.lang") != language_id.UNKNOWN)
+        & ((F.col("_found.score") >= LEAST_LANGUAGE_SHARE) | (letters < language_id.N))).drop("_found")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -146,3 +146,13 @@ def test_pipeline_drops_copies_and_letterless_texts_and_packs_the_rest(spark, tm
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == {0, 1, 5}
+
+
+def test_language_stage_drops_foreign_texts_and_keeps_short_and_unlabelled_ones(spark):
+    foreign = "это текст на другом языке о погоде и людях"
+    rows = [(i, sentence("aa", 40), "aa") for i in range(30)] + [(30, foreign, None), (31, "ka", None), (32, "12", None), (33, "tokami", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.drop_without_language(spark, docs, "").collect()}
+    assert kept == {*range(30), 31, 33}
+    unlabelled = docs.withColumn("lang", language_id.F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.drop_without_language(spark, unlabelled, "").collect()} == {*range(32), 33}
