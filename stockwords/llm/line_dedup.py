@@ -1,123 +1,160 @@
-"""Removing runs of lines that repeat earlier text, found by winnowing.
-
-A run of lines counts when it holds at least ``min_words`` words.  For each line
-of a text, take the shortest stretch from it on that holds so many words, and
-select the line of smallest hash in it.  Any shared run holds a whole stretch,
-so both texts select the same line there: the selection is a fingerprint that is
-guaranteed to meet.  A selected line that is long enough alone stands for itself,
-a shorter one for its stretch.
-
-Each fingerprint is compared with its first occurrence in the corpus, by document
-id and then position, not with every other one, so a line that a third of the
-documents share costs one row for each.  The match is extended both ways line by
-line.  Only neighbours that together stay below ``min_words`` words need to travel
-with a selected line: beyond them the run has another selected line.  Matched
-lines are deleted at the later place.  A line is only ever deleted for an equal
-one at an earlier place, so one copy of everything stays.
-
-Lines are compared without surrounding white space.  Blank lines are neither
+"""Removing runs of lines, and passages within lines, that repeat earlier text.
+
+A run of whole lines counts when it holds at least ``min_words`` words.  Lines
+are also cut into pieces, at those ends of sentences that the last letter selects
+and, where none comes for long, behind words that their hash selects.  So equal passages have equal pieces,
+whatever stands around them, and a run of pieces counts from ``PASSAGE_WORDS``
+words on.
+
+For each line or piece, the shortest stretch that begins with it and holds so many
+words is hashed, and one that ends with it if no other does.  A shared run is covered by such stretches.  Each is
+compared with its first occurrence in the corpus, by document id and then
+position, not with every other one, so a line that a third of the documents share
+costs one row for each.  Repeats are deleted at the later place.  A piece is only
+ever deleted for an equal one at an earlier place, so one copy of everything
+stays.
+
+Text is compared without surrounding white space.  Blank lines are neither
 compared nor deleted.  Runs with fewer words stay, as short lines recur by chance.
-A passage that repeats inside lines which differ around it is not found.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwords.sources.storage import ensure_checkpoint_dir
 
 MIN_WORDS = 8
-NEIGHBOUR = pa.struct([("line", pa.int32()), ("hash", pa.int64())])
-FINGERPRINT = {"hash": pa.int64(), "line": pa.int32(), "before": pa.list_(NEIGHBOUR), "after": pa.list_(NEIGHBOUR)}
-FINGERPRINT_SQL = "hash long, line int, before array<struct<line int, hash long>>, after array<struct<line int, hash long>>"
-
-
-def _hash(data: str | bytes) -> int:
-    return xxhash.xxh64_intdigest(data) - (1 << 63)
-
-
-def fingerprints(text: str | None, min_words: int = MIN_WORDS) -> list[tuple]:
-    """(hash, line, before, after) of each selected line; neighbours are (line, hash), nearest first."""
-    filled = [(i, line) for i, line in enumerate(map(str.strip, (text or "").split("\n"))) if line]
-    lines = [(i, _hash(line)) for i, line in filled]
-    total = np.cumsum([0] + [len(line.split()) for _, line in filled])
-    ends = np.searchsorted(total, total[:-1] + min_words).tolist()  # one past the last line of each stretch
-    total = total.tolist() + [float("inf")]
-    found = {}
-    for i, end in enumerate(ends):
-        if end > len(lines):
-            break
-        at = min(range(i, end), key=lambda j: lines[j][1])
-        alone = total[at + 1] - total[at] >= min_words
-        found[lines[at][1] if alone else _hash(np.array([h for _, h in lines[i:end]]).tobytes()), at] = None
-    result = []
-    for key, at in found:
-        first, last = at, at + 1
-        while first and total[at] - total[first - 1] < min_words:
-            first -= 1
-        while total[last + 1] - total[at + 1] < min_words:
-            last += 1
-        result.append((key, lines[at][0], lines[first:at][::-1], lines[at + 1:last]))
-    return result
-
-
-def _equal_lines(mine: str, other: str) -> Column:
-    """Numbers of the leading lines of ``mine`` that equal those of ``other``."""
-    same = F.zip_with(mine, other, lambda a, b: a["hash"].eqNullSafe(b["hash"]))
-    n = F.coalesce(F.nullif(F.array_position(same, False), F.lit(0)) - 1, F.size(same)).cast("int")
-    return F.slice(F.col(mine)["line"], F.lit(1), n)
-
-
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   min_words: int = MIN_WORDS) -> DataFrame:
-    """``_id, removed``: for each document with repeated runs, the numbers of their lines (from 0).
+PASSAGE_WORDS = 16
+LONG_PIECE = 32  # words; longer pieces are cut further, into pieces of 12 on average
+# Only some letters, so that pieces hold a few sentences and their number stays low.
+SENTENCE_GAP = re.compile(r" (?<=[agmsyéo][.!?] )")
+STRETCH = {"hash": np.int64, "start": np.int32, "end": np.int32}
+
+
+def pieces(line: str) -> list[str]:
+    """The pieces of a line; joined with spaces they are the line again."""
+    found = []
+    for sentence in SENTENCE_GAP.split(line):
+        if sentence.count(" ") < LONG_PIECE:
+            found.append(sentence)
+            continue
+        words, start = sentence.split(" "), 0
+        for i, word in enumerate(words, 1):
+            if i == len(words) or zlib.crc32(word.encode("utf-8", "replace")) % 12 == 0:
+                found.append(" ".join(words[start:i]))
+                start = i
+    return found
+
+
+def stretches(units: list[tuple], least: int, seed: int, below: float = np.inf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end) of the shortest stretches of ``least`` words from each unit on, and up to each unit where none of them ends.
+
+    Units are (start, end, hash, words), in order.  Stretches of ``below`` words or more are left out.
+    """
+    n = len(units)
+    if sum(unit[3] for unit in units) < least:
+        return tuple(np.empty(0, np.int64) for _ in range(3))
+    first, last, hashes, words = (np.array(column, kind) for column, kind in zip(zip(*units), (np.int64, np.int64, np.uint64, np.int64)))
+    total = np.append(0, np.cumsum(words))
+    ends = np.searchsorted(total, total[:-1] + least)
+    starts = np.searchsorted(total, total[1:] - least, "right") - 1
+    starts[ends[ends <= n] - 1] = -1
+    a = np.concatenate([np.flatnonzero(ends <= n), starts[starts >= 0]])
+    b = np.concatenate([ends[ends <= n], np.flatnonzero(starts >= 0) + 1])
+    short = total[b] - total[a] < below
+    a, b = a[short], b[short]
+    data = hashes.tobytes()
+    keys = [xxhash.xxh64_intdigest(data[8 * i:8 * j], seed) for i, j in zip(a.tolist(), b.tolist())]
+    return np.array(keys, np.uint64).view(np.int64), first[a], last[b - 1]
+
+
+def fingerprints(text: str | None, min_words: int = MIN_WORDS) -> list[np.ndarray]:
+    """Hash, first piece and end piece of every stretch to compare, as three arrays."""
+    lines, parts, at = [], [], 0
+    for line in (text or "").split("\n"):
+        own = pieces(line)
+        if filled := line.strip():
+            words, key = len(filled.split()), xxhash.xxh64_intdigest(filled)
+            lines.append((at, at + len(own), key, words))
+            if len(own) == 1:
+                parts.append((at, at + 1, key, words))
+            else:
+                parts.extend((i, i + 1, xxhash.xxh64_intdigest(piece), len(piece.split()))
+                             for i, piece in enumerate(map(str.strip, own), at) if piece)
+        at += len(own)
+    passage = max(min_words, PASSAGE_WORDS)
+    # Equal lines have equal pieces, so runs of lines as long as a passage are found by those.
+    found = stretches(lines, min_words, 0, passage), stretches(parts, passage, 1)
+    return [np.concatenate(columns) for columns in zip(*found)]
+
+
+def cut(text: str, ranges: list[dict]) -> tuple[str, list[int]]:
+    """``text`` without the pieces in ``ranges``, and the numbers of the lines of which nothing stays."""
+    gone = {i for r in ranges for i in range(r["start"], r["end"])}
+    kept, removed, at = [], [], 0
+    for number, line in enumerate(text.split("\n")):
+        own = pieces(line)
+        left = [piece for i, piece in enumerate(own, at) if i not in gone]
+        at += len(own)
+        if len(left) == len(own) or not line.strip():
+            kept.append(line)
+        elif any(map(str.strip, left)):
+            kept.append(" ".join(left))
+        else:
+            removed.append(number)
+    return "\n".join(kept), removed
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      min_words: int = MIN_WORDS) -> DataFrame:
+    """``_id, ranges``: for each document with repeats, the ranges of pieces (from 0) they take.
 
     Rows that share an id count as one document, those without an id too.
     """
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprints(text, min_words) for text in batch.column(1).to_pylist()]
-            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), list(map(len, found)))))
-            columns = list(zip(*(row for rows in found for row in rows))) or [()] * len(FINGERPRINT)
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns, FINGERPRINT.values())], ["_id", *FINGERPRINT])
+            if found:
+                ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(rows[0]) for rows in found])))
+                columns = [pa.array(np.concatenate(c).astype(t)) for c, t in zip(zip(*found), STRETCH.values())]
+                yield pa.RecordBatch.from_arrays([ids, *columns], ["_id", *STRETCH])
 
     ensure_checkpoint_dir(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
-    lines = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInArrow(
-        select, f"_id {id_type}, {FINGERPRINT_SQL}")
+    found = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInArrow(
+        select, f"_id {id_type}, hash long, start int, end int").checkpoint()  # read twice; hashing costs more than storing
     # Checkpointed, so that the join reads it through a shuffle of its own and can split a frequent line's rows.
-    first = (lines.groupBy("hash").agg(F.min(F.struct("_id", "line", "before", "after")).alias("first"),
-                                       F.count("*").alias("n")).where("n > 1").drop("n").checkpoint())
-    later = lines.join(first, "hash").where(~F.struct("_id", "line").eqNullSafe(F.struct("first._id", "first.line")))
-    later = later.select("*", F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after"))
-    removed = F.concat(F.array("line"), _equal_lines("before", "first_before"), _equal_lines("after", "first_after"))
-    return later.select("_id", F.explode(removed).alias("line")).groupBy("_id").agg(F.sort_array(F.collect_set("line")).alias("removed"))
+    first = (found.groupBy("hash").agg(F.min(F.struct("_id", "start")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").drop("n").checkpoint())
+    later = found.join(first, "hash").where(~F.struct("_id", "start").eqNullSafe(F.col("first")))
+    return later.groupBy("_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with ``text_col`` freed of repeated runs, and ``removed_lines``: their numbers.
+    """``docs`` with ``text_col`` freed of repeated text, and ``removed_lines``: the lines of which nothing stays.
 
     Every row stays, with an empty text if all of its lines repeat; null texts
     stay null.  A column that is already called removed_lines is replaced.
     """
-    @F.arrow_udf("string")
-    def remaining(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        def cut(text: str, gone: list[int]) -> str:
-            gone = set(gone)
-            return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-
-        return pa.array((cut(t, r) if t and r else t for t, r in zip(texts.to_pylist(), removed.to_pylist())), pa.string())
+    @F.pandas_udf("text string, removed array<int>")
+    def remaining(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+        rows = [cut(t, r) if t and r is not None else (t, []) for t, r in zip(texts, ranges)]
+        return pd.DataFrame(rows, columns=["text", "removed"])
 
-    repeats = repeated_lines(docs, id_col, text_col, min_words)
+    repeats = repeated_passages(docs, id_col, text_col, min_words)
     others = [c for c in docs.columns if c not in (text_col, "removed_lines")]
     joined = docs.join(repeats, docs[id_col].eqNullSafe(repeats["_id"]), "left")
-    columns = {c: docs[c] for c in others} | {text_col: remaining(docs[text_col], repeats["removed"])}
-    return joined.select(*(columns[c].alias(c) for c in docs.columns if c in columns),
-                         F.coalesce(repeats["removed"], F.array().cast("array<int>")).alias("removed_lines"))
+    found = joined.select(*(docs[c].alias(f"_{i}") for i, c in enumerate(others)), remaining(docs[text_col], repeats["ranges"]).alias("_left"))
+    columns = {c: F.col(f"_{i}") for i, c in enumerate(others)} | {text_col: F.col("_left.text")}
+    return found.select(*(columns[c].alias(c) for c in docs.columns if c in columns), F.col("_left.removed").alias("removed_lines"))

@@ -90,6 +90,15 @@ def test_repeated_runs_are_removed_and_one_copy_stays(spark):
     assert found[10].text == "zz\nold" and found[4].text == texts[4]
 
 
+def test_passages_inside_differing_lines_are_removed(spark):
+    passage, stream = " ".join(f"{text(9)} day." for _ in range(6)), text(120)
+    texts = [f"{text(5)} say. {passage} {text(7)}", f"A new day. {passage} The end.", f"{text(30)} {stream}", f"{text(12)} {stream} {text(20)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert [found[i].text for i in (0, 1, 2)] == [texts[0], "A new day. The end.", texts[2]]
+    assert len(found[3].text.split()) < 100 and not any(r.removed_lines for r in found.values())
+
+
 def test_sketches_follow_the_next_document(spark):
     texts = {3: text(400), None: "no id", 9: None, 20: text(30), 21: "", 40: text(5000), 41: "x"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
