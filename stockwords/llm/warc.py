@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import datetime
+import hashlib
 import re
 import uuid
 import zlib
@@ -68,7 +69,11 @@ def headers(data: bytes) -> dict[str, str]:
 
 
 def parse(content: bytes) -> tuple:
-    """The values of ``RECORD`` for one decoded record."""
+    """The values of ``RECORD`` for one decoded record.
+
+    Length and digest are those of the payload as read; only revisits, which have
+    none, take them from the headers.
+    """
     head, _, rest = content.partition(b"\r\n\r\n")
     fields = headers(head)
     block = rest[:int(fields["content-length"])]
@@ -77,10 +82,12 @@ def parse(content: bytes) -> tuple:
         http, _, payload = block.partition(b"\r\n\r\n")
         length = int(headers(http).get("content-length", len(payload)))
     revisit = fields["warc-type"] == "revisit"
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    if not revisit:
+        length, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
     strip = lambda value: value and value.strip("<>")
     return (strip(fields.get("warc-record-id")), fields["warc-type"], strip(fields.get("warc-refers-to")),
-            fields.get("warc-target-uri"), fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-            length, None if revisit else payload)
+            fields.get("warc-target-uri"), digest, length, None if revisit else payload)
 
 
 def next_record(file: BlockReader, start: int, end: int) -> int | None:

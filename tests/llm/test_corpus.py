@@ -139,6 +139,13 @@ def test_archives_read_back_from_any_split(spark, tmp_path, split):
     assert all(gzip.open(p).read(5) == b"WARC/" for p in (tmp_path / "warc").iterdir())
 
 
+def test_length_and_digest_are_those_of_the_payload_read():
+    row = {"record_id": "urn:page:1", "refers_to": None, "uri": "http://x.example/", "payload": b"<p>shortened",
+           "payload_bytes": 20, "payload_sha1": "00" * 20}  # made-up headers that disagree with the payload
+    found = warc.parse(gzip.decompress(warc.record(row, "2020-01-01T00:00:00Z")))
+    assert found[4:] == (base64.b32encode(hashlib.sha1(b"<p>shortened").digest()).decode(), 12, b"<p>shortened")
+
+
 def test_pipeline_drops_copies_and_letterless_texts_and_packs_the_rest(spark, tmp_path):
     texts = [sentence("aa", 60), sentence("bb", 80), sentence("cc", 50)]
     rows = [(0, texts[0]), (1, texts[1]), (2, texts[0]), (3, None), (4, "12345"), (5, texts[2])]
