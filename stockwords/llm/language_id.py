@@ -18,11 +18,12 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwords.llm.batches import in_slices, strings
+
 UNKNOWN = "und"
 N = 4
 SLOTS = 1 << 20
@@ -99,32 +100,34 @@ class LanguageFilters:
             shares = self.shares(text)
             return self.languages[int(shares.argmax())], float(shares.max())
 
-        @F.pandas_udf("lang string, score double")
-        def language(texts: pd.Series) -> pd.DataFrame:
-            return pd.DataFrame(map(one, texts), columns=["lang", "score"])
+        def language(texts: pa.Array) -> pa.Array:
+            found = [one(t) for t in strings(texts)]
+            return pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()),
+                                               pa.array([score for _, score in found], pa.float64())], ["lang", "score"])
 
-        return language(text)
+        return F.arrow_udf(language, "lang string, score double")(text)
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
         docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageFilters:
     """Learn filters from about ``docs_per_language`` documents per language.
 
-    Each row's hash decides whether it is in the sample, so sampling moves no
-    data.  Rows without a language are left out.  Counting and filter positions
+    The hash of text and language alone decides whether a row is in the sample,
+    so sampling moves no data and no other column has a say.  Copies of a text
+    count once.  Rows without a language are left out.  Counting and filter positions
     are distributed; the driver receives one mask word for each position that is
     set, at most ``SLOTS`` for every 64 languages.
     """
     known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
-                            F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30)).alias("draw")).where("lang is not null")
+                            F.pmod(F.xxhash64(text_col, lang_col), F.lit(1 << 30)).alias("draw")).where("lang is not null")
     counts = known.groupBy("lang").count().collect()
     languages = sorted(row["lang"] for row in counts)
     numbers = {lang: i for i, lang in enumerate(languages)}
     shares = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], docs_per_language / row["count"])))
-    sample = known.where(F.col("draw") < F.try_element_at(shares, "lang") * (1 << 30)) if counts else known
+    sample = (known.where(F.col("draw") < F.try_element_at(shares, "lang") * (1 << 30)) if counts else known).select("lang", "text").distinct()
 
     def distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 found = np.unique(np.concatenate([np.empty(0, np.uint64), *grams(text or "")]))
                 bit = np.full(len(found), numbers[lang], np.int32)
@@ -138,7 +141,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
 
     sampled = {row["lang"]: min(row["count"], docs_per_language) for row in counts}
     least = F.lit([MIN_SHARE * sampled[lang] for lang in languages] or [0.0])
-    kept = (sample.select("lang", "text").mapInArrow(distinct_grams, "language int, gram long")
+    kept = (sample.mapInArrow(distinct_grams, "language int, gram long")
             .groupBy("language", "gram").count().where(F.col("count") >= F.get(least, F.col("language"))))
     rows = kept.mapInArrow(positions, "slot long, word long, mask long").groupBy("slot", "word").agg(F.expr("bit_or(mask)").alias("mask")).toArrow()
     masks = np.zeros((max(1, -(-len(languages) // 64)), SLOTS), np.int64)

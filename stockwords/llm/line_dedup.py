@@ -1,21 +1,25 @@
 """Removing runs of lines, and passages within lines, that repeat earlier text.
 
-A run of whole lines counts when it holds at least ``min_words`` words.  Lines
-are also cut into pieces, at those ends of sentences that the last letter selects
-and, where none comes for long, behind words that their hash selects.  So equal passages have equal pieces,
-whatever stands around them, and a run of pieces counts from ``PASSAGE_WORDS``
-words on.
-
-For each line or piece, the shortest stretch that begins with it and holds so many
-words is hashed, and one that ends with it if no other does.  A shared run is covered by such stretches.  Each is
-compared with its first occurrence in the corpus, by document id and then
-position, not with every other one, so a line that a third of the documents share
-costs one row for each.  Repeats are deleted at the later place.  A piece is only
-ever deleted for an equal one at an earlier place, so one copy of everything
-stays.
-
-Text is compared without surrounding white space.  Blank lines are neither
-compared nor deleted.  Runs with fewer words stay, as short lines recur by chance.
+Lines are cut into pieces: at some ends of sentences and, where none comes for
+long, behind words that their hash selects.  So equal passages have equal pieces,
+whatever stands around them.  The method is winnowing over these pieces:
+
+1. From each piece on, the shortest stretch of at least ``PASSAGE_WORDS`` words is
+   hashed.  Of every two neighbouring stretches the one of smaller hash is its
+   window's fingerprint, so a shared passage that holds two stretches always shares
+   a fingerprint.  A stretch of whole lines needs only ``min_words`` words; each
+   one is a window of its own, so no repeated run of lines is missed.
+2. Fingerprints are joined with their first occurrence in the corpus, by document
+   id and then position, not with every other one, so a line that a third of the
+   documents share costs one row for each.
+3. The match is extended both ways, piece by piece, over the pieces that stand next
+   to the two stretches; neighbouring fingerprints cover what lies further on.
+4. The later run is deleted.  A piece is only ever deleted for an equal one at an
+   earlier place, so one copy of everything stays.
+
+A character of a script without spaces, such as Han, counts as a word.  Text is
+compared without surrounding white space.  Blank lines are neither compared nor
+deleted.  Runs with fewer words stay, as short lines recur by chance.
 """
 
 from __future__ import annotations
@@ -23,79 +27,148 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwords.sources.storage import ensure_checkpoint_dir
+from stockwords.llm.batches import in_slices
+from stockwords.sources.storage import scratch_path
 
 MIN_WORDS = 8
 PASSAGE_WORDS = 16
-LONG_PIECE = 32  # words; longer pieces are cut further, into pieces of 12 on average
+LONG_PIECE = 20  # words; longer pieces are cut further, into pieces of 8 on average
+# Thai to Lao, Burmese, Khmer, Japanese syllables and Han: scripts that write no spaces between words.
+UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U0003ffff"
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
+WORD = re.compile(f"[{UNSPACED}]|[^\\s{UNSPACED}]+")
 # Only some letters, so that pieces hold a few sentences and their number stays low.
-SENTENCE_GAP = re.compile(r" (?<=[agmsyéo][.!?] )")
-STRETCH = {"hash": np.int64, "start": np.int32, "end": np.int32}
+SENTENCE_END = re.compile("[agmsyéo][.!?] |[。！？]")
+FINGERPRINT = {"hash": pa.int64(), "start": pa.int32(), "end": pa.int32(), "before": pa.int64(), "after": pa.int64(), "behind": pa.int64()}
+FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
+
+
+def count_words(text: str) -> int:
+    return sum(1 for _ in WORD.finditer(text)) if HAS_UNSPACED.search(text) else len(text.split())
+
+
+@lru_cache(1 << 16)
+def ends_piece(word: str) -> bool:
+    """Whether long pieces are cut behind ``word``."""
+    return zlib.crc32(word.encode("utf-8", "surrogatepass")) % 8 == 0
 
 
 def pieces(line: str) -> list[str]:
-    """The pieces of a line; joined with spaces they are the line again."""
-    found = []
-    for sentence in SENTENCE_GAP.split(line):
-        if sentence.count(" ") < LONG_PIECE:
-            found.append(sentence)
-            continue
-        words, start = sentence.split(" "), 0
-        for i, word in enumerate(words, 1):
-            if i == len(words) or zlib.crc32(word.encode("utf-8", "replace")) % 12 == 0:
-                found.append(" ".join(words[start:i]))
-                start = i
+    """The pieces of a line, in order; together they are the line."""
+    found, start = [], 0
+    for end in [*(m.end() for m in SENTENCE_END.finditer(line)), len(line)]:
+        if end > start:
+            sentence = line[start:end]
+            found.extend(parts(sentence) if len(sentence) > LONG_PIECE else [sentence])
+            start = end
     return found
 
 
-def stretches(units: list[tuple], least: int, seed: int, below: float = np.inf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, start, end) of the shortest stretches of ``least`` words from each unit on, and up to each unit where none of them ends.
-
-    Units are (start, end, hash, words), in order.  Stretches of ``below`` words or more are left out.
+def parts(sentence: str) -> list[str]:
+    """A sentence, cut behind selected words if it is long."""
+    if HAS_UNSPACED.search(sentence):
+        ends = [(m[0], m.end()) for m in WORD.finditer(sentence)]
+        if len(ends) <= LONG_PIECE:
+            return [sentence]
+        cuts = [end for word, end in ends if ends_piece(word)]
+        cuts = [0, *cuts, len(sentence)]
+        return [sentence[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
+    if sentence.count(" ") < LONG_PIECE:
+        return [sentence]
+    found, words, start = [], sentence.split(" "), 0
+    for i, word in enumerate(words[:-1], 1):
+        if ends_piece(word):
+            found.append(" ".join(words[start:i]) + " ")
+            start = i
+    return [*found, " ".join(words[start:])]
+
+
+def fingerprints(texts: list[str | None], min_words: int = MIN_WORDS) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each fingerprint the number of its text, and the columns of ``FINGERPRINT``.
+
+    ``start`` and ``end`` count the pieces that aren't blank.  ``before``, ``after``
+    and ``behind`` are hashes of the pieces around the stretch, 0 where there is none.
+    """
+    hashes, words, first_piece, lines = [], [], [0], [0]
+    for text in texts:
+        for line in (text or "").split("\n"):
+            for piece in pieces(line):
+                if piece := piece.strip():
+                    hashes.append(xxhash.xxh64_intdigest(piece.encode("utf-8", "surrogatepass")) or 1)
+                    words.append(count_words(piece))
+            if len(hashes) > lines[-1]:
+                lines.append(len(hashes))
+        first_piece.append(len(hashes))
+    n = len(hashes)
+    total = np.append(0, np.cumsum(np.array(words, np.int64)))
+    text_of = np.repeat(np.arange(len(texts)), np.diff(first_piece))
+    own_start, own_end = np.array(first_piece)[text_of], np.array(first_piece)[text_of + 1]
+    keys = np.array(hashes, np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(keys * powers(FACTOR, n)))
+    unshift = powers(pow(FACTOR, -1, 1 << 64), n)
+
+    def key(start: np.ndarray, end: np.ndarray, salt: int) -> np.ndarray:
+        value = (sums[end] - sums[start]) * unshift[start] + np.uint64(salt)
+        value = (value ^ value >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        return value ^ value >> np.uint64(32)
+
+    lines = np.array(lines)
+    start, end = line_stretches(lines, total, own_start, own_end, min_words)
+    none = np.zeros(len(start), np.uint64)
+    runs = [key(start, end, 0), start, end, none, none, none]
+
+    start = np.arange(n)
+    end = np.searchsorted(total, total[:-1] + max(min_words, PASSAGE_WORDS))
+    start = start[end <= own_end]
+    end = end[start]
+    value = key(start, end, 1)
+    paired = text_of[start][1:] == text_of[start][:-1]
+    chosen = np.ones(len(start), bool)
+    # Of two neighbours one is chosen; a stretch goes if it is in windows and wins none of them.
+    loses_next = np.append(paired & (value[:-1] > value[1:]), False)[:len(start)]
+    loses_last = np.append(False, paired & (value[:-1] <= value[1:]))[:len(start)]
+    has_next, has_last = np.append(paired, False)[:len(start)], np.append(False, paired)[:len(start)]
+    chosen = ~((loses_next | ~has_next) & (loses_last | ~has_last) & (has_next | has_last))
+    start, end, value = start[chosen], end[chosen], value[chosen]
+    padded = np.append(keys, np.zeros(2, np.uint64))
+    around = [np.where(start > own_start[start], padded[start - 1], 0),
+              np.where(end < own_end[start], padded[end], 0),
+              np.where(end + 1 < own_end[start], padded[np.minimum(end + 1, n)], 0)]
+    columns = [np.concatenate(c) for c in zip(runs, [value, start, end, *around])]
+    at = text_of[columns[1]] if n else np.empty(0, np.int64)
+    columns[1:3] = (c - own_start[columns[1]] for c in columns[1:3]) if n else columns[1:3]
+    return at, columns
+
+
+def powers(factor: int, n: int) -> np.ndarray:
+    """``factor`` to the power of 0 to n - 1, modulo 2^64."""
+    steps = np.full(n, factor, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps)
+
+
+def line_stretches(lines, total, own_start, own_end, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest stretches of whole lines with ``least`` words from each line on, and up to each line where none of them ends.
+
+    ``lines`` holds the number of each line's first piece, and of the piece behind the last.
     """
-    n = len(units)
-    if sum(unit[3] for unit in units) < least:
-        return tuple(np.empty(0, np.int64) for _ in range(3))
-    first, last, hashes, words = (np.array(column, kind) for column, kind in zip(zip(*units), (np.int64, np.int64, np.uint64, np.int64)))
-    total = np.append(0, np.cumsum(words))
-    ends = np.searchsorted(total, total[:-1] + least)
-    starts = np.searchsorted(total, total[1:] - least, "right") - 1
-    starts[ends[ends <= n] - 1] = -1
-    a = np.concatenate([np.flatnonzero(ends <= n), starts[starts >= 0]])
-    b = np.concatenate([ends[ends <= n], np.flatnonzero(starts >= 0) + 1])
-    short = total[b] - total[a] < below
-    a, b = a[short], b[short]
-    data = hashes.tobytes()
-    keys = [xxhash.xxh64_intdigest(data[8 * i:8 * j], seed) for i, j in zip(a.tolist(), b.tolist())]
-    return np.array(keys, np.uint64).view(np.int64), first[a], last[b - 1]
-
-
-def fingerprints(text: str | None, min_words: int = MIN_WORDS) -> list[np.ndarray]:
-    """Hash, first piece and end piece of every stretch to compare, as three arrays."""
-    lines, parts, at = [], [], 0
-    for line in (text or "").split("\n"):
-        own = pieces(line)
-        if filled := line.strip():
-            words, key = len(filled.split()), xxhash.xxh64_intdigest(filled)
-            lines.append((at, at + len(own), key, words))
-            if len(own) == 1:
-                parts.append((at, at + 1, key, words))
-            else:
-                parts.extend((i, i + 1, xxhash.xxh64_intdigest(piece), len(piece.split()))
-                             for i, piece in enumerate(map(str.strip, own), at) if piece)
-        at += len(own)
-    passage = max(min_words, PASSAGE_WORDS)
-    # Equal lines have equal pieces, so runs of lines as long as a passage are found by those.
-    found = stretches(lines, min_words, 0, passage), stretches(parts, passage, 1)
-    return [np.concatenate(columns) for columns in zip(*found)]
+    at, count = total[lines], len(lines) - 1
+    ends = np.searchsorted(at, at[:-1] + least)
+    starts = np.searchsorted(at, at[1:] - least, "right") - 1
+    starts[ends[ends <= count] - 1] = -1
+    a = lines[np.concatenate([np.flatnonzero(ends <= count), starts[starts >= 0]])]
+    b = lines[np.concatenate([ends[ends <= count], np.flatnonzero(starts >= 0) + 1])]
+    # Texts follow each other in the arrays; no stretch may reach over the end of its own.
+    inside = b <= own_end[a] if len(a) else np.empty(0, bool)
+    return a[inside], b[inside]
 
 
 def cut(text: str, ranges: list[dict]) -> tuple[str, list[int]]:
@@ -103,13 +176,18 @@ def cut(text: str, ranges: list[dict]) -> tuple[str, list[int]]:
     gone = {i for r in ranges for i in range(r["start"], r["end"])}
     kept, removed, at = [], [], 0
     for number, line in enumerate(text.split("\n")):
-        own = pieces(line)
-        left = [piece for i, piece in enumerate(own, at) if i not in gone]
-        at += len(own)
-        if len(left) == len(own) or not line.strip():
+        left, lost = [], False
+        for piece in pieces(line):
+            filled = bool(piece.strip())
+            lost = filled and at in gone
+            if not lost:
+                left.append(piece)
+            at += filled
+        rest = "".join(left)
+        if rest == line:
             kept.append(line)
-        elif any(map(str.strip, left)):
-            kept.append(" ".join(left))
+        elif rest.strip():
+            kept.append(rest.rstrip() if lost else rest)
         else:
             removed.append(number)
     return "\n".join(kept), removed
@@ -117,27 +195,34 @@ def cut(text: str, ranges: list[dict]) -> tuple[str, list[int]]:
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_words: int = MIN_WORDS) -> DataFrame:
-    """``_id, ranges``: for each document with repeats, the ranges of pieces (from 0) they take.
+    """``_id, _sum, ranges``: the ranges of pieces, blank ones not counted, that repeat earlier text.
 
-    Rows that share an id count as one document, those without an id too.
+    ``_sum`` is xxhash64 of the text, so rows that share an id but not a text are
+    documents of their own.  Rows equal in both count as one document.
     """
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [fingerprints(text, min_words) for text in batch.column(1).to_pylist()]
-            if found:
-                ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(rows[0]) for rows in found])))
-                columns = [pa.array(np.concatenate(c).astype(t)) for c, t in zip(zip(*found), STRETCH.values())]
-                yield pa.RecordBatch.from_arrays([ids, *columns], ["_id", *STRETCH])
-
-    ensure_checkpoint_dir(docs.sparkSession)
-    id_type = docs.schema[id_col].dataType.simpleString()
-    found = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInArrow(
-        select, f"_id {id_type}, hash long, start int, end int").checkpoint()  # read twice; hashing costs more than storing
-    # Checkpointed, so that the join reads it through a shuffle of its own and can split a frequent line's rows.
-    first = (found.groupBy("hash").agg(F.min(F.struct("_id", "start")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n").checkpoint())
-    later = found.join(first, "hash").where(~F.struct("_id", "start").eqNullSafe(F.col("first")))
-    return later.groupBy("_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+        for batch in in_slices(batches):
+            at, columns = fingerprints(batch.column(2).to_pylist(), min_words)
+            at = pa.array(at)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(at), batch.column(1).take(at),
+                 *(pa.array(c.view(np.int64)).cast(t) for c, t in zip(columns, FINGERPRINT.values()))],
+                ["_id", "_sum", *FINGERPRINT])
+
+    spark, id_type = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
+    path = scratch_path(spark, "fingerprints")  # read twice; hashing costs more than storing
+    docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_sum"), F.col(text_col).alias("_text")).mapInArrow(
+        select, f"_id {id_type}, _sum long, hash long, start int, end int, before long, after long, behind long").write.parquet(path)
+    found = spark.read.parquet(path)
+    place = F.struct("_id", "_sum", "start")
+    first = (found.groupBy("hash").agg(F.min(F.struct("_id", "_sum", "start", "before", "after", "behind")).alias("first"),
+                                       F.count("*").alias("n")).where("n > 1").drop("n"))
+    later = found.join(first, "hash").where(~place.eqNullSafe(F.struct("first._id", "first._sum", "first.start")))
+    same = lambda column: (F.col(column) == F.col(f"first.{column}")) & (F.col(column) != 0)
+    left = F.when(same("before"), 1).otherwise(0)
+    right = F.when(same("after") & same("behind"), 2).when(same("after"), 1).otherwise(0)
+    return later.groupBy("_id", "_sum").agg(F.collect_set(F.struct(
+        (F.col("start") - left).alias("start"), (F.col("end") + right).alias("end"))).alias("ranges"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -147,14 +232,20 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Every row stays, with an empty text if all of its lines repeat; null texts
     stay null.  A column that is already called removed_lines is replaced.
     """
-    @F.pandas_udf("text string, removed array<int>")
-    def remaining(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-        rows = [cut(t, r) if t and r is not None else (t, []) for t, r in zip(texts, ranges)]
-        return pd.DataFrame(rows, columns=["text", "removed"])
-
+    def remaining(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        slices = []
+        for start in range(0, len(texts), 256):
+            rows = zip(texts.slice(start, 256).to_pylist(), ranges.slice(start, 256).to_pylist())
+            found = [cut(t, r) if t and r is not None else (t, []) for t, r in rows]
+            slices.append(pa.StructArray.from_arrays(
+                [pa.array([t for t, _ in found], pa.string()), pa.array([r for _, r in found], pa.list_(pa.int32()))],
+                ["text", "removed"]))
+        return pa.concat_arrays(slices)
+
+    left = F.arrow_udf(remaining, "text string, removed array<int>")
     repeats = repeated_passages(docs, id_col, text_col, min_words)
     others = [c for c in docs.columns if c not in (text_col, "removed_lines")]
-    joined = docs.join(repeats, docs[id_col].eqNullSafe(repeats["_id"]), "left")
-    found = joined.select(*(docs[c].alias(f"_{i}") for i, c in enumerate(others)), remaining(docs[text_col], repeats["ranges"]).alias("_left"))
+    joined = docs.join(repeats, docs[id_col].eqNullSafe(repeats["_id"]) & (F.xxhash64(docs[text_col]) == repeats["_sum"]), "left")
+    found = joined.select(*(docs[c].alias(f"_{i}") for i, c in enumerate(others)), left(docs[text_col], repeats["ranges"]).alias("_left"))
     columns = {c: F.col(f"_{i}") for i, c in enumerate(others)} | {text_col: F.col("_left.text")}
     return found.select(*(columns[c].alias(c) for c in docs.columns if c in columns), F.col("_left.removed").alias("removed_lines"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwords.llm.batches import strings
 from stockwords.operators.components import connected_components
 from stockwords.llm.shingles import shingle_hashes
 from stockwords.sources.storage import ensure_checkpoint_dir
@@ -45,7 +46,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """``text_fingerprint`` of a column, as a signed long."""
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array((text_fingerprint(t, shingle_words) for t in texts.to_pylist()), pa.int64())
+        return pa.array((text_fingerprint(t, shingle_words) for t in strings(texts)), pa.int64())
 
     return of(text)
 

@@ -15,6 +15,8 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stockwords.llm.batches import strings
+
 # The vocabulary's published split pattern.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -38,7 +40,7 @@ def token_bytes(text: Column | str, rank_file: str, end_id: int = 0) -> Column:
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         encode = encoding(rank_file).encode
-        rows = (array("I", [*encode(text or "", allowed_special="all"), end_id]).tobytes() for text in texts.to_pylist())
+        rows = (array("I", [*encode(text or "", allowed_special="all"), end_id]).tobytes() for text in strings(texts))
         return pa.array(rows, pa.binary())
 
     return ids(text)

@@ -186,16 +186,17 @@ def records(pages: DataFrame, id_col: str = "page_id", uri_col: str = "url", pay
     """Rows to write: of equal payloads of at least ``least_bytes``, all but that of smallest id revisit it.
 
     Null payloads count as empty.  Digests are grouped before anything is joined,
-    and the join back is on the page id, so one payload on a third of all pages
-    does not gather in one task.  Rows without an id are never revisits.
+    and the join back is on page id and digest, so one payload on a third of all pages
+    does not gather in one task, and pages that share an id keep their own payloads.
+    Rows without an id are never revisits.
     """
     payload = F.encode(F.coalesce(payload_col, F.lit("")), "utf-8")
     own = pages.select(F.col(id_col).alias("_id"), F.sha1(payload).alias("sha1"), F.octet_length(payload).alias("bytes"))
     first = (own.where(F.col("bytes") >= least_bytes).groupBy("sha1")
              .agg(F.min("_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    repeats = own.where(F.col("bytes") >= least_bytes).join(first, "sha1").where("_id != first").select("_id", "first").distinct()
+    repeats = own.where(F.col("bytes") >= least_bytes).join(first, "sha1").where("_id != first").select("_id", "sha1", "first").distinct()
     urn = lambda column: F.concat(F.lit("urn:page:"), column.cast("string"))
-    return pages.join(repeats, pages[id_col] == repeats["_id"], "left").select(
+    return pages.join(repeats, (pages[id_col] == repeats["_id"]) & (F.sha1(payload) == repeats["sha1"]), "left").select(
         urn(pages[id_col]).alias("record_id"), pages[uri_col].alias("uri"),
         F.when(repeats["first"].isNull(), payload).alias("payload"),
         F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha1(payload).alias("payload_sha1"),

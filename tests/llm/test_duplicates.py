@@ -120,3 +120,46 @@ def test_containment_between_unequal_texts_and_merging():
     assert sketches.likeness(sketches.sketch(text(500)), whole) < 0.1
     merged = sketches.merge(sketches.sketch(part), sketches.sketch(rest))
     assert sketches.likeness(merged, whole) > 0.98
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    copy, unique = lines(6), lines(6)
+    docs = spark.createDataFrame([(1, copy), (7, copy), (7, unique)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.text) for r in line_dedup.remove_repeated_lines(docs).collect())
+    assert found == sorted([(1, copy), (7, ""), (7, unique)])
+
+
+def test_text_without_spaces_is_compared_by_character(spark):
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 900)]
+
+    def han(n):
+        return "".join(RANDOM.choices(letters, k=n))
+
+    passage, stream = "。".join(han(RANDOM.randint(8, 18)) for _ in range(12)) + "。", han(300)
+    texts = [f"{han(9)}。{passage}{han(12)}", f"{han(7)}！{passage}{han(5)}", f"{han(40)}{stream}", f"{han(30)}{stream}{han(50)}", passage]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert found[0] == texts[0] and found[2] == texts[2] and found[4] == ""
+    assert found[1] == texts[1].replace(passage, "")
+    assert found[3][:30] == texts[3][:30] and found[3][-50:] == texts[3][-50:] and len(found[3]) < 160
+
+
+def test_passages_equal_a_scan_of_all_windows(spark):
+    """No long run of words stands in two documents afterwards, and text that stands once stays."""
+    passages = [" ".join(text(RANDOM.randint(4, 14)) + RANDOM.choice([".", " day.", "?"]) for _ in range(12)) for _ in range(8)]
+    own = [[text(RANDOM.randint(10, 80)) for _ in range(4)] for _ in range(40)]
+    texts = ["\n".join([mine[0], f"{mine[1]} {RANDOM.choice(passages)} {mine[2]}", mine[3]]) for mine in own]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    before, after = set(), set()
+    for i, value in enumerate(texts):
+        words, left = value.split(), found[i].split()
+        new = [n for n in range(len(words) - 7) if tuple(words[n:n + 8]) not in before]
+        kept = {tuple(left[n:n + 8]) for n in range(len(left) - 7)}
+        # A stretch of eight words that no earlier text has is either kept or cut through at the edge of a passage.
+        assert sum(tuple(words[n:n + 8]) not in kept for n in new) <= 16
+        windows = {tuple(left[n:n + 50]) for n in range(len(left) - 49)}
+        assert not windows & after
+        after |= windows
+        before |= {tuple(words[n:n + 8]) for n in range(len(words) - 7)}
+    assert all(mine[0] in found[i] and mine[3] in found[i] for i, mine in enumerate(own))
