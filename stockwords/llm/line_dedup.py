@@ -4,22 +4,25 @@ Lines are cut into pieces: at some ends of sentences and, where none comes for
 long, behind words that their hash selects.  So equal passages have equal pieces,
 whatever stands around them.  The method is winnowing over these pieces:
 
-1. From each piece on, the shortest stretch of at least ``PASSAGE_WORDS`` words is
-   hashed.  Of every two neighbouring stretches the one of smaller hash is its
-   window's fingerprint, so a shared passage that holds two stretches always shares
-   a fingerprint.  A stretch of whole lines needs only ``min_words`` words; each
-   one is a window of its own, so no repeated run of lines is missed.
-2. Fingerprints are joined with their first occurrence in the corpus, by document
-   id and then position, not with every other one, so a line that a third of the
-   documents share costs one row for each.
-3. The match is extended both ways, piece by piece, over the pieces that stand next
-   to the two stretches; neighbouring fingerprints cover what lies further on.
-4. The later run is deleted.  A piece is only ever deleted for an equal one at an
-   earlier place, so one copy of everything stays.
+1. From each piece on, the shortest stretch of at least ``min_words`` words is
+   hashed.  The smallest hash among ``WINDOW`` neighbours is their fingerprint, so
+   shared passages that fill a window always share a fingerprint.  A stretch of
+   whole lines is a window of its own, so no repeated run of lines is missed.
+2. Each fingerprint is compared with its first occurrence in the corpus, by document
+   id and then position, not with every other one.  A task compares repeats among
+   its own rows itself, so of a line that a third of the documents share each task
+   sends about one row.
+3. A match is extended both ways by the pieces next to the two stretches;
+   neighbouring fingerprints cover what lies further on.
+4. The later run is deleted if it holds ``PASSAGE_WORDS`` words or consists of whole
+   lines.  A piece is only ever deleted for an equal one at an earlier place, so one
+   copy of everything stays.
 
 A character of a script without spaces, such as Han, counts as a word.  Text is
 compared without surrounding white space.  Blank lines are neither compared nor
-deleted.  Runs with fewer words stay, as short lines recur by chance.
+deleted.  Runs with fewer words stay, as short lines recur by chance.  With which
+earlier copy a task compares depends on how the rows are split; where copies
+differ in what surrounds them, that can move an end of a deleted run by a piece.
 """
 
 from __future__ import annotations
@@ -27,27 +30,28 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwords.llm.batches import in_slices
-from stockwords.sources.storage import scratch_path
 
 MIN_WORDS = 8
 PASSAGE_WORDS = 16
-LONG_PIECE = 20  # words; longer pieces are cut further, into pieces of 8 on average
+WINDOW = 3
+LONG_PIECE = 20  # words; longer pieces are cut further, into pieces of 7 on average
+KNOWN = 200_000  # fingerprints that a task remembers; frequent ones are among the first it meets
 # Thai to Lao, Burmese, Khmer, Japanese syllables and Han: scripts that write no spaces between words.
 UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U0003ffff"
 HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
 WORD = re.compile(f"[{UNSPACED}]|[^\\s{UNSPACED}]+")
 # Only some letters, so that pieces hold a few sentences and their number stays low.
 SENTENCE_END = re.compile("[agmsyéo][.!?] |[。！？]")
-FINGERPRINT = {"hash": pa.int64(), "start": pa.int32(), "end": pa.int32(), "before": pa.int64(), "after": pa.int64(), "behind": pa.int64()}
+COLUMNS = "_sum int, hash long, start int, end int, before long, behind long, words int, known boolean"
 FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 
 
@@ -58,7 +62,7 @@ def count_words(text: str) -> int:
 @lru_cache(1 << 16)
 def ends_piece(word: str) -> bool:
     """Whether long pieces are cut behind ``word``."""
-    return zlib.crc32(word.encode("utf-8", "surrogatepass")) % 8 == 0
+    return zlib.crc32(word.encode("utf-8", "surrogatepass")) % 7 == 0
 
 
 def pieces(line: str) -> list[str]:
@@ -92,10 +96,12 @@ def parts(sentence: str) -> list[str]:
 
 
 def fingerprints(texts: list[str | None], min_words: int = MIN_WORDS) -> tuple[np.ndarray, list[np.ndarray]]:
-    """For each fingerprint the number of its text, and the columns of ``FINGERPRINT``.
+    """For each fingerprint the number of its text; and hash, start, end, before, behind and words.
 
-    ``start`` and ``end`` count the pieces that aren't blank.  ``before``, ``after``
-    and ``behind`` are hashes of the pieces around the stretch, 0 where there is none.
+    ``start`` and ``end`` count the pieces that aren't blank.  ``before`` and
+    ``behind`` are ``neighbours`` of the stretch.  ``words`` holds 8 bits each for
+    the words of the stretch, of the piece before and of the piece behind it; for
+    stretches of whole lines it is 0.
     """
     hashes, words, first_piece, lines = [], [], [0], [0]
     for text in texts:
@@ -123,31 +129,48 @@ def fingerprints(texts: list[str | None], min_words: int = MIN_WORDS) -> tuple[n
     lines = np.array(lines)
     start, end = line_stretches(lines, total, own_start, own_end, min_words)
     none = np.zeros(len(start), np.uint64)
-    runs = [key(start, end, 0), start, end, none, none, none]
+    runs = [key(start, end, 0), start, end, none, none, none.astype(np.int64)]
 
     start = np.arange(n)
-    end = np.searchsorted(total, total[:-1] + max(min_words, PASSAGE_WORDS))
+    end = np.searchsorted(total, total[:-1] + min_words)
     start = start[end <= own_end]
     end = end[start]
     value = key(start, end, 1)
-    paired = text_of[start][1:] == text_of[start][:-1]
-    chosen = np.ones(len(start), bool)
-    # Of two neighbours one is chosen; a stretch goes if it is in windows and wins none of them.
-    loses_next = np.append(paired & (value[:-1] > value[1:]), False)[:len(start)]
-    loses_last = np.append(False, paired & (value[:-1] <= value[1:]))[:len(start)]
-    has_next, has_last = np.append(paired, False)[:len(start)], np.append(False, paired)[:len(start)]
-    chosen = ~((loses_next | ~has_next) & (loses_last | ~has_last) & (has_next | has_last))
+    chosen = window_minima(value, text_of[start])
     start, end, value = start[chosen], end[chosen], value[chosen]
-    padded = np.append(keys, np.zeros(2, np.uint64))
-    around = [np.where(start > own_start[start], padded[start - 1], 0),
-              np.where(end < own_end[start], padded[end], 0),
-              np.where(end + 1 < own_end[start], padded[np.minimum(end + 1, n)], 0)]
+    counts = np.minimum(np.append(np.diff(total), 0), 255)
+    before = neighbours(keys, start, -1, start - own_start[start])
+    behind = neighbours(keys, end - 1, 1, own_end[start] - end)
+    words = np.minimum(total[end] - total[start], 255) | np.where(before > 0, counts[start - 1], 0) << 8 | np.where(behind > 0, counts[end], 0) << 16
+    around = [before, behind, words]
     columns = [np.concatenate(c) for c in zip(runs, [value, start, end, *around])]
     at = text_of[columns[1]] if n else np.empty(0, np.int64)
     columns[1:3] = (c - own_start[columns[1]] for c in columns[1:3]) if n else columns[1:3]
     return at, columns
 
 
+def window_minima(values: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """Positions whose value is the least of some ``WINDOW`` neighbours, or of a text with fewer."""
+    firsts = np.flatnonzero(np.diff(text_of, prepend=-1))
+    lengths = np.diff(firsts, append=len(values))
+    size = np.repeat(np.minimum(lengths, WINDOW), lengths)
+    last = np.repeat(firsts + lengths, lengths)
+    at = np.flatnonzero(np.arange(len(values)) + size <= last)
+    best = at.copy()
+    for step in range(1, WINDOW):
+        other = np.minimum(at + step, len(values) - 1)
+        best = np.where((step < size[at]) & (values[other] < values[best]), other, best)
+    return np.unique(best)
+
+
+def neighbours(keys: np.ndarray, at: np.ndarray, step: int, room: np.ndarray) -> np.ndarray:
+    """Hash of the next piece from ``at`` in the direction of ``step`` in the upper half, of the next two in the lower; 0 for none."""
+    one = keys[np.clip(at + step, 0, len(keys) - 1)]
+    two = one * np.uint64(FACTOR) + keys[np.clip(at + 2 * step, 0, len(keys) - 1)]
+    half = np.uint64(32)
+    return np.where(room > 0, (one >> half | np.uint64(1)) << half, 0) | np.where(room > 1, two >> half | np.uint64(1), 0)
+
+
 def powers(factor: int, n: int) -> np.ndarray:
     """``factor`` to the power of 0 to n - 1, modulo 2^64."""
     steps = np.full(n, factor, np.uint64)
@@ -193,36 +216,70 @@ def cut(text: str, ranges: list[dict]) -> tuple[str, list[int]]:
     return "\n".join(kept), removed
 
 
+def matching(own: int, other: int) -> int:
+    """How many neighbouring pieces agree."""
+    return 0 if own >> 32 != other >> 32 or not own else 2 if own & 0xFFFFFFFF and own == other else 1
+
+
+def repeated_range(start: int, end: int, before: int, behind: int, words: int, earlier: tuple[int, int]) -> tuple[int, int] | None:
+    """The range to delete for a stretch that equals one between the pieces ``earlier``; none if it is too short."""
+    left, right = matching(before, earlier[0]), matching(behind, earlier[1])
+    if words and (words & 255) + (words >> 8 & 255) * (left > 0) + (words >> 16) * (right > 0) < PASSAGE_WORDS:
+        return None
+    return start - left, end + right
+
+
+def select_fingerprints(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Fingerprints of the texts (``_id, _sum, _text``) to look for elsewhere, and, as known, ranges that repeat an earlier row's text."""
+    seen = {}
+    for batch in in_slices(batches):
+        at, columns = fingerprints(batch.column(2).to_pylist(), min_words)
+        ids, sums = (batch.column(i).to_pylist() for i in (0, 1))
+        places = [(i is not None, i, s) for i, s in zip(ids, sums)]
+        rows = []
+        for text, key, start, end, before, behind, words in zip(at.tolist(), *(c.tolist() for c in columns)):
+            place = (places[text], start)
+            first = seen.get(key)
+            if first is None or place <= first[0]:
+                if first or len(seen) < KNOWN:
+                    seen[key] = place, (before, behind)
+                rows.append((text, key, start, end, before, behind, words, False))
+            elif found := repeated_range(start, end, before, behind, words, first[1]):
+                # Spread by text: one frequent fingerprint must not gather its ranges.
+                rows.append((text, hash(places[text]) % (1 << 64), *found, 0, 0, 0, True))
+        if rows:
+            at, key, start, end, before, behind, words, known = zip(*rows)
+            at = pa.array(at)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(np.array(key, np.uint64).view(np.int64)),
+                 pa.array(start, pa.int32()), pa.array(end, pa.int32()), *(pa.array(np.array(c, np.uint64).view(np.int64)) for c in (before, behind)),
+                 pa.array(words, pa.int32()), pa.array(known)], ["_id", *(c.split(" ")[0] for c in COLUMNS.split(", "))])
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_words: int = MIN_WORDS) -> DataFrame:
     """``_id, _sum, ranges``: the ranges of pieces, blank ones not counted, that repeat earlier text.
 
-    ``_sum`` is xxhash64 of the text, so rows that share an id but not a text are
+    ``_sum`` is a hash of the text, so rows that share an id but not a text are
     documents of their own.  Rows equal in both count as one document.
     """
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            at, columns = fingerprints(batch.column(2).to_pylist(), min_words)
-            at = pa.array(at)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at),
-                 *(pa.array(c.view(np.int64)).cast(t) for c, t in zip(columns, FINGERPRINT.values()))],
-                ["_id", "_sum", *FINGERPRINT])
-
-    spark, id_type = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
-    path = scratch_path(spark, "fingerprints")  # read twice; hashing costs more than storing
-    docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_sum"), F.col(text_col).alias("_text")).mapInArrow(
-        select, f"_id {id_type}, _sum long, hash long, start int, end int, before long, after long, behind long").write.parquet(path)
-    found = spark.read.parquet(path)
-    place = F.struct("_id", "_sum", "start")
-    first = (found.groupBy("hash").agg(F.min(F.struct("_id", "_sum", "start", "before", "after", "behind")).alias("first"),
-                                       F.count("*").alias("n")).where("n > 1").drop("n"))
-    later = found.join(first, "hash").where(~place.eqNullSafe(F.struct("first._id", "first._sum", "first.start")))
-    same = lambda column: (F.col(column) == F.col(f"first.{column}")) & (F.col(column) != 0)
-    left = F.when(same("before"), 1).otherwise(0)
-    right = F.when(same("after") & same("behind"), 2).when(same("after"), 1).otherwise(0)
-    return later.groupBy("_id", "_sum").agg(F.collect_set(F.struct(
-        (F.col("start") - left).alias("start"), (F.col("end") + right).alias("end"))).alias("ranges"))
+    found = docs.select(F.col(id_col).alias("_id"), F.hash(text_col).alias("_sum"), F.col(text_col).alias("_text")).mapInArrow(
+        partial(select_fingerprints, min_words=min_words), f"_id {docs.schema[id_col].dataType.simpleString()}, {COLUMNS}")
+    first = F.min(F.when(~F.col("known"), F.struct("_id", "_sum", "start", "before", "behind"))).over(Window.partitionBy("hash"))
+
+    def agreeing(side: str) -> Column:
+        own, other = F.col(side), F.col(f"first.{side}")
+        return (F.when(F.shiftright(own, 32) != F.shiftright(other, 32), 0).when(own == 0, 0)
+                .when((own.bitwiseAND(0xFFFFFFFF) != 0) & (own == other), 2).otherwise(1))
+
+    words = lambda place: F.shiftright("words", 8 * place).bitwiseAND(255)
+    enough = words(0) + F.when(F.col("left") > 0, words(1)).otherwise(0) + F.when(F.col("right") > 0, words(2)).otherwise(0) >= PASSAGE_WORDS
+    later = (found.withColumn("first", first)
+             .where("known or not struct(_id, _sum, start) <=> struct(first._id, first._sum, first.start)")
+             .withColumns({side: F.when(F.col("known"), 0).otherwise(agreeing(of)) for side, of in (("left", "before"), ("right", "behind"))})
+             .where(F.col("known") | (F.col("words") == 0) | enough))
+    ranges = F.struct((F.col("start") - F.col("left")).alias("start"), (F.col("end") + F.col("right")).alias("end"))
+    return later.groupBy("_id", "_sum").agg(F.collect_set(ranges).alias("ranges"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -245,7 +302,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     left = F.arrow_udf(remaining, "text string, removed array<int>")
     repeats = repeated_passages(docs, id_col, text_col, min_words)
     others = [c for c in docs.columns if c not in (text_col, "removed_lines")]
-    joined = docs.join(repeats, docs[id_col].eqNullSafe(repeats["_id"]) & (F.xxhash64(docs[text_col]) == repeats["_sum"]), "left")
+    joined = docs.join(repeats, docs[id_col].eqNullSafe(repeats["_id"]) & (F.hash(docs[text_col]) == repeats["_sum"]), "left")
     found = joined.select(*(docs[c].alias(f"_{i}") for i, c in enumerate(others)), left(docs[text_col], repeats["ranges"]).alias("_left"))
     columns = {c: F.col(f"_{i}") for i, c in enumerate(others)} | {text_col: F.col("_left.text")}
     return found.select(*(columns[c].alias(c) for c in docs.columns if c in columns), F.col("_left.removed").alias("removed_lines"))
