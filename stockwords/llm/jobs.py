@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwords.llm import (
+    conversation_trie,
+    exact_dedup,
     language_id,
     licences,
     line_dedup,
@@ -22,6 +24,7 @@ from stockwords.llm import (
     token_shards,
     vector_search,
     warc,
+    whitening,
 )
 from stockwords.llm.tokens import token_bytes, token_count
 from stockwords.sources.storage import scratch_path
@@ -118,3 +121,42 @@ def training_rows(spark: SparkSession, folder: str, output: str | None = None) -
     token_shards.write_shards(read_table(spark, folder, "documents"), output, vocabulary("byte_bpe_50k.tiktoken"))
     return spark.read.format("token_shards").load(output).select(
         "row", "shard", token_count("tokens").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def distinct_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Which of equal documents stays: doc_id, keep_id, group_size, kept, text_sha256.
+
+    The classes and the stream's progress are kept in ``output``; a later call with the
+    same folder goes on from there.
+    """
+    source, output = f"{folder.rstrip('/')}/documents.parquet", output or scratch_path(spark, "distinct")
+    exact_dedup.register_arrivals(spark, source, f"{output}/classes", f"{output}/progress")
+    return exact_dedup.decisions(spark, source, f"{output}/classes").withColumnRenamed("digest", "text_sha256")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened embeddings in units of 1/64: one row per vector and component."""
+    vectors = read_table(spark, folder, "embeddings")
+    model = whitening.fit(vectors, components=32, scale=64, offset=1_000_000)
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return (model.apply(vectors, "vec_id", "embedding").select("vec_id", "deviation", F.posexplode("whitened").alias("_place", "whitened"))
+            .select("vec_id", (F.col("_place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("_place")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def rebuilt_conversations(conversations: DataFrame) -> DataFrame:
+    """Paths in which every five conversations share up to eight first turns, as edited or continued chats do.
+
+    Conversation c begins with the first h turns of c - c % 5, where h is a hash of c
+    from 0 to 8, and goes on with its own turns behind its first h.
+    """
+    paths = conversation_trie.turn_paths(conversations)
+    heads = paths.select(F.col("conv_id").alias("_base"), conversation_trie.first_turns("path", 8).alias("_head"))
+    h = (F.crc32(F.col("conv_id").cast("string")) % 9).cast("int")
+    return paths.join(heads, F.col("conv_id") - F.col("conv_id") % 5 == F.col("_base"), "left").select("conv_id", F.concat(
+        F.coalesce(conversation_trie.first_turns("_head", h), F.unhex(F.lit(""))), conversation_trie.later_turns("path", h)).alias("path"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of rebuilt conversations: one row per distinct beginning."""
+    return conversation_trie.prefix_trie(rebuilt_conversations(read_table(spark, folder, "conversations")))
