@@ -26,13 +26,17 @@ from pyspark.sql import functions as F
 from stockwords.sources.increments import contributions, put
 from stockwords.sources.storage import hadoop_fs
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition has a store of its own; reserving space ahead costs every one megabytes.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalized(text: Column | str) -> Column:
     """``text`` with A-Z in lower case and null as empty text."""
-    return F.coalesce(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(""))
+    ascii_only = F.octet_length(text) == F.char_length(text)  # then lower(), which is much faster, changes the same letters
+    return F.coalesce(F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)), F.lit(""))
 
 
 def sha256(text: Column) -> Column:
@@ -62,14 +66,16 @@ def register_arrivals(spark: SparkSession, source: str, table: str, checkpoint:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     classes = (_documents(reader.parquet(arriving), id_col, text_col, digest).groupBy("digest")
                .agg(F.max(F.struct("id", "place")).alias("kept"), F.count("*").alias("n")))
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE}
+    for name, value in STATE.items():
+        spark.conf.set(name, value)
     try:
         query = (classes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                  .foreachBatch(lambda changed, batch: put(changed, table, batch)).trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def decisions(spark: SparkSession, source: str, table: str, id_col: str = "doc_id", text_col: str = "text",
