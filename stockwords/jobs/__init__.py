@@ -16,10 +16,16 @@ saved_counts: word, freq (word counts saved by earlier runs)
 
 from __future__ import annotations
 
+from calendar import monthrange
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwords.functions.text import keep_han, normalize_delimiters, strip_noise, utc_date
+from stockwords.functions.lattice import segment_most_probable
+from stockwords.functions.text import HAN_CLASS, keep_han, normalize_delimiters, strip_noise, utc_date
+from stockwords.operators import articles as A
+from stockwords.operators import companies
 from stockwords.operators import counts as C
 from stockwords.operators import index as I
 from stockwords.operators import reports as R
@@ -27,15 +33,18 @@ from stockwords.operators import sketches as S
 from stockwords.operators import vocabulary as V
 from stockwords.operators.dictionary import (
     clean_stop_words,
+    dictionary_words,
     lexicon_clean,
     lexicon_cleaning_report,
     single_char_words,
 )
+from stockwords.operators.discovery import new_words
+from stockwords.operators.phrases import search_phrases, write_phrase_index
 from stockwords.operators.records import dedup_news_lines, drop_invalid_keys, parse_news
 from stockwords.operators.search import search_headlines
 from stockwords.operators.stories import story_groups
 from stockwords.operators.tokens import explode_tokens, segment, spread
-from stockwords.plans.ingest import ingest_news, record_titles
+from stockwords.plans.ingest import ingest_news, record_titles, split_ingest
 from stockwords.plans.inverted_index import index_postings, inverted_index
 from stockwords.plans.tokens import line_tokens, line_words, title_tokens
 from stockwords.plans.word_frequency import word_counts, word_frequency
@@ -144,6 +153,7 @@ def ranked_words(spark: SparkSession, folder: str, k: int = 100, output: str | N
     Writes all counts, unsorted, to ``<output>/counts`` for later runs and the
     ranking as 'freq<TAB>word' lines to ``<output>/text``.
     """
+    k = C.check_k(k)  # before anything is counted or written
     output = output or scratch_path(spark, "ranking")
     T.save_counts(_line_counts(spark, folder), f"{output}/counts")
     ranked = C.rank_by_frequency(C.min_frequency(T.load_counts(spark, f"{output}/counts"), k))
@@ -391,6 +401,80 @@ def headline_search(spark: SparkSession, folder: str, query: str = "公司业绩
     return search_headlines(_titles(spark, folder).drop("received_at"), asked.first()["tokens"])
 
 
+MONTHS_OF_2017 = {f"2017-{m:02}": (date(2017, m, 1), date(2017, m, monthrange(2017, m)[1]), None) for m in range(7, 13)}
+PHRASES = ("减持报告", "减持计划", "解禁公告", "限售解禁", "获得批复", "新能源汽车")
+
+
+def _records(spark, folder):
+    return split_ingest(_news(spark, folder))[0]
+
+
+def discovered_words(spark: SparkSession, folder: str, m: int = 20, c: float = 20, h: float = 1) -> DataFrame:
+    """Words that the dictionary lacks, found in headlines: word, freq, cohesion, left_entropy, right_entropy."""
+    return new_words(_records(spark, folder), lexicon_clean(_lexicon(spark, folder)), m, c, h)
+
+
+def most_probable_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles split into their most probable words by saved counts: file, offset, tokens, log_p."""
+    words = dictionary_words(_lexicon(spark, folder))
+    saved = C.merge_counts(read_table(spark, folder, "saved_counts"))
+    total = saved.agg(F.sum("freq")).first()[0] or 0
+    # Only what can be a token is collected: dictionary words, single characters and names in ASCII.
+    usable = saved.join(lexicon_clean(_lexicon(spark, folder)).select("word"), "word", "left_semi").unionByName(
+        saved.where(F.col("word").rlike(f"^(?:[{HAN_CLASS}]|[A-Za-z0-9]+)$")))
+    counts = {row["word"]: int(row["freq"]) for row in usable.select("word", "freq").collect()}
+    return _records(spark, folder).select("file", "offset", segment_most_probable("title", words, counts, int(total)).alias("_s")).select(
+        "file", "offset", "_s.tokens", "_s.log_p")
+
+
+def phrase_search(spark: SparkSession, folder: str, phrases=PHRASES, index: str | None = None) -> DataFrame:
+    """Headlines that hold all words of a phrase in a row: phrase, file, offset, stock, title, url, hits.
+
+    Builds the index in ``index`` first; ``search_phrases`` alone answers later searches from it.
+    """
+    index = index or scratch_path(spark, "phrases")
+    words = dictionary_words(_lexicon(spark, folder))
+    write_phrase_index(segment(_records(spark, folder), "title", words), index)
+    asked = segment(spark.createDataFrame([(p,) for p in sorted(set(phrases))], "phrase string"), "phrase", words)
+    return search_phrases(spark, index, {row["phrase"]: row["tokens"] for row in asked.collect()})
+
+
+def named_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every company that a headline names: file, offset, stock, company, name, mentions."""
+    return companies.company_mentions(_records(spark, folder), stock_list(spark, folder))
+
+
+def confusable_names(spark: SparkSession, folder: str, d: int = 1) -> DataFrame:
+    """Company names at most d edits apart: name_a, name_b, distance, records_a, records_b."""
+    return companies.similar_company_names(_news(spark, folder), d)
+
+
+def stock_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Stocks by how much other stocks' headlines name them: stock, score."""
+    return companies.leading_stocks(named_companies(spark, folder), stock_list(spark, folder))
+
+
+def news_after_halts(spark: SparkSession, folder: str, word: str = "停牌", minutes: int = 60) -> DataFrame:
+    """Headlines published within an hour after a trading halt of the same stock: stock, file, offset, next_file, next_offset, seconds."""
+    records = segment(R.published_records(_news(spark, folder)), "title", _lexicon(spark, folder), stop_words=_stops(spark, folder))
+    return A.followups(records, F.array_contains("tokens", word), minutes)
+
+
+def shared_articles(spark: SparkSession, folder: str, selections=MONTHS_OF_2017, output: str | None = None) -> DataFrame:
+    """Estimated distinct articles of days and stocks, and how many they share: a, b, articles_a, articles_b, both, either, only_a.
+
+    Stores the sketches in ``output``, from which ``article_overlap`` answers any other selection.
+    """
+    output = output or scratch_path(spark, "articles")
+    A.write_article_sketches(_records(spark, folder), output)
+    return A.article_overlap(spark, output, selections)
+
+
+def volume_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """News volume by month, stock and site with all totals: level, month, stock, site, records, articles."""
+    return A.news_volume_levels(_records(spark, folder))
+
+
 def stock_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every stock code with its company name and spellings: stock, name, spellings, records."""
     return R.stock_directory(_news(spark, folder))

@@ -35,8 +35,8 @@ def parse_news(lines: DataFrame, value: str = "value", with_date: bool = False)
     In both layouts the stock is the first field, the title the second to
     last and the URL the last; nothing is trimmed.  Other columns of ``lines``
     except ``value`` are carried along.  With ``with_date`` the record also
-    carries ``n_fields`` and the raw ``date_text`` field (field 2 of a 5-field
-    record, field 3 of a 6-field one).
+    carries ``n_fields`` and the raw ``date_text`` and ``time_text`` fields (fields 2
+    and 3 of a 5-field record, 3 and 4 of a 6-field one).
 
     The record is produced by a generator over a zero-or-one element array, so
     the cleaning expressions are evaluated once per line rather than copied
@@ -49,7 +49,8 @@ def parse_news(lines: DataFrame, value: str = "value", with_date: bool = False)
                F.element_at(f, -1).alias("url")]
     if with_date:
         members += [n.alias("n_fields"),
-                    F.when(n == 5, F.get(f, 1)).otherwise(F.get(f, 2)).alias("date_text")]
+                    F.when(n == 5, F.get(f, 1)).otherwise(F.get(f, 2)).alias("date_text"),
+                    F.when(n == 5, F.get(f, 2)).otherwise(F.get(f, 3)).alias("time_text")]
     record = F.when(n.isin(5, 6), F.array(F.struct(*members)))
     # Separate projections keep the cleaning regexes evaluated once per line:
     # the optimizer does not merge a projection whose expensive output is

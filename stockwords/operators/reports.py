@@ -12,7 +12,7 @@ from stockwords.functions.text import (
     trim_white_space,
     utc_date,
 )
-from stockwords.operators.records import news_fields, parse_news, valid_stock
+from stockwords.operators.records import dedup_news_lines, news_fields, parse_news, valid_stock
 
 
 def duplicate_lines_report(news: DataFrame) -> DataFrame:
@@ -60,6 +60,20 @@ def news_date(text: str = "date_text"):
     return F.when(form_ok, F.to_date(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd"))))
 
 
+def published_time(date_text: str = "date_text", time_text: str = "time_text"):
+    """When a record was published, read as UTC; null without a real date and a time of HH:MM or HH:MM:SS."""
+    time = F.regexp_extract(F.trim(time_text), "^((?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)$", 1)
+    seconds = F.when(F.char_length(time) == 5, F.concat(time, F.lit(":00"))).otherwise(time)
+    return F.try_to_timestamp(F.concat_ws(" ", news_date(date_text).cast("string"), seconds, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX"))
+
+
+def published_records(news: DataFrame) -> DataFrame:
+    """The usable records of distinct lines with their published time: file, offset, received_at, stock, title, url, published."""
+    records = parse_news(dedup_news_lines(news).select("file", "offset", "received_at", "value"), with_date=True).where(valid_stock("stock"))
+    return (records.withColumn("date_text", F.trim("date_text")).withColumn("published", published_time())
+            .where("published is not null").select("file", "offset", "received_at", "stock", "title", "url", "published"))
+
+
 def late_news_report(records: DataFrame, d: int = 3) -> DataFrame:
     """Records whose arrival day is at least ``d`` days after the date they carry.
 
@@ -87,6 +101,17 @@ def url_cleaning_report(news: DataFrame) -> DataFrame:
             .groupBy("url", "raw_url").agg(F.count("*").alias("records")))
 
 
+def stock_code(stock: str):
+    """A stock's spelling as a code: without spaces and commas, in lower case."""
+    return F.lower(F.regexp_replace(stock, "[ ,]", ""))
+
+
+def company_name(fields: str):
+    """The company name in the fields of a line of the 6-field layout; null if there is none."""
+    second = F.when(F.size(fields) == 6, F.trim(F.get(fields, F.lit(1))))
+    return F.when(~second.rlike("[0-9]") & (second != ""), second)
+
+
 def stock_directory(news: DataFrame) -> DataFrame:
     """One row per stock code: stock, company name, spellings in use and number of lines.
 
@@ -95,11 +120,9 @@ def stock_directory(news: DataFrame) -> DataFrame:
     with a digit is no name.  Lines are counted per spelling and name first.
     """
     fields = news.select(news_fields("value").alias("_f")).where(F.size("_f").isin(5, 6))
-    second = F.when(F.size("_f") == 6, F.trim(F.get("_f", F.lit(1))))
-    lines = fields.select(F.get("_f", F.lit(0)).alias("spelling"), F.when(~second.rlike("[0-9]") & (second != ""), second).alias("name"))
-    code = F.lower(F.regexp_replace("spelling", "[ ,]", ""))
+    lines = fields.select(F.get("_f", F.lit(0)).alias("spelling"), company_name("_f").alias("name"))
     named = (lines.groupBy("spelling", "name").agg(F.count("*").alias("n"))
-             .groupBy(code.alias("stock"), "name").agg(F.sum("n").alias("n"), F.collect_set("spelling").alias("spellings")))
+             .groupBy(stock_code("spelling").alias("stock"), "name").agg(F.sum("n").alias("n"), F.collect_set("spelling").alias("spellings")))
     best = F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("n")).alias("n"), "name")))
     return (named.where("stock <> ''").groupBy("stock")
             .agg(best["name"].alias("name"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("spellings")))).alias("spellings"),

@@ -131,3 +131,9 @@ def test_a_file_that_arrives_30_days_late_is_landed(spark, tmp_path):
         rows.selectExpr("file", "offset", "timestamp(file) AS received_at", "value").write.mode("append").parquet(source)
         run_news_ingest_stream(spark, source, output, checkpoint)
     assert sorted(r.file for r in ingested_table(spark, output).collect()) == ["2017-09-01", "2017-10-01"]
+
+
+def test_nothing_is_written_for_a_threshold_that_is_no_integer(spark, tmp_path):
+    with pytest.raises((TypeError, ValueError)):
+        jobs.ranked_words(spark, data_dir("sf0.001"), k=2.5, output=str(tmp_path / "ranking"))
+    assert not (tmp_path / "ranking").exists()
