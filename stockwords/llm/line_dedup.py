@@ -44,7 +44,7 @@ MIN_WORDS = 8
 PASSAGE_WORDS = 16
 WINDOW = 3
 LONG_PIECE = 20  # words; longer pieces are cut further, into pieces of 7 on average
-KNOWN = 200_000  # fingerprints that a task remembers; frequent ones are among the first it meets
+KNOWN = 50_000  # fingerprints that a task remembers; frequent ones are among the first it meets
 # Thai to Lao, Burmese, Khmer, Japanese syllables and Han: scripts that write no spaces between words.
 UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U0003ffff"
 HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
