@@ -1,9 +1,10 @@
 """WARC archives as a Spark data source, read in parallel from any byte.
 
-Each record is a gzip member of its own.  A reading task gets a byte range,
-scans it for the gzip magic, takes a candidate for a record only if its first
-bytes decode to a WARC header, and owns the records that start in its range.
-So large archives split, whatever wrote them.
+Archives are gzip members of one or more records each.  A reading task gets a
+byte range, scans it for the gzip magic, takes a candidate for a member only if its
+beginning decodes to the headers of a record, and owns the members that start in
+its range.  So large archives split.  Members follow each other without gaps; where
+none starts behind another, the archive is damaged and reading fails.
 
 Writing takes the columns record_id, uri, payload, payload_bytes, payload_sha1
 (hexadecimal) and refers_to.  A row with refers_to becomes a revisit record that
@@ -101,15 +102,37 @@ def next_record(file: BlockReader, start: int, end: int) -> int | None:
         start += at
         if start >= end:
             break
-        try:
-            if zlib.decompressobj(31).decompress(file.read_at(4096, start), 5) == b"WARC/":
-                return start
-        except zlib.error:
-            pass
+        if starts_record(file, start):
+            return start
         start += 1
     return None
 
 
+def starts_record(file: BlockReader, start: int) -> bool:
+    """Whether the bytes from ``start`` on decode to the headers of a record."""
+    unpacker, at, head = zlib.decompressobj(31), start, b""
+    try:
+        while b"\r\n\r\n" not in head:
+            data = file.read_at(4096, at)
+            head += unpacker.decompress(unpacker.unconsumed_tail + data, 4096)
+            at += len(data)
+            if not head.startswith(b"WARC/") or not data or unpacker.eof:
+                break
+    except zlib.error:
+        return False
+    return head.startswith(b"WARC/") and {"warc-type", "content-length"} <= headers(head.partition(b"\r\n\r\n")[0]).keys()
+
+
+def records_in(content: bytes) -> Iterator[bytes]:
+    """The records of a decoded member."""
+    start = 0
+    while start < len(content):
+        end = content.index(b"\r\n\r\n", start) + 4
+        stop = end + int(headers(content[start:end])["content-length"]) + 4
+        yield content[start:stop]
+        start = stop
+
+
 def read_member(file: BlockReader, start: int) -> tuple[bytes, int]:
     """Decoded gzip member at ``start`` and the offset behind it."""
     unpacker, out, at = zlib.decompressobj(31), [], start
@@ -137,11 +160,15 @@ class WarcReader(DataSourceReader):
         with open_file(self.folder, partition.path) as stored:
             file, rows, size = BlockReader(stored), [], 0
             at = next_record(file, partition.start, partition.end)
+            if at != 0 and partition.start == 0:
+                raise ValueError(f"{partition.path} doesn't start with a record")
             while at is not None:
                 content, behind = read_member(file, at)
-                rows.append(parse(content))
+                rows.extend(map(parse, records_in(content)))
                 size += len(content)
-                at = next_record(file, behind, partition.end)
+                if file.read_at(1, behind) and not starts_record(file, behind):
+                    raise ValueError(f"no record starts at byte {behind} of {partition.path}")
+                at = behind if behind < partition.end else None
                 if size > BATCH_BYTES or at is None:
                     yield self.batch(rows)
                     rows, size = [], 0

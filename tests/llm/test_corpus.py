@@ -163,3 +163,36 @@ def test_language_stage_drops_foreign_texts_and_keeps_short_and_unlabelled_ones(
     assert kept == {*range(30), 31, 33}
     unlabelled = docs.withColumn("lang", language_id.F.lit(None).cast("string"))
     assert {r.doc_id for r in corpus_pipeline.drop_without_language(spark, unlabelled, "").collect()} == {*range(32), 33}
+
+
+def archived(i, payload):
+    """A record whose page and payload are made up for these tests."""
+    return warc.record({"record_id": f"urn:page:{i}", "refers_to": None, "uri": "http://x.example/", "payload": payload,
+                        "payload_bytes": len(payload), "payload_sha1": hashlib.sha1(payload).hexdigest()}, "2020-01-01T00:00:00Z")
+
+
+@pytest.mark.parametrize("split", [50, 1 << 25])
+def test_members_of_several_records_and_damaged_ones(spark, tmp_path, split):
+    spark.dataSource.register(warc.WarcSource)
+    read = lambda: spark.read.format("warc").option("splitBytes", split).load(str(tmp_path)).collect()
+    two = gzip.compress(b"".join(gzip.decompress(archived(i, b"x" * i)) for i in (1, 2)))
+    members = [two, archived(3, RANDOM.randbytes(3000)), archived(4, b"y")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    assert sorted((r.record_id, r.payload_bytes) for r in read()) == [("urn:page:1", 1), ("urn:page:2", 2), ("urn:page:3", 3000), ("urn:page:4", 1)]
+    members[1] = members[1][:12] + b"damage" + members[1][18:]  # deliberately corrupted
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    with pytest.raises(Exception, match="no record starts at byte|Error -3"):
+        read()
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    pages = spark.createDataFrame([(1, "u", "copy"), (5, "u", "copy"), (5, "u", "unique")], "page_id long, url string, html string")
+    found = [(r.record_id, r.payload and bytes(r.payload), r.refers_to) for r in warc.records(pages).collect()]
+    assert sorted(found, key=str) == sorted([("urn:page:1", b"copy", None), ("urn:page:5", None, "urn:page:1"), ("urn:page:5", b"unique", None)], key=str)
+
+
+def test_other_columns_have_no_say_in_what_is_learned(spark):
+    rows = [(i, lang, sentence(lang, 10)) for i, lang in enumerate(list(SYLLABLES) * 60)]
+    fits = [language_id.fit(spark.createDataFrame([(i * k, f"s{i * k}", lang, text) for i, lang, text in rows],
+                                                  "doc_id long, source string, lang string, text string"), docs_per_language=20) for k in (1, 7)]
+    assert (fits[0].masks == fits[1].masks).all() and fits[0].masks.any()
