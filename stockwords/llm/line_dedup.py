@@ -236,24 +236,25 @@ def select_fingerprints(batches: Iterator[pa.RecordBatch], min_words: int) -> It
         at, columns = fingerprints(batch.column(2).to_pylist(), min_words)
         ids, sums = (batch.column(i).to_pylist() for i in (0, 1))
         places = [(i is not None, i, s) for i, s in zip(ids, sums)]
-        rows = []
-        for text, key, start, end, before, behind, words in zip(at.tolist(), *(c.tolist() for c in columns)):
-            place = (places[text], start)
-            first = seen.get(key)
+        key, start, end, before, behind, words = columns
+        keys, known, kept = key.tolist(), np.zeros(len(key), bool), np.ones(len(key), bool)
+        for i in range(len(keys)) if len(seen) < KNOWN else [i for i, k in enumerate(keys) if k in seen]:
+            place, first = (places[at[i]], int(start[i])), seen.get(keys[i])
+            around = int(before[i]), int(behind[i])
             if first is None or place <= first[0]:
                 if first or len(seen) < KNOWN:
-                    seen[key] = place, (before, behind)
-                rows.append((text, key, start, end, before, behind, words, False))
-            elif found := repeated_range(start, end, before, behind, words, first[1]):
+                    seen[keys[i]] = place, around
+            elif found := repeated_range(*place[1:], int(end[i]), *around, int(words[i]), first[1]):
                 # Spread by text: one frequent fingerprint must not gather its ranges.
-                rows.append((text, hash(places[text]) % (1 << 64), *found, 0, 0, 0, True))
-        if rows:
-            at, key, start, end, before, behind, words, known = zip(*rows)
-            at = pa.array(at)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at), pa.array(np.array(key, np.uint64).view(np.int64)),
-                 pa.array(start, pa.int32()), pa.array(end, pa.int32()), *(pa.array(np.array(c, np.uint64).view(np.int64)) for c in (before, behind)),
-                 pa.array(words, pa.int32()), pa.array(known)], ["_id", *(c.split(" ")[0] for c in COLUMNS.split(", "))])
+                known[i], key[i], (start[i], end[i]) = True, hash(place[0]) % (1 << 64), found
+            else:
+                kept[i] = False
+        if kept.any():
+            rows = pa.array(at[kept])
+            numbers = [pa.array(c[kept].astype(np.uint64).view(np.int64)).cast(kind) for c, kind in zip(
+                columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *numbers, pa.array(known[kept])],
+                                             ["_id", *(c.split(" ")[0] for c in COLUMNS.split(", "))])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
