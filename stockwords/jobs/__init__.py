@@ -45,11 +45,10 @@ from stockwords.operators.search import search_headlines
 from stockwords.operators.stories import story_groups
 from stockwords.operators.tokens import explode_tokens, segment, spread
 from stockwords.plans.ingest import ingest_news, record_titles, split_ingest
-from stockwords.plans.inverted_index import index_postings, inverted_index
+from stockwords.plans.inverted_index import add_to_index, index_postings, inverted_index
 from stockwords.plans.tokens import line_tokens, line_words, title_tokens
 from stockwords.plans.word_frequency import word_counts, word_frequency
 from stockwords.sources import text_formats as T
-from stockwords.sources.increments import contributions, put
 from stockwords.sources.storage import scratch_path
 from stockwords.sources.tables import read_table
 
@@ -444,6 +443,11 @@ def named_companies(spark: SparkSession, folder: str) -> DataFrame:
     return companies.company_mentions(_records(spark, folder), stock_list(spark, folder))
 
 
+def recovered_stocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The stocks of headlines set aside for an unusable stock: file, offset, stock, title, url."""
+    return companies.recover_stocks(_news(spark, folder), stock_list(spark, folder), _records(spark, folder))
+
+
 def confusable_names(spark: SparkSession, folder: str, d: int = 1) -> DataFrame:
     """Company names at most d edits apart: name_a, name_b, distance, records_a, records_b."""
     return companies.similar_company_names(_news(spark, folder), d)
@@ -655,18 +659,14 @@ def sorted_snapshot(spark: SparkSession, folder: str, output: str | None = None)
 def merged_index(spark: SparkSession, folder: str, output: str | None = None, run: str = "news") -> DataFrame:
     """The snapshot index with the postings of the news lines folded in: word, stock, freq, urls.
 
-    The index table in ``<output>/index`` keeps each run's entries apart and adds
-    them up by (word, stock).  Merging the same ``run`` again replaces its entries,
-    which leaves the table unchanged.  Snapshot lines that do not parse go to
-    ``<output>/quarantine``.
+    ``<output>/index`` keeps one row per word and stock.  Merging the same ``run`` again
+    leaves it unchanged.  Snapshot lines that do not parse go to ``<output>/quarantine``.
     """
     output = output or scratch_path(spark, "merged_index")
-    columns = ["word", "stock", "freq", "urls"]
     parsed = _snapshot(spark, folder)
     T.quarantined(parsed).write.mode("overwrite").parquet(f"{output}/quarantine")
-    put(T.accepted(parsed, columns), f"{output}/index", "snapshot")
-    put(I.build_index(_postings(spark, folder)).select(*columns), f"{output}/index", run)
-    return I.merge_entries(contributions(spark, f"{output}/index", "word string, stock string, freq bigint, urls array<string>"))
+    return add_to_index({"snapshot": T.accepted(parsed, ["word", "stock", "freq", "urls"]),
+                         run: I.build_index(_postings(spark, folder))}, f"{output}/index")
 
 
 # Writers -------------------------------------------------------------------------

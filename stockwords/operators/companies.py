@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwords.operators.records import news_fields
+from stockwords.functions.text import split_trimmed
+from stockwords.operators.records import cleaned_line, dedup_news_lines, news_fields, valid_stock
 from stockwords.operators.reports import company_name, stock_code
 from stockwords.sources.storage import ensure_checkpoint_dir
 
@@ -56,6 +57,32 @@ def company_mentions(records: DataFrame, directory: DataFrame) -> DataFrame:
         "file", "offset", "stock", "company", "name", "mentions")
 
 
+def recover_stocks(news: DataFrame, directory: DataFrame, records: DataFrame) -> DataFrame:
+    """Headlines with an unusable stock, and the stock they belong to: file, offset, stock, title, url.
+
+    The line's own stock counts if, cleaned into a code, it is one that ``records`` use.
+    Otherwise it is the one such stock whose company name is the line's name field or stands in
+    its title; null if there is none or more than one.  ``directory`` has stock and name.
+    """
+    f = F.col("_fields")
+    line = F.struct(F.get(f, F.lit(0)).alias("_own"), F.element_at(f, -2).alias("title"), F.element_at(f, -1).alias("url"),
+                    F.when(F.size(f) == 6, F.trim(F.get(f, F.lit(1)))).alias("_name"))
+    unusable = F.when(F.size(f).isin(5, 6) & ~valid_stock(F.get(f, F.lit(0))), F.array(line))
+    lines = (dedup_news_lines(news).select("file", "offset", cleaned_line("value").alias("_line"))
+             .select("file", "offset", split_trimmed("_line").alias("_fields"))
+             .select("file", "offset", F.inline(unusable)).withColumn("_code", stock_code("_own")))
+    codes = records.select(stock_code("stock").alias("_code")).where("_code <> ''").distinct()
+    named = directory.where("name is not null").select(F.col("stock").alias("_code"), "name").join(codes, "_code")
+    # Stocks that share a name leave it open which one is meant.
+    named = named.groupBy("name").agg(F.min("_code").alias("_least"), F.max("_code").alias("_most"))
+    names = [row["name"] for row in named.select("name").collect()]
+    mentioned = F.transform(phrases_in("title", names), lambda found: found["phrase"])
+    meant = (lines.select("file", "offset", F.explode(F.array_append(mentioned, F.col("_name"))).alias("name"))
+             .join(named, "name").groupBy("file", "offset").agg(F.min("_least").alias("_least"), F.max("_most").alias("_most")))
+    return (lines.join(codes.withColumn("_known", F.col("_code")), "_code", "left").join(meant, ["file", "offset"], "left")
+            .select("file", "offset", F.coalesce("_known", F.when(F.col("_least") == F.col("_most"), F.col("_least"))).alias("stock"), "title", "url"))
+
+
 def similar_company_names(news: DataFrame, d: int = 1) -> DataFrame:
     """Pairs of company names at most ``d`` edits apart: name_a, name_b, distance, records_a, records_b.
 

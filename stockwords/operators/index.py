@@ -82,3 +82,20 @@ def merge_entries(entries: DataFrame) -> DataFrame:
     return (entries.groupBy("word", "stock")
             .agg(F.sum("freq").cast("bigint").alias("freq"),
                  F.array_sort(F.flatten(F.collect_list("urls"))).alias("urls")))
+
+
+def remove_postings(index: DataFrame, postings: DataFrame) -> DataFrame:
+    """The index without the given (word, stock, url) postings: word, stock, freq, urls.
+
+    Each posting takes one copy of its URL away, if there is one.  Entries without
+    any such posting pass as they are; only the others' URL lists are taken apart.
+    """
+    gone = postings_long(postings)
+    keys = gone.select("word", "stock", F.lit(True).alias("_hit")).distinct()
+    marked = index.select("word", "stock", "freq", "urls").join(keys, ["word", "stock"], "left")
+    listed = marked.where("_hit").select("word", "stock", F.explode("urls").alias("url"), F.lit(1).cast("bigint").alias("n"))
+    left = (listed.unionByName(gone.select("word", "stock", "url", (-F.col("occurrences")).alias("n")))
+            .groupBy("word", "stock", "url").agg(F.sum("n").cast("int").alias("n")).where(F.col("n") > 0)
+            .groupBy("word", "stock").agg(F.sum("n").cast("bigint").alias("freq"),
+                                          F.array_sort(F.flatten(F.collect_list(F.array_repeat("url", F.col("n"))))).alias("urls")))
+    return marked.where("_hit is null").drop("_hit").unionByName(left)

@@ -9,13 +9,18 @@ word descending, freq descending and stock.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockwords.operators.index import build_index, sort_index
+from stockwords.operators.index import build_index, merge_entries, remove_postings, sort_index
 from stockwords.plans.tokens import title_postings
 from stockwords.operators.tokens import spread
+from stockwords.sources import keyed_tables
+from stockwords.sources.increments import put
 from stockwords.sources.news_text import read_news_lines
 from stockwords.sources.text_formats import write_index
 
+INDEX_SCHEMA = "word string, stock string, freq bigint, urls array<string>"
+
 
 def index_postings(news: DataFrame, dictionary, stop_words, value: str = "value",
                    keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
@@ -37,3 +42,29 @@ def run_inverted_index(spark: SparkSession, input_path: str, output_path: str,
     index = inverted_index(spread(read_news_lines(spark, input_path), partitions), dictionary, stop_words)
     write_index(index, output_path, style=style, single_file=single_file)
     return index
+
+
+def add_to_index(entries: dict[str, DataFrame], table: str) -> DataFrame:
+    """Add index entries to the index stored in ``table``, one row per word and stock, and return its rows.
+
+    ``entries`` names each set of entries.  A name that the table has taken in before changes nothing.
+    """
+    for name, rows in entries.items():
+        put(rows.select("word", "stock", "freq", "urls"), f"{table}/incoming", name)
+    spark = next(iter(entries.values())).sparkSession
+    return keyed_tables.take_in(spark, table, INDEX_SCHEMA, merge_entries, written=entries)
+
+
+def withdraw_files(news: DataFrame, files: DataFrame, table: str, dictionary, stop_words) -> DataFrame:
+    """Take the headlines of withdrawn ``files`` (file) out of the index stored in ``table`` and return its rows.
+
+    ``news`` has the lines of these files, with all copies that the index has counted.
+    A file that was withdrawn before changes nothing more.
+    """
+    spark = news.sparkSession
+    named = files.where("file is not null").select("file", F.concat(F.lit("withdrawn "), "file").alias("change")).distinct()
+    new = named.join(keyed_tables.changes(spark, table), "change", "left_anti")
+    if not new.isEmpty():
+        gone = index_postings(news.join(new, "file", "left_semi"), dictionary, stop_words)
+        keyed_tables.replace(remove_postings(keyed_tables.current(spark, table, INDEX_SCHEMA), gone), table, new)
+    return keyed_tables.current(spark, table, INDEX_SCHEMA)
