@@ -9,7 +9,8 @@ best of the block; only those are scored on the original vectors.
 
 Queries are a stated set and are dealt into blocks too.  Every pair of a query
 block and a vector block is one row of work of fixed size, and returns at most k
-neighbours per query, so no task grows with the table.
+neighbours per query.  Both kinds of blocks meet in a sort-merge join: copies of
+the query blocks for all vector blocks would be far too much to broadcast.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from stockwords.sources.storage import ensure_checkpoint_dir
 
 BLOCK_ROWS = 8192
 QUERY_ROWS = 1024
+QUERY_BLOCKS = 16  # query blocks that meet one copy of a vector block
 ERROR_WIDTH = 3.0  # standard deviations of the estimate that the bounds cover
 BLOCK = "block int, dim int, ids binary, vectors binary, mean binary, codes binary, lengths binary, agreement binary"
 FOUND = "query_id long, vec_id long, score double"
@@ -65,10 +67,15 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     low = middle - error
     low[query_ids[:, None] == ids] = -np.inf
     least = np.partition(low, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(queries), -np.inf)
-    hopeful = middle + error >= least[:, None]
+    hopeful = (middle + error >= least[:, None]) & (query_ids[:, None] != ids)
+    if k < len(ids):
+        # One matrix product, right up to its rounding, tells which of them can be among the best.
+        product = np.where(hopeful, queries @ vectors.T, -np.inf)
+        rounding = 4 * vectors.shape[1] * np.finfo(float).eps * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+        hopeful &= ~(product < (np.partition(product, -k, axis=1)[:, -k] - rounding)[:, None])
     result = []
     for query_id, query, rows in zip(query_ids, queries, hopeful):
-        rows = np.flatnonzero(rows & (ids != query_id))
+        rows = np.flatnonzero(rows)
         scores = (vectors[rows] * query).sum(axis=1)  # row by row, so equal vectors score the same
         best = np.lexsort((ids[rows], -scores))[:k]
         result.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
@@ -97,8 +104,9 @@ def nearest(table: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_i
     blocks = _blocks(rows, n_blocks, True).checkpoint()
     asked = _blocks(rows.where("is_query"), n_queries, False).select(
         F.col("block").alias("q_block"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
-    pairs = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(
-        blocks.withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(max(n_queries, 1) - 1)))), ["block", "q_block"])
+    n_groups = max(1, -(-n_queries // QUERY_BLOCKS))
+    pairs = (asked.withColumn("group", F.col("q_block") % n_groups).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+             .join(blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))).hint("merge"), ["block", "group"]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -120,6 +120,15 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
         assert np.allclose([r.score for r in own], scores[best], rtol=1e-12)
 
 
+def test_query_blocks_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 20)
+    rows = [(i, [float(i), 1.0]) for i in range(100)]
+    found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), vector_search.F.col("vec_id") % 20 == 0, k=2)
+    assert found.count() == 10
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("split", [97, 1 << 25])
 def test_archives_read_back_from_any_split(spark, tmp_path, split):
     html = ["<p>a</p>", None, "", "é\r\n\r\n" * 50_000, "<p>a</p>", "WARC/1.1\r\n\r\n", "<p>a</p>"]
