@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from stockwords.functions.text import (
     normalize_delimiters,
     split_fields,
+    split_trimmed,
     strip_noise,
     trim_white_space,
     utc_date,
 )
-from stockwords.operators.records import dedup_news_lines, news_fields, parse_news, valid_stock
+from stockwords.operators.records import cleaned_line, dedup_news_lines, news_fields, parse_news, valid_stock
 
 
 def duplicate_lines_report(news: DataFrame) -> DataFrame:
@@ -112,6 +113,17 @@ def company_name(fields: str):
     return F.when(~second.rlike("[0-9]") & (second != ""), second)
 
 
+def named_lines(news: DataFrame) -> DataFrame:
+    """The stock and company name on each line of 5 or 6 fields, as spelled there: spelling, name.
+
+    A generator over zero or one element keeps later filters from being pushed below
+    the cleaning of the line, where each would repeat it.
+    """
+    line = F.struct(F.get("_f", F.lit(0)).alias("spelling"), company_name("_f").alias("name"))
+    return (news.select(cleaned_line("value").alias("_line")).select(split_trimmed("_line").alias("_f"))
+            .select(F.inline(F.when(F.size("_f").isin(5, 6), F.array(line)))))
+
+
 def stock_directory(news: DataFrame) -> DataFrame:
     """One row per stock code: stock, company name, spellings in use and number of lines.
 
@@ -119,9 +131,7 @@ def stock_directory(news: DataFrame) -> DataFrame:
     name is the most frequent second field of 6-field lines; an empty one or one
     with a digit is no name.  Lines are counted per spelling and name first.
     """
-    fields = news.select(news_fields("value").alias("_f")).where(F.size("_f").isin(5, 6))
-    lines = fields.select(F.get("_f", F.lit(0)).alias("spelling"), company_name("_f").alias("name"))
-    named = (lines.groupBy("spelling", "name").agg(F.count("*").alias("n"))
+    named = (named_lines(news).groupBy("spelling", "name").agg(F.count("*").alias("n"))
              .groupBy(stock_code("spelling").alias("stock"), "name").agg(F.sum("n").alias("n"), F.collect_set("spelling").alias("spellings")))
     best = F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("n")).alias("n"), "name")))
     return (named.where("stock <> ''").groupBy("stock")
