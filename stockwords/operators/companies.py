@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwords.functions.text import split_trimmed
-from stockwords.operators.records import cleaned_line, dedup_news_lines, news_fields, valid_stock
-from stockwords.operators.reports import company_name, stock_code
+from stockwords.operators.records import cleaned_line, dedup_news_lines, valid_stock
+from stockwords.operators.reports import named_lines, stock_code
 from stockwords.sources.storage import ensure_checkpoint_dir
 
 
@@ -90,8 +90,7 @@ def similar_company_names(news: DataFrame, d: int = 1) -> DataFrame:
     name is stored under all its forms with up to d characters deleted, and only names
     that share a form are compared.
     """
-    names = (news.select(news_fields("value").alias("_f")).select(company_name("_f").alias("name")).where("name is not null")
-             .groupBy("name").agg(F.count("*").alias("records")))
+    names = named_lines(news).where("name is not null").groupBy("name").agg(F.count("*").alias("records"))
     forms = names.select("name", "records", F.array("name").alias("_forms"))
     for _ in range(d):
         shorter = F.flatten(F.transform("_forms", lambda form: F.transform(

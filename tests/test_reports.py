@@ -10,7 +10,9 @@ import uuid
 import pytest
 
 from stockwords import jobs
+from stockwords.functions.text import strip_noise
 from stockwords.jobs import merged_index, ranked_words
+from stockwords.operators import companies
 from stockwords.operators import reports as R
 from stockwords.operators.records import dedup_news_lines, parse_news
 from stockwords.plans.ingest import ingest_news
@@ -139,3 +141,16 @@ def test_nothing_is_written_for_a_threshold_that_is_no_integer(spark, tmp_path):
     with pytest.raises((TypeError, ValueError)):
         jobs.ranked_words(spark, data_dir("sf0.001"), k=2.5, output=str(tmp_path / "ranking"))
     assert not (tmp_path / "ranking").exists()
+
+
+@pytest.mark.parametrize("report", [R.stock_directory, companies.similar_company_names])
+def test_each_line_is_cleaned_once(spark, report):
+    news = spark.range(3).selectExpr("concat('sh1  公司  2017-09-01  09:30  公告  http://n.example/', id) AS value")
+    plan = report(news)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (") == plan.count("u9fa6")
+
+
+def test_noise_is_every_character_outside_the_kept_ranges(spark):
+    points = [*range(0x250), *range(0x4df0, 0x4e10), *range(0x9f90, 0x9fb0), 0xe000, 0xffff, 0x10000, 0x10ffff]
+    kept = spark.createDataFrame([("".join(map(chr, points)),)], "value string").select(strip_noise("value")).first()[0]
+    assert kept == "".join(chr(p) for p in points if 0x20 <= p <= 0x3a or chr(p).isascii() and chr(p).isalpha() or 0x4e00 <= p <= 0x9fa5)
