@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwords.operators.counts import check_k
 from stockwords.sources.storage import ensure_checkpoint_dir
 
+STOCKS_PER_BLOCK = 1000
+WORDS_AT_ONCE = 4096  # columns of a block that are a matrix at one time
+
 
 def stock_keywords(counts: DataFrame) -> DataFrame:
     """``counts`` (word, stock, freq) with score = freq * ln(stocks / stocks that have the word).
@@ -22,21 +28,68 @@ def stock_keywords(counts: DataFrame) -> DataFrame:
         "stock", "word", "freq", (F.col("freq") * F.log(F.lit(stocks) / F.col("_stocks"))).alias("score"))
 
 
-def related_stocks(keywords: DataFrame, t: float = 0.3) -> DataFrame:
+def related_stocks(keywords: DataFrame, t: float = 0.3, block: int = STOCKS_PER_BLOCK) -> DataFrame:
     """Pairs of stocks whose ``keywords`` (stock, word, score) have a cosine of at least ``t``.
 
-    Stocks meet at the words they share.  Words that all stocks use score 0 and
-    take no part.  Partial sums combine in each task, so the shuffle carries at
-    most one row per task and pair of stocks, however much news there is.
+    Words that all stocks use score 0 and take no part.  Stocks are dealt out to blocks
+    of about ``block``, and each task multiplies two blocks as matrices.  So no row
+    is made for each word that two stocks share, and only similar pairs leave a task.
     """
+    ensure_checkpoint_dir(keywords.sparkSession)
     scored = keywords.where("score > 0")
     length = scored.groupBy("stock").agg(F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("_length"))
-    unit = scored.join(length, "stock").select("word", "stock", (F.col("score") / F.col("_length")).alias("weight"))
-    a = unit.select("word", F.col("stock").alias("stock_a"), F.col("weight").alias("_a"))
-    b = unit.select("word", F.col("stock").alias("stock_b"), F.col("weight").alias("_b"))
-    return (a.join(b, "word").where("stock_a < stock_b")
-            .groupBy("stock_a", "stock_b").agg(F.sum(F.col("_a") * F.col("_b")).alias("similarity"))
-            .where(F.col("similarity") >= t))
+    # A word of a single stock adds to its length only.
+    shared = scored.groupBy("word").agg(F.count("*").alias("_n")).where("_n > 1").select("word", F.monotonically_increasing_id().alias("_id")).checkpoint()
+    vectors = (scored.join(shared, "word").join(length, "stock").groupBy("stock")
+               .agg(F.collect_list(F.struct("_id", (F.col("score") / F.col("_length")).alias("weight"))).alias("_v"))
+               .select("stock", F.col("_v._id").alias("words"), F.col("_v.weight").alias("weights")).checkpoint())
+    blocks = max(1, -(-vectors.count() // block))
+    own = F.pmod(F.xxhash64("stock"), F.lit(blocks)).cast("int")
+    # Block i meets block j once: in the pair whose smaller number comes first.
+    met = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda i: F.struct(F.least(i, own).alias("first"), F.greatest(i, own).alias("second")))
+
+    def pairs(stocks: pa.Table) -> pa.Table:
+        return similar_pairs(stocks, t)
+
+    return (vectors.select("stock", "words", "weights", own.alias("block"), F.inline(met)).groupBy("first", "second")
+            .applyInArrow(pairs, "stock_a string, stock_b string, similarity double"))
+
+
+def similar_pairs(stocks: pa.Table, t: float) -> pa.Table:
+    """Pairs between the two blocks in ``stocks``, or within the only one, whose vectors have a product of at least ``t``."""
+    first = pc.equal(stocks["block"], stocks["first"])
+    a = stocks.filter(first)
+    b = a if stocks["first"][0] == stocks["second"][0] else stocks.filter(pc.invert(first))
+    found = np.zeros((len(a), len(b)))
+    (row_a, word_a, weight_a), (row_b, word_b, weight_b) = map(entries, (a, b))
+    common = np.intersect1d(word_a, word_b)
+    for start in range(0, len(common), WORDS_AT_ONCE):
+        words = common[start:start + WORDS_AT_ONCE]
+        found += dense(row_a, word_a, weight_a, len(a), words) @ dense(row_b, word_b, weight_b, len(b), words).T
+    i, j = np.nonzero(found >= t)
+    if a is b:
+        i, j = i[i < j], j[i < j]
+    left, right = (np.array(side["stock"].to_pylist(), object)[at] for side, at in ((a, i), (b, j)))
+    return pa.table({"stock_a": pa.array(np.minimum(left, right), pa.string()), "stock_b": pa.array(np.maximum(left, right), pa.string()),
+                     "similarity": pa.array(found[i, j], pa.float64())})
+
+
+def entries(stocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, word and weight of every entry of the vectors, ordered by word."""
+    rows = np.repeat(np.arange(len(stocks)), pc.list_value_length(stocks["words"]).to_numpy())
+    words, weights = (pc.list_flatten(stocks[c]).to_numpy() for c in ("words", "weights"))
+    order = np.argsort(words, kind="stable")
+    return rows[order], words[order], weights[order]
+
+
+def dense(rows: np.ndarray, words: np.ndarray, weights: np.ndarray, n: int, wanted: np.ndarray) -> np.ndarray:
+    """The columns of the ``wanted`` words, which are in order, as a matrix of ``n`` rows."""
+    start, end = np.searchsorted(words, wanted[0]), np.searchsorted(words, wanted[-1], "right")
+    at = np.minimum(np.searchsorted(wanted, words[start:end]), len(wanted) - 1)
+    hit = wanted[at] == words[start:end]
+    matrix = np.zeros((n, len(wanted)))
+    matrix[rows[start:end][hit], at[hit]] = weights[start:end][hit]
+    return matrix
 
 
 def word_associations(titles: DataFrame, m: int = 10) -> DataFrame:

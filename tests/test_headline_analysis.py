@@ -11,7 +11,7 @@ import pytest
 from stockwords import jobs
 from stockwords.functions.text import strip_noise
 from stockwords.operators.stories import story_groups
-from stockwords.operators.vocabulary import word_bursts
+from stockwords.operators.vocabulary import related_stocks, word_bursts
 from stockwords.streaming.jobs import run_watch_alerts_stream, watch_alerts_table
 from tests.conftest import data_dir
 
@@ -57,6 +57,18 @@ def test_keywords_and_similar_stocks(spark, folder):
     close(found, {pair: products[pair] for pair in found})
 
 
+def test_similar_stocks_meet_across_blocks_of_any_number(spark):
+    vectors = {f"s{i}": {f"w{w}": float(1 + (i * w) % 4) for w in range(12) if (i + w) % 3} | {f"own{i}": 2.0} for i in range(11)}
+    keywords = spark.createDataFrame([(s, w, x) for s, v in vectors.items() for w, x in v.items()] + [("none", "w1", 0.0)], "stock string, word string, score double")
+    length = {s: math.sqrt(sum(x * x for x in v.values())) for s, v in vectors.items()}
+    expected = {(a, b): sum(x * vectors[b].get(w, 0) for w, x in vectors[a].items()) / length[a] / length[b] for a, b in combinations(sorted(vectors), 2)}
+    for block in (1, 4, 1000):
+        rows = related_stocks(keywords, 0.6, block).collect()
+        assert len(rows) == len({r[:2] for r in rows})
+        close({(r.stock_a, r.stock_b): r.similarity for r in rows}, {pair: x for pair, x in expected.items() if x >= 0.6})
+    assert related_stocks(keywords.where("false")).count() == 0
+
+
 def test_associated_words(spark, folder, titles):
     sets = [set(r.tokens) for r in titles]
     single = Counter(word for words in sets for word in words)
