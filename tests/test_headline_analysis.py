@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -10,7 +11,7 @@ import pytest
 
 from stockwords import jobs
 from stockwords.functions.text import strip_noise
-from stockwords.operators.stories import story_groups
+from stockwords.operators.stories import _links, story_groups
 from stockwords.operators.vocabulary import related_stocks, word_bursts
 from stockwords.streaming.jobs import run_watch_alerts_stream, watch_alerts_table
 from tests.conftest import data_dir
@@ -143,6 +144,16 @@ def test_a_story_is_a_chain_and_exactly_the_share_links(spark):
         0: (0, 4), 1: (0, 4), 2: (0, 4), 3: (0, 4), 4: (4, 2), 5: (4, 2), 6: (6, 1), 7: (7, 1), 8: (8, 1), 99: (99, 1)}
 
 
+@pytest.mark.parametrize("share", [0.3, 0.6, 1])
+def test_texts_meet_at_rare_and_at_frequent_words(spark, share):
+    draw = random.Random(3)
+    words = sorted({tuple(sorted(draw.sample("abcdefghij", draw.randint(1, 7)))) for _ in range(60)})
+    texts = spark.createDataFrame([("sh1", i, list(w)) for i, w in enumerate(words)] + [("sh2", 99, list(words[0]))], "stock string, id long, words array<string>")
+    alike = {(i, j) for (i, a), (j, b) in combinations(enumerate(map(set, words)), 2) if len(a & b) >= share * len(a | b) - 1e-9}
+    for few in (0, 15, 1000):
+        assert {tuple(r) for r in _links(texts, share, few).collect()} == alike
+
+
 def test_search(spark, folder, titles):
     query = "公告业绩公告"
     words = {"公告", "业绩"}
