@@ -13,7 +13,7 @@ from stockwords.functions.lattice import most_probable
 from stockwords.functions.segment import forward_longest_match
 from stockwords.operators.articles import article_overlap
 from stockwords.operators.companies import leading_stocks, phrases_in, similar_company_names
-from stockwords.operators.discovery import new_words
+from stockwords.operators.discovery import counted, new_words
 from stockwords.operators.phrases import search_phrases
 from tests.conftest import data_dir
 
@@ -68,6 +68,15 @@ def test_new_words_equal_counting_every_substring(spark, folder, records, words)
     assert expected and found_words(found) == expected
 
 
+def test_strings_of_a_later_step_keep_all_neighbours(spark):
+    # 甲乙丙丁 follows 子 three times and 丑 once; only its own places are left at this step.
+    rows = [(3, "子", "甲乙丙丁戊"), (1, "丑", "甲乙丙丁己"), (2, None, "甲乙丙丁")]
+    found = counted(spark.createDataFrame(rows, "n long, before string, text string"), 4, 4, 4).collect()
+    entropy = math.log2(6) - 3 * math.log2(3) / 6
+    assert [(r.word, r.freq) for r in found] == [("甲乙丙丁", 6)]
+    assert math.isclose(found[0].left_entropy, entropy) and math.isclose(found[0].right_entropy, entropy)
+
+
 def test_new_words_of_any_length_and_of_known_parts(spark):
     """The planted words and the text around them are made up for this test."""
     long = "".join(chr(0x4E00 + i) for i in range(100, 130))
