@@ -71,8 +71,10 @@ def published_time(date_text: str = "date_text", time_text: str = "time_text"):
 def published_records(news: DataFrame) -> DataFrame:
     """The usable records of distinct lines with their published time: file, offset, received_at, stock, title, url, published."""
     records = parse_news(dedup_news_lines(news).select("file", "offset", "received_at", "value"), with_date=True).where(valid_stock("stock"))
-    return (records.withColumn("date_text", F.trim("date_text")).withColumn("published", published_time())
-            .where("published is not null").select("file", "offset", "received_at", "stock", "title", "url", "published"))
+    # A generator keeps the filter from being pushed below the parsing of the time, which it would repeat.
+    published = F.inline(F.array(F.struct(published_time().alias("published"))))
+    return (records.withColumn("date_text", F.trim("date_text"))
+            .select("file", "offset", "received_at", "stock", "title", "url", published).where("published is not null"))
 
 
 def late_news_report(records: DataFrame, d: int = 3) -> DataFrame:

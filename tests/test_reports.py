@@ -154,3 +154,11 @@ def test_noise_is_every_character_outside_the_kept_ranges(spark):
     points = [*range(0x250), *range(0x4df0, 0x4e10), *range(0x9f90, 0x9fb0), 0xe000, 0xffff, 0x10000, 0x10ffff]
     kept = spark.createDataFrame([("".join(map(chr, points)),)], "value string").select(strip_noise("value")).first()[0]
     assert kept == "".join(chr(p) for p in points if 0x20 <= p <= 0x3a or chr(p).isascii() and chr(p).isalpha() or 0x4e00 <= p <= 0x9fa5)
+
+
+def test_published_times_are_parsed_once(spark):
+    news = spark.range(3).selectExpr("'f' AS file", "id AS offset", "timestamp'2017-09-01 12:00:00' AS received_at",
+                                     "concat('sh1  2017-09-01  09:30  公告  http://n.example/', id) AS value")
+    found = R.published_records(news)
+    assert found.count() == 3
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("HH:mm:ss") == 1
