@@ -30,7 +30,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +43,16 @@ from stockwords.llm.batches import in_slices
 MIN_WORDS = 8
 PASSAGE_WORDS = 16
 WINDOW = 3
-LONG_PIECE = 20  # words; longer pieces are cut further, into pieces of 7 on average
+LONG_PIECE = 20  # words; longer pieces are cut further
+PARTS = 7  # words between such cuts on average
 KNOWN = 50_000  # fingerprints that a task remembers; frequent ones are among the first it meets
 # Thai to Lao, Burmese, Khmer, Japanese syllables and Han: scripts that write no spaces between words.
 UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U0003ffff"
 HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
 WORD = re.compile(f"[{UNSPACED}]|[^\\s{UNSPACED}]+")
 # Only some letters, so that pieces hold a few sentences and their number stays low.
-SENTENCE_END = re.compile("[agmsyéo][.!?] |[。！？]")
+# The sign comes first because a search for a few characters is fast.
+SENTENCE_END = re.compile("[.!?。！？](?:(?<=[agmsyéo][.!?]) |(?<=[。！？]))")
 COLUMNS = "_sum int, hash long, start int, end int, before long, behind long, words int, known boolean"
 FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 
@@ -59,40 +61,50 @@ def count_words(text: str) -> int:
     return sum(1 for _ in WORD.finditer(text)) if HAS_UNSPACED.search(text) else len(text.split())
 
 
-@lru_cache(1 << 16)
-def ends_piece(word: str) -> bool:
-    """Whether long pieces are cut behind ``word``."""
-    return zlib.crc32(word.encode("utf-8", "surrogatepass")) % 7 == 0
+def has_unspaced(text: str) -> bool:
+    return not text.isascii() and HAS_UNSPACED.search(text) is not None
 
 
-def pieces(line: str) -> list[str]:
-    """The pieces of a line, in order; together they are the line."""
+def pieces(line: str, unspaced: bool) -> list[str]:
+    """The pieces of a line, in order; together they are the line.
+
+    ``unspaced`` may be False only if ``has_unspaced`` is False for the line, which
+    callers find out once for a whole text.
+    """
     found, start = [], 0
     for end in [*(m.end() for m in SENTENCE_END.finditer(line)), len(line)]:
         if end > start:
             sentence = line[start:end]
-            found.extend(parts(sentence) if len(sentence) > LONG_PIECE else [sentence])
+            if len(sentence) <= LONG_PIECE:
+                found.append(sentence)
+            elif unspaced and HAS_UNSPACED.search(sentence):
+                found.extend(unspaced_parts(sentence))
+            else:
+                found.extend(parts(sentence))
             start = end
     return found
 
 
+def unspaced_parts(sentence: str) -> list[str]:
+    """``parts`` of a sentence in which characters count as words."""
+    ends = [(m[0], m.end()) for m in WORD.finditer(sentence)]
+    if len(ends) <= LONG_PIECE:
+        return [sentence]
+    cuts = [end for word, end in ends if zlib.crc32(word.encode("utf-8", "surrogatepass")) % PARTS == 0]
+    cuts = [0, *cuts, len(sentence)]
+    return [sentence[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
 def parts(sentence: str) -> list[str]:
-    """A sentence, cut behind selected words if it is long."""
-    if HAS_UNSPACED.search(sentence):
-        ends = [(m[0], m.end()) for m in WORD.finditer(sentence)]
-        if len(ends) <= LONG_PIECE:
-            return [sentence]
-        cuts = [end for word, end in ends if ends_piece(word)]
-        cuts = [0, *cuts, len(sentence)]
-        return [sentence[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
+    """A sentence, cut behind words that their hash selects if it is long."""
     if sentence.count(" ") < LONG_PIECE:
         return [sentence]
-    found, words, start = [], sentence.split(" "), 0
-    for i, word in enumerate(words[:-1], 1):
-        if ends_piece(word):
-            found.append(" ".join(words[start:i]) + " ")
-            start = i
-    return [*found, " ".join(words[start:])]
+    words = sentence.split(" ")
+    hashes = map(zlib.crc32, sentence.encode("utf-8", "surrogatepass").split(b" "))
+    cuts = [0, *(i for i, value in enumerate(hashes, 1) if value % PARTS == 0)]
+    if cuts[-1] == len(words):
+        cuts.pop()
+    return [*(" ".join(words[a:b]) + " " for a, b in zip(cuts, cuts[1:])), " ".join(words[cuts[-1]:])]
 
 
 def fingerprints(texts: list[str | None], min_words: int = MIN_WORDS) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -105,19 +117,20 @@ def fingerprints(texts: list[str | None], min_words: int = MIN_WORDS) -> tuple[n
     """
     hashes, words, first_piece, lines = [], [], [0], [0]
     for text in texts:
-        for line in (text or "").split("\n"):
-            for piece in pieces(line):
-                if piece := piece.strip():
-                    hashes.append(xxhash.xxh64_intdigest(piece.encode("utf-8", "surrogatepass")) or 1)
-                    words.append(count_words(piece))
-            if len(hashes) > lines[-1]:
-                lines.append(len(hashes))
+        text = text or ""
+        found, unspaced = [], has_unspaced(text)
+        for line in text.split("\n"):
+            found += filter(None, map(str.strip, pieces(line, unspaced)))
+            if len(hashes) + len(found) > lines[-1]:
+                lines.append(len(hashes) + len(found))
+        hashes += map(xxhash.xxh64_intdigest, found if text.isascii() else (piece.encode("utf-8", "surrogatepass") for piece in found))
+        words += map(count_words, found) if unspaced else map(len, map(str.split, found))
         first_piece.append(len(hashes))
     n = len(hashes)
     total = np.append(0, np.cumsum(np.array(words, np.int64)))
     text_of = np.repeat(np.arange(len(texts)), np.diff(first_piece))
     own_start, own_end = np.array(first_piece)[text_of], np.array(first_piece)[text_of + 1]
-    keys = np.array(hashes, np.uint64)
+    keys = np.maximum(np.array(hashes, np.uint64), np.uint64(1))  # 0 stands for no neighbour
     sums = np.append(np.uint64(0), np.cumsum(keys * powers(FACTOR, n)))
     unshift = powers(pow(FACTOR, -1, 1 << 64), n)
 
@@ -197,10 +210,13 @@ def line_stretches(lines, total, own_start, own_end, least: int) -> tuple[np.nda
 def cut(text: str, ranges: list[dict]) -> tuple[str, list[int]]:
     """``text`` without the pieces in ``ranges``, and the numbers of the lines of which nothing stays."""
     gone = {i for r in ranges for i in range(r["start"], r["end"])}
-    kept, removed, at = [], [], 0
+    kept, removed, at, behind, unspaced = [], [], 0, max(gone, default=-1) + 1, has_unspaced(text)
     for number, line in enumerate(text.split("\n")):
+        if at >= behind:  # nothing is deleted from here on
+            kept.append(line)
+            continue
         left, lost = [], False
-        for piece in pieces(line):
+        for piece in pieces(line, unspaced):
             filled = bool(piece.strip())
             lost = filled and at in gone
             if not lost:

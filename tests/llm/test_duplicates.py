@@ -163,3 +163,10 @@ def test_passages_equal_a_scan_of_all_windows(spark):
         after |= windows
         before |= {tuple(words[n:n + 8]) for n in range(len(words) - 7)}
     assert all(mine[0] in found[i] and mine[3] in found[i] for i, mine in enumerate(own))
+
+
+def test_lines_behind_the_last_repeat_are_not_cut_into_pieces(monkeypatch):
+    pieces, seen = line_dedup.pieces, []
+    monkeypatch.setattr(line_dedup, "pieces", lambda line, *rest: seen.append(line) or pieces(line, *rest))
+    assert line_dedup.cut("one two\nthree\nfour", [{"start": 0, "end": 1}]) == ("three\nfour", [0])
+    assert seen == ["one two"]
