@@ -41,7 +41,7 @@ def keep_han(col: Column | str) -> Column:
     Characters are deleted, not replaced by a space, so text on both sides
     fuses: '9月1日' becomes '月日' and '股-份' becomes '股份'.
     """
-    return F.regexp_replace(_col(col), "[^" + HAN_CLASS + "]", "")
+    return F.regexp_replace(_col(col), "[^" + HAN_CLASS + "]+", "")  # whole runs at once, since most of a line goes
 
 
 def normalize_delimiters(col: Column | str) -> Column:
@@ -71,7 +71,8 @@ def split_fields(col: Column | str) -> Column:
 
 def drop_trailing_separators(col: Column | str) -> Column:
     """Remove the trailing separators that would only produce trailing empty fields."""
-    return F.regexp_replace(_col(col), _TRAILING_SEPARATORS, "")
+    c = _col(col)  # few lines end in one, and the pattern is tried at every character
+    return F.when(c.endswith(FIELD_SEPARATOR), F.regexp_replace(c, _TRAILING_SEPARATORS, "")).otherwise(c)
 
 
 def split_trimmed(col: Column | str) -> Column:

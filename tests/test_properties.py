@@ -40,6 +40,19 @@ def random_words(n, seed):
     return sorted(words | {"ST", "S", "a0", "路,"})
 
 
+
+def test_segmentation_tries_only_words_that_share_two_characters():
+    class Counted(str):
+        reads = 0
+
+        def __getitem__(self, key):
+            Counted.reads += 1
+            return str.__getitem__(self, key)
+
+    text = Counted("高速" * 50)
+    assert forward_longest_match(["高" + "得" * n for n in range(1, 60)])(text) == list(text)
+    assert Counted.reads <= 3 * len(text)
+
 def reference_tokens(text, words):
     alternation = "|".join(re.escape(w) for w in sorted(words, key=lambda w: (-len(w), w)))
     return re.findall("(?:" + alternation + "|[A-Za-z0-9]+|[一-龥])", text or "")
