@@ -40,7 +40,7 @@ from stockwords.operators.dictionary import (
 )
 from stockwords.operators.discovery import new_words
 from stockwords.operators.phrases import search_phrases, write_phrase_index
-from stockwords.operators.records import dedup_news_lines, drop_invalid_keys, parse_news
+from stockwords.operators.records import dedup_news_lines, drop_invalid_keys, parse_news, valid_stock
 from stockwords.operators.search import search_headlines
 from stockwords.operators.stories import story_groups
 from stockwords.operators.tokens import explode_tokens, segment, spread
@@ -440,12 +440,14 @@ def phrase_search(spark: SparkSession, folder: str, phrases=PHRASES, index: str
 
 def named_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Every company that a headline names: file, offset, stock, company, name, mentions."""
-    return companies.company_mentions(_records(spark, folder), stock_list(spark, folder))
+    return companies.company_mentions(_records(spark, folder), _saved_stock_list(spark, folder))
 
 
 def recovered_stocks(spark: SparkSession, folder: str) -> DataFrame:
     """The stocks of headlines set aside for an unusable stock: file, offset, stock, title, url."""
-    return companies.recover_stocks(_news(spark, folder), stock_list(spark, folder), _records(spark, folder))
+    directory = _saved_stock_list(spark, folder)
+    in_use = directory.select(F.explode("spellings").alias("stock")).where(valid_stock("stock"))  # the stocks of all records
+    return companies.recover_stocks(_news(spark, folder), directory, in_use)
 
 
 def confusable_names(spark: SparkSession, folder: str, d: int = 1) -> DataFrame:
@@ -455,7 +457,8 @@ def confusable_names(spark: SparkSession, folder: str, d: int = 1) -> DataFrame:
 
 def stock_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """Stocks by how much other stocks' headlines name them: stock, score."""
-    return companies.leading_stocks(named_companies(spark, folder), stock_list(spark, folder))
+    directory = _saved_stock_list(spark, folder)
+    return companies.leading_stocks(companies.company_mentions(_records(spark, folder), directory), directory)
 
 
 def news_after_halts(spark: SparkSession, folder: str, word: str = "停牌", minutes: int = 60) -> DataFrame:
@@ -484,6 +487,13 @@ def stock_list(spark: SparkSession, folder: str) -> DataFrame:
     return R.stock_directory(_news(spark, folder))
 
 
+def _saved_stock_list(spark, folder):
+    """The stock list for jobs that read it several times, so that the news is parsed for it once."""
+    path = scratch_path(spark, "stock_list")
+    stock_list(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Reports -----------------------------------------------------------------------
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -218,6 +218,14 @@ def test_leading_stocks_equal_a_power_iteration(spark):
     assert leading_stocks(mentions.where("false"), directory.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("job, operator", [(jobs.stock_leaders, "leading_stocks"), (jobs.recovered_stocks, "recover_stocks")])
+def test_the_news_is_parsed_once_for_the_stock_list(spark, monkeypatch, job, operator):
+    given = []
+    monkeypatch.setattr(jobs.companies, operator, lambda first, directory, *rest: given.append(directory))
+    job(spark, data_dir("odd"))
+    assert given[0].count() and not [name for name in given[0].inputFiles() if "news_raw" in name]
+
+
 # Volume, articles and followups -------------------------------------------------------------
 
 def test_volume_on_every_level(spark, folder, records):
