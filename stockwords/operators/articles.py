@@ -22,10 +22,16 @@ def news_volume_levels(records: DataFrame) -> DataFrame:
     site = F.lower(F.regexp_extract("url", "://([^/]*)", 1))
     rows = records.select(F.trunc(utc_date("received_at"), "month").alias("month"), "stock",
                           F.when(F.col("url").contains("://"), site).alias("site"), "url")
-    names = [F.when(F.grouping(c) == 0, F.lit(c)) for c in LEVEL_COLUMNS]
-    # Repeats of a URL are added up before the levels multiply the rows.
-    return (rows.groupBy(*LEVEL_COLUMNS, "url").agg(F.count("*").alias("_n")).cube(*LEVEL_COLUMNS)
-            .agg(F.concat_ws(",", *names).alias("level"), F.sum("_n").alias("records"), F.countDistinct("url").alias("articles"))
+    # Repeats of a URL are added up before the levels multiply the rows.  A URL has one site,
+    # so distinct URLs are counted per site only and add up to those of all sites.
+    names = [F.when(F.grouping(c) == 0, F.lit(c)) for c in ("month", "stock")]
+    per_site = (rows.groupBy(*LEVEL_COLUMNS, "url").agg(F.count("*").alias("_n"))
+                .groupingSets([["month", "stock", "site"], ["month", "site"], ["stock", "site"], ["site"]], *LEVEL_COLUMNS)
+                .agg(F.concat_ws(",", *names).alias("_level"), F.sum("_n").alias("_records"), F.countDistinct("url").alias("_articles")))
+    level = F.concat_ws(",", F.when(F.col("_level") != "", F.col("_level")), F.when(F.grouping("site") == 0, "site"))
+    keys = ["_level", "month", "stock"]
+    return (per_site.groupingSets([[*keys, "site"], keys], *keys, "site")
+            .agg(level.alias("level"), F.sum("_records").alias("records"), F.sum("_articles").alias("articles"))
             .select("level", *LEVEL_COLUMNS, "records", "articles"))
 
 

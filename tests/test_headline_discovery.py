@@ -11,7 +11,7 @@ import pytest
 from stockwords import jobs
 from stockwords.functions.lattice import most_probable
 from stockwords.functions.segment import forward_longest_match
-from stockwords.operators.articles import article_overlap
+from stockwords.operators.articles import article_overlap, news_volume_levels
 from stockwords.operators.companies import leading_stocks, phrases_in, similar_company_names
 from stockwords.operators.discovery import counted, new_words
 from stockwords.operators.phrases import search_phrases
@@ -241,6 +241,14 @@ def test_volume_on_every_level(spark, folder, records):
     assert found == {key: (rows["n"], len(urls)) for key, (rows, urls) in expected.items()}
 
 
+def test_urls_are_multiplied_by_the_levels_with_a_site_only(spark):
+    rows = [(datetime.datetime(2017, 9, d), stock, url) for d, stock, url in ((1, "a", "http://x/1"), (2, "b", "http://x/1"), (2, "b", "http://y/1"), (3, "b", "1"))]
+    volume = news_volume_levels(spark.createDataFrame(rows, "received_at timestamp, stock string, url string"))
+    assert [tuple(r)[4:] for r in volume.where("level = ''").collect()] == [(4, 3)]
+    expands = [line for line in volume._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line and "url#" in line]
+    assert [line.count("], [") for line in expands] == [4]  # one for each way of grouping
+
+
 def test_overlap_of_any_days_and_stocks(spark, folder, records, tmp_path):
     jobs.shared_articles(spark, folder, output=str(tmp_path)).count()
     day, busy = datetime.date, [stock for stock, _ in Counter(r.stock for r in records).most_common(3)]
