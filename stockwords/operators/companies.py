@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockwords.functions.text import split_trimmed
 from stockwords.operators.records import cleaned_line, dedup_news_lines, valid_stock
 from stockwords.operators.reports import named_lines, stock_code
-from stockwords.sources.storage import ensure_checkpoint_dir
+from stockwords.sources.storage import ensure_checkpoint_dir, scratch_path
 
 
 @lru_cache(maxsize=4)
@@ -71,6 +71,9 @@ def recover_stocks(news: DataFrame, directory: DataFrame, records: DataFrame) ->
     lines = (dedup_news_lines(news).select("file", "offset", cleaned_line("value").alias("_line"))
              .select("file", "offset", split_trimmed("_line").alias("_fields"))
              .select("file", "offset", F.inline(unusable)).withColumn("_code", stock_code("_own")))
+    path = scratch_path(news.sparkSession, "unusable_stocks")  # few lines, which are read twice below
+    lines.write.parquet(path)
+    lines = news.sparkSession.read.parquet(path)
     codes = records.select(stock_code("stock").alias("_code")).where("_code <> ''").distinct()
     named = directory.where("name is not null").select(F.col("stock").alias("_code"), "name").join(codes, "_code")
     # Stocks that share a name leave it open which one is meant.
